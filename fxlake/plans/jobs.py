@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake import BUSINESS_KEY
-from fxlake.operators import cleaning, quality, series
+from fxlake.operators import analytics, cleaning, consensus, conversions, feed_audits, graphs, quality, series, sketches
 from fxlake.plans import layers, reports
 from fxlake.sources import inputs
 from fxlake.sources.store import TableStore
@@ -193,3 +193,167 @@ def gold_slice(
 ) -> DataFrame:
     """Finished analysis rows restricted by the dashboard slicers."""
     return series.slice_rows(analysis_rows(spark, source_dir), start, end, quotes, bases)
+
+
+# ---------------------------------------------------------------- consensus family
+
+def consensus_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return consensus.consensus(clean_rates(spark, source_dir))
+
+
+def provider_consensus_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return consensus_rates(spark, source_dir)
+
+
+def provider_outliers(spark: SparkSession, source_dir: str, threshold_pct: float = 1.0) -> DataFrame:
+    return consensus.outliers(clean_rates(spark, source_dir), threshold_pct)
+
+
+def provider_priority_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return consensus.priority_rates(clean_rates(spark, source_dir), inputs.providers(spark, source_dir))
+
+
+def cross_rates(spark: SparkSession, source_dir: str, pivot: str = "EUR") -> DataFrame:
+    return consensus.cross_rates(consensus_rates(spark, source_dir), pivot)
+
+
+def rebase_rates(spark: SparkSession, source_dir: str, new_base: str = "USD", pivot: str = "EUR") -> DataFrame:
+    return consensus.rebase(consensus_rates(spark, source_dir), new_base, pivot)
+
+
+def inverse_rate_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return consensus.inverse_consistency(consensus_rates(spark, source_dir))
+
+
+def triangular_arbitrage_check(spark: SparkSession, source_dir: str, threshold: float = 0.005) -> DataFrame:
+    return consensus.triangular_arbitrage(consensus_rates(spark, source_dir), threshold)
+
+
+def rate_panel_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return consensus.panel(consensus_rates(spark, source_dir))
+
+
+def monthly_average_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return consensus.monthly_average(consensus_rates(spark, source_dir))
+
+
+def pairwise_change_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return consensus.change_correlation(consensus_rates(spark, source_dir))
+
+
+def convert_amounts_asof(spark: SparkSession, source_dir: str) -> DataFrame:
+    converted = conversions.convert(
+        inputs.conversion_requests(spark, source_dir), consensus_rates(spark, source_dir), inputs.currencies(spark, source_dir)
+    )
+    return converted.drop("value_date")
+
+
+def daily_conversion_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    converted = conversions.convert(
+        inputs.conversion_requests(spark, source_dir), consensus_rates(spark, source_dir), inputs.currencies(spark, source_dir)
+    )
+    return conversions.daily_totals(converted)
+
+
+def conversion_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graphs.conversion_paths(consensus_rates(spark, source_dir))
+
+
+def currency_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graphs.components(consensus_rates(spark, source_dir))
+
+
+def arbitrage_cycle_dates(spark: SparkSession, source_dir: str, fee: float = 0.001) -> DataFrame:
+    return graphs.arbitrage_dates(consensus_rates(spark, source_dir), fee)
+
+
+# ---------------------------------------------------------------- series analytics
+
+def monthly_ohlc(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_ohlc(clean_rates(spark, source_dir))
+
+
+def year_to_date_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.year_to_date(clean_rates(spark, source_dir))
+
+
+def max_drawdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.max_drawdown(clean_rates(spark, source_dir))
+
+
+def rolling_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.rolling_volatility(clean_rates(spark, source_dir), 20)
+
+
+def moving_averages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.moving_averages(clean_rates(spark, source_dir))
+
+
+def top_daily_moves(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return analytics.top_moves(analysis_rows(spark, source_dir), k)
+
+
+def zscore_anomalies(spark: SparkSession, source_dir: str, window: int = 60, limit: float = 4.0) -> DataFrame:
+    return analytics.zscore_anomalies(analysis_rows(spark, source_dir), window, limit)
+
+
+def change_7_calendar_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.change_calendar_days(clean_rates(spark, source_dir), 7)
+
+
+def rate_forecast_trend(spark: SparkSession, source_dir: str, window: int = 60) -> DataFrame:
+    return analytics.trend_forecast(clean_rates(spark, source_dir), window)
+
+
+def approx_change_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.change_quantiles(analysis_rows(spark, source_dir))
+
+
+def approx_distinct_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_distinct_keys(inputs.feed(spark, source_dir))
+
+
+# ---------------------------------------------------------------- feed audits
+
+def _valid_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    checked = cleaning.validate_feed(inputs.feed(spark, source_dir), inputs.currencies(spark, source_dir))
+    return cleaning.valid_rows(checked).dropDuplicates(["msg_id"])
+
+
+def late_arrival_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed_audits.late_arrivals(cleaning.unique_messages(inputs.feed(spark, source_dir)))
+
+
+def approx_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed_audits.delay_quantiles(cleaning.unique_messages(inputs.feed(spark, source_dir)))
+
+
+def revision_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed_audits.revisions(_valid_messages(spark, source_dir))
+
+
+def rate_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of every accepted rate version; replaces the stored history table."""
+    store = TableStore.from_session(spark)
+    return store.write(feed_audits.version_history(_valid_messages(spark, source_dir)), "rate_versions")
+
+
+def provider_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    checked = cleaning.validate_feed(
+        cleaning.unique_messages(inputs.feed(spark, source_dir)), inputs.currencies(spark, source_dir)
+    )
+    valid = cleaning.valid_rows(checked)
+    silver = cleaning.pick_winners(valid)
+    return feed_audits.scorecard(checked, silver, feed_audits.revisions(valid))
+
+
+def series_gap_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed_audits.gaps(clean_rates(spark, source_dir), inputs.holidays(spark, source_dir))
+
+
+def stale_series(spark: SparkSession, source_dir: str, max_lag: int = 5) -> DataFrame:
+    return feed_audits.stale(clean_rates(spark, source_dir), max_lag)
+
+
+def holiday_fixings_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed_audits.holiday_fixings(clean_rates(spark, source_dir), inputs.holidays(spark, source_dir))
