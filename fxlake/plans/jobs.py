@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from fxlake import BUSINESS_KEY
 from fxlake.operators import analytics, cleaning, consensus, conversions, feed_audits, graphs, quality, series, sketches
-from fxlake.plans import layers, reports
-from fxlake.sources import inputs
+from fxlake.plans import incremental, layers, notifications, refresh, reports
+from fxlake.sources import inputs, jdbc, payloads
 from fxlake.sources.store import TableStore
 
 
@@ -357,3 +357,110 @@ def stale_series(spark: SparkSession, source_dir: str, max_lag: int = 5) -> Data
 
 def holiday_fixings_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_audits.holiday_fixings(clean_rates(spark, source_dir), inputs.holidays(spark, source_dir))
+
+
+# ---------------------------------------------------------------- API replies
+
+def decode_rate_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payloads.decode(inputs.responses(spark, source_dir))
+
+
+def response_status_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payloads.response_audit(inputs.responses(spark, source_dir))
+
+
+def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the Bronze table with every history record as received."""
+    return layers.build_bronze(TableStore.from_session(spark), inputs.responses(spark, source_dir))
+
+
+def snapshot_load(spark: SparkSession, source_dir: str, run_at=None) -> DataFrame:
+    """Replace the snapshot table from the latest-rates replies (left untouched when none is usable)."""
+    return layers.build_snapshot(
+        TableStore.from_session(spark), inputs.responses(spark, source_dir), inputs.currencies(spark, source_dir), run_at
+    )
+
+
+def api_feed_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    api = payloads.api_rates(inputs.responses(spark, source_dir), inputs.currencies(spark, source_dir))
+    return payloads.reconcile_with_feed(api, clean_rates(spark, source_dir))
+
+
+# ---------------------------------------------------------------- refreshes and exports
+
+def full_refresh(spark: SparkSession, source_dir: str, run_at=None, connection=None) -> DataFrame:
+    """Rebuild every layer, audit, optionally publish Gold over JDBC, and report written row counts."""
+    return refresh.full_refresh(
+        TableStore.from_session(spark),
+        inputs.responses(spark, source_dir),
+        inputs.feed(spark, source_dir),
+        inputs.currencies(spark, source_dir),
+        run_at,
+        connection,
+    )
+
+
+def silver_merge_revisions(spark: SparkSession, source_dir: str, cutoff=None) -> DataFrame:
+    """Build Silver from rows received before ``cutoff``, then merge the rest as an increment.
+
+    Without a cutoff, the increment is the last 180 days of arrivals. Returns
+    one row per key of the increment: insert, update or unchanged.
+    """
+    store = TableStore.from_session(spark)
+    feed = inputs.feed(spark, source_dir)
+    currencies = inputs.currencies(spark, source_dir)
+    if cutoff is None:
+        cutoff = feed.select(F.max("received_at") - F.expr("INTERVAL 180 DAYS")).first()[0]
+    cut = F.lit(cutoff).cast("timestamp")
+    before, after = feed.where(F.col("received_at") < cut), feed.where(F.col("received_at") >= cut)
+    silver = layers.build_silver(store, before, currencies, audit=False)
+    layers.build_analysis(store, silver)
+    return incremental.apply_increment(store, after, currencies)
+
+
+def export_gold_folders(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the analysis rows to a folder partitioned by base and year; one row per written partition."""
+    if target is None:
+        target = f"{TableStore.from_session(spark).root}/exports"
+    return refresh.export_gold(target, spark, gold_analysis_build(spark, source_dir))
+
+
+def large_move_alerts(spark: SparkSession, source_dir: str, threshold_pct: float = 3.0) -> DataFrame:
+    """Large daily moves; alerts not delivered before are appended once to the notification outbox."""
+    store = TableStore.from_session(spark)
+    alerts = analytics.large_moves(analysis_rows(spark, source_dir), threshold_pct)
+    alerts = store.write(alerts, "large_move_alerts")
+    notifications.deliver_new(store, alerts, "alert_outbox")
+    return alerts
+
+
+# ---------------------------------------------------------------- database publishing
+
+def publish_gold_tables(spark: SparkSession, source_dir: str, connection) -> DataFrame:
+    """Replace the four Gold tables in the database; rows each holds afterwards."""
+    store = TableStore.from_session(spark)
+    gold_movers_build(spark, source_dir)
+    gold_summary = layers.build_summary(store, store.read(layers.ANALYSIS))
+    tables = {
+        "gold_currency_analysis": store.read(layers.ANALYSIS),
+        "gold_currency_summary": gold_summary,
+        "gold_latest_exchange_rates": store.read(layers.LATEST),
+        "gold_daily_movers": store.read(layers.MOVERS),
+    }
+    return jdbc.publish_tables(spark, connection, tables)
+
+
+def published_row_reconcile(spark: SparkSession, source_dir: str, connection) -> DataFrame:
+    analysis = analysis_rows(spark, source_dir)
+    latest = series.latest(analysis)
+    sources = {
+        "gold_currency_analysis": analysis,
+        "gold_currency_summary": series.summarize(analysis),
+        "gold_latest_exchange_rates": latest,
+        "gold_daily_movers": latest.select(*series.MOVERS_COLUMNS),
+    }
+    return jdbc.reconcile(spark, connection, sources)
+
+
+def published_duplicate_audit(spark: SparkSession, source_dir: str, connection) -> DataFrame:
+    return jdbc.duplicate_audit_published(spark, connection, "gold_currency_analysis", BUSINESS_KEY)

@@ -28,6 +28,11 @@ BRONZE = "bronze"
 SNAPSHOT = "snapshot"
 
 
+# The stored Silver table also keeps the winning message's ordering columns,
+# so later increments can be merged without re-reading the raw feed.
+WINNER_COLUMNS = ("msg_id", "seq", "received_at")
+
+
 def run_at_column(run_at: dt.datetime | str | None, feed: DataFrame | None = None) -> Column:
     """One extraction time for the whole run.
 
@@ -59,8 +64,10 @@ def build_silver(
     checked = cleaning.validate_feed(feed, currencies)
     store.write(cleaning.quarantine(checked), QUARANTINE)
     winners = cleaning.pick_winners(cleaning.valid_rows(checked))
-    rows = winners.select(*series.SILVER_COLUMNS[:-1], run_at_column(run_at, feed).alias("extracted_at"))
-    silver = store.write(rows, SILVER)
+    rows = winners.select(
+        *series.SILVER_COLUMNS[:-1], run_at_column(run_at, feed).alias("extracted_at"), *WINNER_COLUMNS
+    )
+    silver = store.write(rows, SILVER).select(*series.SILVER_COLUMNS)
     if audit:
         log.info("silver null profile: %s", quality.null_profile(silver).first().asDict())
         log.info(
@@ -86,3 +93,30 @@ def build_movers(store: TableStore, latest_rows: DataFrame) -> DataFrame:
     """Stored order is not a contract, so the sort is applied again on read."""
     stored = store.write(latest_rows.select(*series.MOVERS_COLUMNS), MOVERS)
     return series.movers(stored)
+
+
+def build_bronze(store: TableStore, responses: DataFrame) -> DataFrame:
+    """Replace the Bronze table with every history record as received; log skipped replies."""
+    from fxlake.sources import payloads
+
+    history = responses.where(F.col("from_date").isNotNull())
+    skipped = history.join(payloads.usable(responses, history=True).select("response_id"), "response_id", "left_anti")
+    log.info("bronze: %d history replies skipped as unusable", skipped.count())
+    return store.write(payloads.bronze(responses), BRONZE)
+
+
+class NoUsableReplies(RuntimeError):
+    """Raised before any table is replaced when no API reply can be used."""
+
+
+def build_snapshot(
+    store: TableStore, responses: DataFrame, currencies: DataFrame, run_at: dt.datetime | str | None = None
+) -> DataFrame:
+    """Replace the snapshot table from the latest-rates replies; untouched when none is usable."""
+    from fxlake.sources import payloads
+
+    latest_replies = payloads.usable(responses, history=False)
+    if latest_replies.limit(1).count() == 0:
+        raise NoUsableReplies("no usable latest-rates reply; the snapshot table is left as it was")
+    stamp = F.lit(run_at).cast("timestamp") if run_at is not None else responses.select(F.max("requested_at")).scalar()
+    return store.write(payloads.snapshot(responses, currencies, stamp), SNAPSHOT)

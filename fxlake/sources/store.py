@@ -72,24 +72,70 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current_path(name))
 
-    def new_version_path(self, name: str) -> tuple[str, str]:
+    def new_version_path(self, name: str, tag: str | None = None) -> tuple[str, str]:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+        if tag is not None:
+            version = f"{version}-{tag}"
         return version, f"{self.root}/{name}/data/{version}"
 
+    def current_tag(self, name: str) -> str | None:
+        """Tag written with the current version (for example the last applied micro-batch)."""
+        versions = self.versions(name)
+        if not versions:
+            return None
+        parts = versions[-1].split("-", 2)
+        return parts[2] if len(parts) == 3 else None
+
     def commit(self, name: str, version: str) -> None:
         marker = f"{self._commits(name)}/{version}"
         self._fs(marker).create(self._path(marker), False).close()
 
-    def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    def write(
+        self, df: DataFrame, name: str, partition_by: tuple[str, ...] = (), tag: str | None = None
+    ) -> DataFrame:
         """Write ``df`` as the new current version of ``name`` and return it read back.
 
         Reading back from storage also cuts the lineage, so later steps start
         from the stored rows instead of recomputing the plan.
         """
-        version, path = self.new_version_path(name)
+        version, path = self.new_version_path(name, tag)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self.commit(name, version)
         return self.spark.read.parquet(path)
+
+    def append(self, df: DataFrame, name: str, batch_key: str) -> bool:
+        """Add ``df`` as batch ``batch_key`` of an append-only table; a batch already added is skipped.
+
+        Returns whether the batch was written. Re-running a batch (for
+        example after a restart) therefore never duplicates its rows.
+        """
+        marker = f"{self.root}/{name}/_batches/{batch_key}"
+        fs = self._fs(marker)
+        if fs.exists(self._path(marker)):
+            return False
+        path = f"{self.root}/{name}/batches/{batch_key}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        out = fs.create(self._path(marker), False)
+        out.write(bytearray(path.encode("utf-8")))
+        out.close()
+        return True
+
+    def read_appended(self, name: str, schema: str) -> DataFrame:
+        """All committed batches of an append-only table (empty with ``schema`` when none)."""
+        folder = f"{self.root}/{name}/_batches"
+        fs = self._fs(folder)
+        if not fs.exists(self._path(folder)):
+            return self.spark.createDataFrame([], schema)
+        paths = []
+        for status in fs.listStatus(self._path(folder)):
+            stream = fs.open(status.getPath())
+            try:
+                paths.append(bytes(self.spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode("utf-8"))
+            finally:
+                stream.close()
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*sorted(paths))
