@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake import BUSINESS_KEY
-from fxlake.operators import analytics, cleaning, consensus, conversions, feed_audits, graphs, quality, series, sketches
+from fxlake.operators import (
+    analytics, cleaning, consensus, conversions, feed_audits, graphs, models, quality, series, sketches,
+)
 from fxlake.plans import incremental, layers, notifications, refresh, reports
 from fxlake.sources import inputs, jdbc, payloads
 from fxlake.sources.store import TableStore
+from fxlake.streaming import feed as feed_streams
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -464,3 +467,43 @@ def published_row_reconcile(spark: SparkSession, source_dir: str, connection) ->
 
 def published_duplicate_audit(spark: SparkSession, source_dir: str, connection) -> DataFrame:
     return jdbc.duplicate_audit_published(spark, connection, "gold_currency_analysis", BUSINESS_KEY)
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_silver_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the feed into an upserted Silver table and return it once caught up."""
+    return feed_streams.silver_upsert(spark, source_dir, inputs.currencies(spark, source_dir), TableStore.from_session(spark))
+
+
+def stream_latest_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed_streams.latest_rates(spark, source_dir, inputs.currencies(spark, source_dir), TableStore.from_session(spark))
+
+
+def stream_hourly_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed_streams.hourly_arrivals(spark, source_dir, inputs.currencies(spark, source_dir), TableStore.from_session(spark))
+
+
+def stream_large_move_alerts(spark: SparkSession, source_dir: str, threshold_pct: float = 3.0) -> DataFrame:
+    return feed_streams.large_move_alerts(
+        spark, source_dir, inputs.currencies(spark, source_dir), TableStore.from_session(spark), threshold_pct
+    )
+
+
+# ---------------------------------------------------------------- learned models
+
+def rate_forecast_model(spark: SparkSession, source_dir: str, horizon: int = 5) -> DataFrame:
+    """Pooled autoregressive forecast of each series' next ``horizon`` observations."""
+    store = TableStore.from_session(spark)
+    silver = store.write(clean_rates(spark, source_dir), "model_input_rates")
+    return models.forecast(silver, horizon)
+
+
+def rate_anomaly_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.anomaly_scores(clean_rates(spark, source_dir))
+
+
+def currency_clustering(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    store = TableStore.from_session(spark)
+    cons = store.write(consensus_rates(spark, source_dir), "model_input_consensus")
+    return models.cluster_currencies(cons, k)
