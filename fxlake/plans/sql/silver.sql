@@ -1,17 +1,7 @@
 -- Clean rates: valid feed rows, winner per business key (highest seq, then
 -- latest received_at, then highest msg_id). extracted_at is the newest arrival.
 SELECT provider_id, base, date, quote, rate,
-       (SELECT max(received_at) FROM fx_observations) AS extracted_at
-FROM (
-  SELECT provider_id, upper(trim(base)) AS base, upper(trim(quote)) AS quote,
-         CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-              THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS date,
-         CASE WHEN regexp_full_match(trim(rate), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-              THEN TRY_CAST(trim(rate) AS DOUBLE) END AS rate,
-         seq, received_at, msg_id
-  FROM fx_observations
-) v
-WHERE base IN (SELECT code FROM currencies) AND quote IN (SELECT code FROM currencies)
-  AND date IS NOT NULL AND rate IS NOT NULL AND isfinite(rate) AND rate > 0
+       (SELECT max(received_at) FROM fx_observations) AS extracted_at, msg_id, seq, received_at
+FROM checked WHERE reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY provider_id, base, quote, date
                            ORDER BY seq DESC, received_at DESC, msg_id DESC) = 1
