@@ -21,6 +21,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+TABLE_FOLDER_CONF = "spark.fxlake.tableFolder"
+DEFAULT_FOLDER = "fxlake-warehouse"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint setting."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -39,7 +43,9 @@ class TableStore:
         self.root = root.rstrip("/")
 
     @classmethod
-    def from_session(cls, spark: SparkSession, folder: str = "fxlake-tables") -> "TableStore":
+    def from_session(cls, spark: SparkSession, folder: str | None = None) -> "TableStore":
+        """The store in the session's shared folder; ``spark.fxlake.tableFolder`` names its sub-folder."""
+        folder = folder or spark.conf.get(TABLE_FOLDER_CONF, None) or DEFAULT_FOLDER
         return cls(spark, f"{checkpoint_root(spark)}/{folder}")
 
     # Hadoop file-system access through the session's JVM, so any scheme works.

@@ -51,18 +51,45 @@ def feed_stream(spark: SparkSession, source_dir: str, table: str = "fx_observati
     return reader.parquet(source_dir)
 
 
-def checkpoint_dir(store: TableStore, job: str, source_dir: str) -> str:
+def scoped(table: str, source_dir: str) -> str:
+    """Name of a streaming job's table for one source folder, so sources never share state."""
     digest = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:12]
-    return f"{store.root}/_streams/{job}-{digest}"
+    return f"{table}-{digest}"
 
 
-def _tag(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
+def generation(store: TableStore, table: str) -> str:
+    """Current checkpoint generation of a job.
+
+    A checkpoint only makes sense with the table it fed: when the table is
+    missing (never committed, or removed), a new generation starts and the
+    stream is processed from the beginning. Batch ids restart with each
+    generation, so batch tags carry the generation.
+    """
+    base = f"{store.root}/_stream_checkpoints/{table}"
+    fs = store._fs(base)
+    path = store._path(base)
+    generations = sorted(st.getPath().getName() for st in fs.listStatus(path)) if fs.exists(path) else []
+    if generations and store.exists(table):
+        return generations[-1]
+    return f"g{len(generations) + 1:04d}"
+
+
+def checkpoint_dir(store: TableStore, table: str, gen: str) -> str:
+    return f"{store.root}/_stream_checkpoints/{table}/{gen}"
+
+
+def _consume(batch: DataFrame) -> None:
+    """Run a batch's plan without output, so its state updates commit even when the batch is skipped."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
+def _tag(gen: str, batch_id: int) -> str:
+    return f"{gen}b{batch_id:012d}"
 
 
-def _applied(store: TableStore, table: str, batch_id: int) -> bool:
+def _applied(store: TableStore, table: str, gen: str, batch_id: int) -> bool:
     tag = store.current_tag(table)
-    return tag is not None and tag >= _tag(batch_id)
+    return tag is not None and tag.startswith(gen) and tag >= _tag(gen, batch_id)
 
 
 def _read_or_empty(store: TableStore, table: str, schema: str) -> DataFrame:
@@ -79,32 +106,35 @@ def run_available(query_builder) -> None:
 
 # ---------------------------------------------------------------- Silver upsert
 
-def _merge_batch(store: TableStore, table: str, batch: DataFrame, currencies: DataFrame, batch_id: int) -> DataFrame:
+def _merge_batch(store: TableStore, table: str, gen: str, batch: DataFrame, currencies: DataFrame,
+                 batch_id: int) -> DataFrame:
     """Merge one batch's valid winners into ``table`` (once per batch id); return the batch's valid rows."""
     checked = cleaning.validate_feed(batch, currencies)
-    store.append(cleaning.quarantine(checked), f"{table}_quarantine", _tag(batch_id))
+    store.append(cleaning.quarantine(checked), f"{table}_quarantine", _tag(gen, batch_id))
     valid = cleaning.valid_rows(checked)
-    if not _applied(store, table, batch_id):
+    if not _applied(store, table, gen, batch_id):
         existing = _read_or_empty(store, table, WINNER_SCHEMA)
         _, touched = merge_winners(existing, cleaning.pick_winners(valid))
         kept = existing.join(touched.select(*BUSINESS_KEY), list(BUSINESS_KEY), "left_anti")
-        store.write(kept.unionByName(touched.select(*kept.columns)), table, tag=_tag(batch_id))
+        store.write(kept.unionByName(touched.select(*kept.columns)), table, tag=_tag(gen, batch_id))
     return valid
 
 
 def silver_upsert(spark: SparkSession, source_dir: str, currencies: DataFrame, store: TableStore,
                   table: str = "stream_silver", max_files: int | None = None) -> DataFrame:
     """Stream the feed into an upserted Silver table; return the table after catching up."""
+    table = scoped(table, source_dir)
+    gen = generation(store, table)
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _merge_batch(store, table, batch, currencies, batch_id)
+            _merge_batch(store, table, gen, batch, currencies, batch_id)
         finally:
             batch.unpersist()
 
     run_available(
         feed_stream(spark, source_dir, max_files=max_files).writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint_dir(store, table, source_dir))
+        .option("checkpointLocation", checkpoint_dir(store, table, gen))
     )
     return _read_or_empty(store, table, WINNER_SCHEMA).select(*[c.split()[0] for c in WINNER_SCHEMA.split(", ")])
 
@@ -114,21 +144,24 @@ def silver_upsert(spark: SparkSession, source_dir: str, currencies: DataFrame, s
 def latest_rates(spark: SparkSession, source_dir: str, currencies: DataFrame, store: TableStore,
                  table: str = "stream_latest", max_files: int | None = None) -> DataFrame:
     """Newest clean rate of every series, kept in streaming state and served from a table."""
+    table = scoped(table, source_dir)
+    gen = generation(store, table)
     valid = cleaning.valid_rows(cleaning.validate_feed(feed_stream(spark, source_dir, max_files=max_files), currencies))
     best = valid.groupBy(*SERIES).agg(F.max(F.struct("date", "seq", "received_at", "msg_id", "rate")).alias("best"))
     schema = "provider_id BIGINT, base STRING, quote STRING, date DATE, rate DOUBLE"
 
     def on_batch(updated: DataFrame, batch_id: int) -> None:
-        if _applied(store, table, batch_id):
+        if _applied(store, table, gen, batch_id):
+            _consume(updated)
             return
         rows = updated.select(*SERIES, F.col("best.date").alias("date"), F.col("best.rate").alias("rate"))
         existing = _read_or_empty(store, table, schema)
         kept = existing.join(rows.select(*SERIES), list(SERIES), "left_anti")
-        store.write(kept.unionByName(rows), table, tag=_tag(batch_id))
+        store.write(kept.unionByName(rows), table, tag=_tag(gen, batch_id))
 
     run_available(
         best.writeStream.outputMode("update").foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint_dir(store, table, source_dir))
+        .option("checkpointLocation", checkpoint_dir(store, table, gen))
     )
     return _read_or_empty(store, table, schema)
 
@@ -145,12 +178,15 @@ def hourly_arrivals(spark: SparkSession, source_dir: str, currencies: DataFrame,
     dedupe state bounded; a copy older than the watermark is dropped, which
     is what a repeat deserves.
     """
+    table = scoped(table, source_dir)
+    gen = generation(store, table)
     stream = feed_stream(spark, source_dir, max_files=max_files)
     unique = stream.withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(["msg_id"])
     schema = "provider_id BIGINT, window_start TIMESTAMP, messages BIGINT, valid_messages BIGINT"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if _applied(store, table, batch_id):
+        if _applied(store, table, gen, batch_id):
+            _consume(batch)
             return
         checked = cleaning.validate_feed(batch, currencies)
         counts = checked.groupBy("provider_id", F.window("received_at", "1 hour").start.alias("window_start")).agg(
@@ -160,10 +196,10 @@ def hourly_arrivals(spark: SparkSession, source_dir: str, currencies: DataFrame,
         merged = existing.unionByName(counts).groupBy("provider_id", "window_start").agg(
             F.sum("messages").cast("bigint").alias("messages"), F.sum("valid_messages").cast("bigint").alias("valid_messages")
         )
-        store.write(merged, table, tag=_tag(batch_id))
+        store.write(merged, table, tag=_tag(gen, batch_id))
 
     run_available(
-        unique.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir(store, table, source_dir))
+        unique.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir(store, table, gen))
     )
     return _read_or_empty(store, table, schema)
 
@@ -173,6 +209,8 @@ def hourly_arrivals(spark: SparkSession, source_dir: str, currencies: DataFrame,
 def large_move_alerts(spark: SparkSession, source_dir: str, currencies: DataFrame, store: TableStore,
                       threshold_pct: float = 3.0, table: str = "stream_alerts", max_files: int | None = None) -> DataFrame:
     """Standing large-move alerts over the streamed feed, with raised and withdrawn events in an outbox."""
+    table = scoped(table, source_dir)
+    gen = generation(store, table)
     silver_table = f"{table}_silver"
     alert_schema = (
         "provider_id BIGINT, base STRING, quote STRING, date DATE, rate DOUBLE, previous_rate DOUBLE, "
@@ -182,7 +220,7 @@ def large_move_alerts(spark: SparkSession, source_dir: str, currencies: DataFram
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            valid = _merge_batch(store, silver_table, batch, currencies, batch_id)
+            valid = _merge_batch(store, silver_table, gen, batch, currencies, batch_id)
             starts = valid.groupBy(*SERIES).agg(F.min("date").alias("_from"))
             silver = store.read(silver_table).select("provider_id", "base", "date", "quote", "rate")
             touched = silver.join(starts.select(*SERIES), list(SERIES), "left_semi")
@@ -194,22 +232,22 @@ def large_move_alerts(spark: SparkSession, source_dir: str, currencies: DataFram
             raised = fresh.join(old, list(ALERT_COLUMNS), "left_anti").withColumn("event", F.lit("raised"))
             withdrawn = old.join(fresh, list(ALERT_COLUMNS), "left_anti").withColumn("event", F.lit("withdrawn"))
             events = raised.unionByName(withdrawn).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            store.append(events, f"{table}_outbox", _tag(batch_id))
-            if not _applied(store, table, batch_id):
+            store.append(events, f"{table}_outbox", _tag(gen, batch_id))
+            if not _applied(store, table, gen, batch_id):
                 kept = standing.join(starts, list(SERIES), "left").where(
                     F.col("_from").isNull() | (F.col("date") < F.col("_from"))
                 ).select(*ALERT_COLUMNS)
-                store.write(kept.unionByName(fresh), table, tag=_tag(batch_id))
+                store.write(kept.unionByName(fresh), table, tag=_tag(gen, batch_id))
         finally:
             batch.unpersist()
 
     run_available(
         feed_stream(spark, source_dir, max_files=max_files).writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint_dir(store, table, source_dir))
+        .option("checkpointLocation", checkpoint_dir(store, table, gen))
     )
     return _read_or_empty(store, table, alert_schema)
 
 
-def alert_events(store: TableStore, table: str = "stream_alerts") -> DataFrame:
-    """Every raised and withdrawn alert event delivered so far."""
-    return store.read_appended(f"{table}_outbox", EVENT_SCHEMA)
+def alert_events(store: TableStore, source_dir: str, table: str = "stream_alerts") -> DataFrame:
+    """Every raised and withdrawn alert event delivered so far for one source folder."""
+    return store.read_appended(f"{scoped(table, source_dir)}_outbox", EVENT_SCHEMA)
