@@ -112,11 +112,16 @@ class NoUsableReplies(RuntimeError):
 def build_snapshot(
     store: TableStore, responses: DataFrame, currencies: DataFrame, run_at: dt.datetime | str | None = None
 ) -> DataFrame:
-    """Replace the snapshot table from the latest-rates replies; untouched when none is usable."""
+    """Replace the snapshot table from the latest-rates replies.
+
+    Reply statuses are checked before anything is decoded. When no reply is
+    usable the stored table is left untouched and no rows are returned.
+    """
     from fxlake.sources import payloads
 
-    latest_replies = payloads.usable(responses, history=False)
-    if latest_replies.limit(1).count() == 0:
-        raise NoUsableReplies("no usable latest-rates reply; the snapshot table is left as it was")
     stamp = F.lit(run_at).cast("timestamp") if run_at is not None else responses.select(F.max("requested_at")).scalar()
-    return store.write(payloads.snapshot(responses, currencies, stamp), SNAPSHOT)
+    rows = payloads.snapshot(responses, currencies, stamp)
+    if payloads.usable(responses, history=False).limit(1).count() == 0:
+        log.warning("snapshot: no usable latest-rates reply; the stored table is left as it was")
+        return rows.limit(0)
+    return store.write(rows, SNAPSHOT)

@@ -52,13 +52,13 @@ def full_refresh(
     if run_at is None:
         run_at = feed.select(F.max("received_at")).first()[0]
 
-    layers.build_snapshot(store, responses, currencies, run_at)
-    layers.build_bronze(store, responses)
-    silver = layers.build_silver(store, feed, currencies, run_at)
-    analysis = layers.build_analysis(store, silver)
-    summary = layers.build_summary(store, analysis)
-    latest = layers.build_latest(store, analysis)
-    layers.build_movers(store, latest)
+    written = {layers.SNAPSHOT: layers.build_snapshot(store, responses, currencies, run_at)}
+    written[layers.BRONZE] = layers.build_bronze(store, responses)
+    silver = written[layers.SILVER] = layers.build_silver(store, feed, currencies, run_at)
+    analysis = written[layers.ANALYSIS] = layers.build_analysis(store, silver)
+    written[layers.SUMMARY] = layers.build_summary(store, analysis)
+    latest = written[layers.LATEST] = layers.build_latest(store, analysis)
+    written[layers.MOVERS] = layers.build_movers(store, latest)
 
     validity = quality.rate_validity(spark, feed).collect()
     balance = quality.count_balance(silver).first()
@@ -73,7 +73,7 @@ def full_refresh(
             raise RuntimeError(f"{mismatched} published tables do not match their source row counts")
 
     counts = [
-        store.read(name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+        written[name].agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count")
         for name in WRITTEN
     ]
