@@ -45,7 +45,7 @@ EVENT_SCHEMA = (
 
 def feed_stream(spark: SparkSession, source_dir: str, table: str = "fx_observations", max_files: int | None = None) -> DataFrame:
     """The stored feed as a stream, files in arrival order, with a fixed schema."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
+    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", f"{table}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(source_dir)
