@@ -66,7 +66,8 @@ def apply_increment(
         "provider_id", "base", "date", "quote", "rate", stamp.alias("extracted_at"), *layers.WINNER_COLUMNS
     )
     kept = existing.join(new_rows.select(*BUSINESS_KEY), list(BUSINESS_KEY), "left_anti")
-    silver = store.write(kept.unionByName(new_rows), layers.SILVER)
+    stored_order = [*series.SILVER_COLUMNS, *layers.WINNER_COLUMNS]
+    silver = store.write(kept.select(*stored_order).unionByName(new_rows.select(*stored_order)), layers.SILVER)
     if store.exists(layers.ANALYSIS):
         refresh_analysis(store, silver, report)
     return report
@@ -79,5 +80,5 @@ def refresh_analysis(store: TableStore, silver: DataFrame, report: DataFrame) ->
     touched_silver = silver.select(*series.SILVER_COLUMNS).join(starts.select(*SERIES), list(SERIES), "left_semi")
     recomputed = series.with_changes(touched_silver).join(starts, list(SERIES)).where(F.col("date") >= F.col("_from"))
     kept = analysis.join(starts, list(SERIES), "left").where(F.col("_from").isNull() | (F.col("date") < F.col("_from")))
-    rows = kept.drop("_from").unionByName(recomputed.drop("_from").select(*series.ANALYSIS_COLUMNS))
+    rows = kept.select(*series.ANALYSIS_COLUMNS).unionByName(recomputed.select(*series.ANALYSIS_COLUMNS))
     return store.write(rows, layers.ANALYSIS)
