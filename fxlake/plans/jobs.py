@@ -244,18 +244,20 @@ def pairwise_change_correlation(spark: SparkSession, source_dir: str) -> DataFra
     return consensus.change_correlation(consensus_rates(spark, source_dir))
 
 
+def _converted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests priced as of their value dates; the daily legs are stored once and reused."""
+    requests = inputs.conversion_requests(spark, source_dir)
+    legs = conversions.legs_until_last_request(consensus_rates(spark, source_dir), requests)
+    legs = TableStore.from_session(spark).write(legs, "daily_euro_legs")
+    return conversions.convert(requests, legs, inputs.currencies(spark, source_dir))
+
+
 def convert_amounts_asof(spark: SparkSession, source_dir: str) -> DataFrame:
-    converted = conversions.convert(
-        inputs.conversion_requests(spark, source_dir), consensus_rates(spark, source_dir), inputs.currencies(spark, source_dir)
-    )
-    return converted.drop("value_date")
+    return _converted(spark, source_dir).drop("value_date")
 
 
 def daily_conversion_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    converted = conversions.convert(
-        inputs.conversion_requests(spark, source_dir), consensus_rates(spark, source_dir), inputs.currencies(spark, source_dir)
-    )
-    return conversions.daily_totals(converted)
+    return conversions.daily_totals(_converted(spark, source_dir))
 
 
 def conversion_paths(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ silently changing downstream results.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEED_SCHEMA = (
     "msg_id BIGINT, provider_id BIGINT, base STRING, quote STRING, date STRING, "
@@ -45,9 +46,28 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the data; their per-row work must spread over all cores.
+LARGE_TABLES = ("fx_observations", "rate_responses", "conversion_requests")
+
+
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one input table with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    """Read one input table with its fixed schema.
+
+    A large table stored as few big row groups scans as fewer splits than the
+    session has cores, which would leave all per-row parsing and validation
+    to one task. Such a scan is spread evenly over the default parallelism by
+    hashing a row id: the id comes from the split and row position, so a
+    retried task reproduces the same placement, and unlike a data column it
+    has no hot values (a message redelivered many times still spreads). A
+    table stored as many files (the normal case at scale) already has enough
+    splits and is left as it is.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    if name in LARGE_TABLES:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.withColumn("_row", F.monotonically_increasing_id()).repartition(target, "_row").drop("_row")
+    return df
 
 
 def feed(spark: SparkSession, source_dir: str) -> DataFrame:
