@@ -63,11 +63,15 @@ def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     splits and is left as it is.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
-    if name in LARGE_TABLES:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.withColumn("_row", F.monotonically_increasing_id()).repartition(target, "_row").drop("_row")
-    return df
+    return spread_evenly(df) if name in LARGE_TABLES else df
+
+
+def spread_evenly(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the default parallelism when it has fewer partitions (see ``read_input``)."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.withColumn("_row", F.monotonically_increasing_id()).repartition(target, "_row").drop("_row")
 
 
 def feed(spark: SparkSession, source_dir: str) -> DataFrame:

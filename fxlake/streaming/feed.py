@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from fxlake import BUSINESS_KEY, SERIES
 from fxlake.operators import analytics, cleaning, series
 from fxlake.plans.incremental import merge_winners
-from fxlake.sources.inputs import FEED_SCHEMA
+from fxlake.sources.inputs import FEED_SCHEMA, spread_evenly
 from fxlake.sources.store import TableStore
 
 WINNER_SCHEMA = (
@@ -126,7 +126,7 @@ def silver_upsert(spark: SparkSession, source_dir: str, currencies: DataFrame, s
     table = scoped(table, source_dir)
     gen = generation(store, table)
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread_evenly(batch).persist()
         try:
             _merge_batch(store, table, gen, batch, currencies, batch_id)
         finally:
@@ -218,7 +218,7 @@ def large_move_alerts(spark: SparkSession, source_dir: str, currencies: DataFram
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread_evenly(batch).persist()
         try:
             valid = _merge_batch(store, silver_table, gen, batch, currencies, batch_id)
             starts = valid.groupBy(*SERIES).agg(F.min("date").alias("_from"))
