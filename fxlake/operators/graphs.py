@@ -98,7 +98,8 @@ def conversion_paths(consensus_rows: DataFrame, max_hops: int = 64) -> DataFrame
         ))
         if frontier.limit(1).count() == 0:
             break
-        reached = _stable(reached.unionByName(frontier))
+        # Every part is already checkpointed, so the union's lineage stays one level deep.
+        reached = reached.unionByName(frontier)
     return reached
 
 
