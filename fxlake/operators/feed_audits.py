@@ -104,15 +104,16 @@ def _holiday_days(holidays: DataFrame) -> DataFrame:
 def gaps(silver: DataFrame, holidays: DataFrame, series: tuple[str, ...] = SERIES) -> DataFrame:
     """Weekdays strictly inside each series with no row that are holidays of neither currency.
 
-    Candidate days are generated per series from its own first and last date,
-    so the work is proportional to the series' span and never pairs series.
+    The days missing inside a series are exactly the days strictly between
+    consecutive observations, so one window pass pairs each row with the next
+    one and only those gaps are expanded; the work is proportional to the
+    missing days, and Silver is computed once.
     """
-    span = silver.groupBy(*series).agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    days = span.where(F.datediff("_last", "_first") > 1).select(
-        *series, F.explode(F.sequence(F.date_add("_first", 1), F.date_sub("_last", 1))).alias("missing_date")
+    nxt = F.lead("date").over(Window.partitionBy(*series).orderBy("date"))
+    pairs = silver.select(*series, "date", nxt.alias("_next")).where(F.datediff("_next", "date") > 1)
+    missing = pairs.select(
+        *series, F.explode(F.sequence(F.date_add("date", 1), F.date_sub("_next", 1))).alias("missing_date")
     ).where(F.dayofweek("missing_date").between(2, 6))
-    present = silver.select(*series, F.col("date").alias("missing_date"))
-    missing = days.join(present, [*series, "missing_date"], "left_anti")
     closed = _holiday_days(holidays)
     for code in ("base", "quote"):
         missing = missing.join(
@@ -123,8 +124,8 @@ def gaps(silver: DataFrame, holidays: DataFrame, series: tuple[str, ...] = SERIE
 
 def stale(silver: DataFrame, max_lag: int = 5, series: tuple[str, ...] = SERIES) -> DataFrame:
     """Series whose last date is more than ``max_lag`` weekdays behind the newest date overall."""
-    newest = silver.select(F.max("date")).scalar()
     last = silver.groupBy(*series).agg(F.max("date").alias("last_date"))
+    newest = last.select(F.max("last_date")).scalar()
     behind = last.withColumn("weekdays_behind", weekdays_between("last_date", newest))
     return behind.where(F.col("weekdays_behind") > max_lag)
 

@@ -30,7 +30,8 @@ from fxlake.streaming import feed as feed_streams
 def clean_rates(spark: SparkSession, source_dir: str, run_at=None) -> DataFrame:
     """Silver rows as a lazy plan (nothing written)."""
     feed = inputs.feed(spark, source_dir)
-    return cleaning.silver_rows(feed, inputs.currencies(spark, source_dir), layers.run_at_column(run_at, feed))
+    arrivals = inputs.read_stored(spark, source_dir, "fx_observations")
+    return cleaning.silver_rows(feed, inputs.currencies(spark, source_dir), layers.run_at_column(run_at, arrivals))
 
 
 def analysis_rows(spark: SparkSession, source_dir: str, run_at=None) -> DataFrame:
@@ -47,7 +48,10 @@ def latest_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_build(spark: SparkSession, source_dir: str, run_at: dt.datetime | str | None = None) -> DataFrame:
     """Validate, type, stamp and de-duplicate the raw feed; replace the Silver table."""
     store = TableStore.from_session(spark)
-    return layers.build_silver(store, inputs.feed(spark, source_dir), inputs.currencies(spark, source_dir), run_at)
+    return layers.build_silver(
+        store, inputs.feed(spark, source_dir), inputs.currencies(spark, source_dir), run_at,
+        arrivals=inputs.read_stored(spark, source_dir, "fx_observations"),
+    )
 
 
 def gold_analysis_build(spark: SparkSession, source_dir: str, run_at=None) -> DataFrame:

@@ -54,18 +54,21 @@ def build_silver(
     currencies: DataFrame,
     run_at: dt.datetime | str | None = None,
     audit: bool = True,
+    arrivals: DataFrame | None = None,
 ) -> DataFrame:
     """Quarantine invalid feed rows, then replace the Silver table with the winners.
 
     The feed is validated once; the quarantine and the Silver table are both
     written from that one checked plan. With ``audit`` the NULL profile and the
-    duplicate audit of the stored Silver rows are logged.
+    duplicate audit of the stored Silver rows are logged. Without ``run_at``
+    the run is stamped with the newest arrival in ``arrivals`` (default: the feed).
     """
     checked = cleaning.validate_feed(feed, currencies)
     store.write(cleaning.quarantine(checked), QUARANTINE)
     winners = cleaning.pick_winners(cleaning.valid_rows(checked))
     rows = winners.select(
-        *series.SILVER_COLUMNS[:-1], run_at_column(run_at, feed).alias("extracted_at"), *WINNER_COLUMNS
+        *series.SILVER_COLUMNS[:-1], run_at_column(run_at, arrivals if arrivals is not None else feed).alias("extracted_at"),
+        *WINNER_COLUMNS
     )
     silver = store.write(rows, SILVER).select(*series.SILVER_COLUMNS)
     if audit:

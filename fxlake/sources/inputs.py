@@ -66,6 +66,11 @@ def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spread_evenly(df) if name in LARGE_TABLES else df
 
 
+def read_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read one input table exactly as its files split, for column-only scans such as a maximum."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+
+
 def spread_evenly(df: DataFrame) -> DataFrame:
     """Spread ``df`` over the default parallelism when it has fewer partitions (see ``read_input``)."""
     target = df.sparkSession.sparkContext.defaultParallelism
