@@ -58,8 +58,17 @@ def revisions(valid: DataFrame) -> DataFrame:
     )
 
 
-def version_history(valid: DataFrame) -> DataFrame:
-    """Type-2 history: every valid message of a key as a version with its validity interval."""
+HISTORY_COLUMNS = (
+    "provider_id", "base", "quote", "date", "version", "rate", "msg_id", "valid_from", "valid_to", "is_current",
+)
+
+
+def version_history(valid: DataFrame, keep_seq: bool = False) -> DataFrame:
+    """Type-2 history: every valid message of a key as a version with its validity interval.
+
+    With ``keep_seq`` the message's ``seq`` is kept too, which a stored history
+    needs so that later versions can be merged into it.
+    """
     w = Window.partitionBy(*BUSINESS_KEY).orderBy(*VERSION_ORDER)
     nxt = F.lead("received_at").over(w)
     return valid.select(
@@ -69,7 +78,26 @@ def version_history(valid: DataFrame) -> DataFrame:
         F.col("received_at").alias("valid_from"),
         nxt.alias("valid_to"),
         nxt.isNull().alias("is_current"),
+        *(["seq"] if keep_seq else []),
+    )
+
+
+def merge_versions(history: DataFrame, new_valid: DataFrame) -> DataFrame:
+    """Merge newly received valid messages into a stored history (with ``seq``).
+
+    Keys without new messages keep their rows untouched. For touched keys the
+    stored versions and the new messages are renumbered together, so the
+    previous current version is closed at the arrival of its successor; a
+    message already in the history is not added twice.
+    """
+    touched = new_valid.select(*BUSINESS_KEY).distinct()
+    untouched = history.join(touched, list(BUSINESS_KEY), "left_anti")
+    old = history.join(touched, list(BUSINESS_KEY), "left_semi").select(
+        *BUSINESS_KEY, "rate", "msg_id", "seq", F.col("valid_from").alias("received_at")
     )
+    fresh = new_valid.select(*BUSINESS_KEY, "rate", "msg_id", "seq", "received_at")
+    combined = old.unionByName(fresh).dropDuplicates(["msg_id"])
+    return untouched.unionByName(version_history(combined, keep_seq=True))
 
 
 def scorecard(messages_checked: DataFrame, silver: DataFrame, revised: DataFrame) -> DataFrame:

@@ -344,7 +344,8 @@ def revision_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def rate_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 history of every accepted rate version; replaces the stored history table."""
     store = TableStore.from_session(spark)
-    return store.write(feed_audits.version_history(_valid_messages(spark, source_dir)), "rate_versions")
+    stored = store.write(feed_audits.version_history(_valid_messages(spark, source_dir), keep_seq=True), "rate_versions")
+    return stored.select(*feed_audits.HISTORY_COLUMNS)
 
 
 def provider_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:

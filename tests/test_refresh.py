@@ -68,3 +68,19 @@ def test_alerts_are_delivered_once(spark, fresh_tables):
     store = TableStore.from_session(spark)
     sent = notifications.delivered(store, "alert_outbox")
     assert sent.count() == sent.dropDuplicates(list(notifications.ALERT_KEY)).count() > 0
+
+
+def test_version_merge_equals_full_history(spark):
+    from fxlake.operators import cleaning, feed_audits
+
+    source = data("odd")
+    checked = cleaning.validate_feed(inputs.feed(spark, source), inputs.currencies(spark, source))
+    valid = cleaning.valid_rows(checked).dropDuplicates(["msg_id"])
+    cut = F.lit(dt.datetime(2024, 6, 1))
+    before = feed_audits.version_history(valid.where(F.col("received_at") < cut), keep_seq=True)
+    # Checkpoints cut the shared lineage, so both sides compare as independent tables.
+    merged = feed_audits.merge_versions(before, valid.where(F.col("received_at") >= cut)).checkpoint()
+    full = feed_audits.version_history(valid, keep_seq=True).checkpoint()
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+    again = feed_audits.merge_versions(merged, valid.where(F.col("received_at") >= cut)).checkpoint()
+    assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
