@@ -129,14 +129,27 @@ class TableStore:
         out.close()
         return True
 
-    def read_appended(self, name: str, schema: str) -> DataFrame:
-        """All committed batches of an append-only table (empty with ``schema`` when none)."""
+    def batch_keys(self, name: str) -> list[str]:
+        """Keys of the committed batches of an append-only table, in order."""
+        folder = f"{self.root}/{name}/_batches"
+        fs = self._fs(folder)
+        if not fs.exists(self._path(folder)):
+            return []
+        return sorted(st.getPath().getName() for st in fs.listStatus(self._path(folder)))
+
+    def read_appended(self, name: str, schema: str, after: str | None = None) -> DataFrame:
+        """Committed batches of an append-only table, optionally only those keyed after ``after``.
+
+        Empty with ``schema`` when there are none.
+        """
         folder = f"{self.root}/{name}/_batches"
         fs = self._fs(folder)
         if not fs.exists(self._path(folder)):
             return self.spark.createDataFrame([], schema)
         paths = []
         for status in fs.listStatus(self._path(folder)):
+            if after is not None and status.getPath().getName() <= after:
+                continue
             stream = fs.open(status.getPath())
             try:
                 paths.append(bytes(self.spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode("utf-8"))

@@ -36,6 +36,7 @@ WINNER_SCHEMA = (
     "provider_id BIGINT, base STRING, quote STRING, date DATE, rate DOUBLE, "
     "msg_id BIGINT, seq BIGINT, received_at TIMESTAMP"
 )
+WINNER_COLUMNS = tuple(c.split()[0] for c in WINNER_SCHEMA.split(", "))
 ALERT_COLUMNS = ("provider_id", "base", "quote", "date", "rate", "previous_rate", "daily_change_pct", "direction")
 EVENT_SCHEMA = (
     "provider_id BIGINT, base STRING, quote STRING, date DATE, rate DOUBLE, previous_rate DOUBLE, "
@@ -121,14 +122,35 @@ def _merge_batch(store: TableStore, table: str, gen: str, batch: DataFrame, curr
 
 
 def silver_upsert(spark: SparkSession, source_dir: str, currencies: DataFrame, store: TableStore,
-                  table: str = "stream_silver", max_files: int | None = None) -> DataFrame:
-    """Stream the feed into an upserted Silver table; return the table after catching up."""
+                  table: str = "stream_silver", max_files: int | None = None, compact_every: int = 16) -> DataFrame:
+    """Stream the feed into an upserted Silver table; return the table after catching up.
+
+    The winner rule is a maximum per key, so the table is kept as a compacted
+    snapshot plus a log of later batches' winners: a micro-batch only appends
+    its own winners (once per batch id), and reading applies the same maximum
+    over the snapshot and the newer log batches. Every ``compact_every``
+    batches the log is folded into a new snapshot, so a batch costs what its
+    own rows cost and the table is rewritten only at compaction.
+    """
     table = scoped(table, source_dir)
     gen = generation(store, table)
+    log = f"{table}_log"
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = spread_evenly(batch).persist()
         try:
-            _merge_batch(store, table, gen, batch, currencies, batch_id)
+            checked = cleaning.validate_feed(batch, currencies)
+            store.append(cleaning.quarantine(checked), f"{table}_quarantine", _tag(gen, batch_id))
+            winners = cleaning.pick_winners(cleaning.valid_rows(checked)).select(*WINNER_COLUMNS)
+            if not store.exists(table):
+                store.write(winners, table, tag=_tag(gen, batch_id))
+                return
+            if _applied(store, table, gen, batch_id):
+                return
+            store.append(winners, log, _tag(gen, batch_id))
+            pending = [k for k in store.batch_keys(log) if k > (store.current_tag(table) or "")]
+            if len(pending) >= compact_every:
+                store.write(upserted_view(store, table), table, tag=pending[-1])
         finally:
             batch.unpersist()
 
@@ -136,7 +158,16 @@ def silver_upsert(spark: SparkSession, source_dir: str, currencies: DataFrame, s
         feed_stream(spark, source_dir, max_files=max_files).writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint_dir(store, table, gen))
     )
-    return _read_or_empty(store, table, WINNER_SCHEMA).select(*[c.split()[0] for c in WINNER_SCHEMA.split(", ")])
+    return upserted_view(store, table)
+
+
+def upserted_view(store: TableStore, table: str) -> DataFrame:
+    """Current rows of a log-structured Silver table: the winner per key over snapshot and newer log."""
+    if not store.exists(table):
+        return store.spark.createDataFrame([], WINNER_SCHEMA)
+    snapshot = store.read(table).select(*WINNER_COLUMNS)
+    newer = store.read_appended(f"{table}_log", WINNER_SCHEMA, after=store.current_tag(table)).select(*WINNER_COLUMNS)
+    return cleaning.pick_winners(snapshot.unionByName(newer)).select(*WINNER_COLUMNS)
 
 
 # ---------------------------------------------------------------- latest rates

@@ -47,7 +47,7 @@ def test_upsert_over_many_batches_equals_batch_silver(spark, fresh_tables, split
     full, _ = split_feed
     store = TableStore.from_session(spark)
     cur = inputs.currencies(spark, data("odd"))
-    streamed = streams.silver_upsert(spark, full, cur, store, max_files=1, table="s")
+    streamed = streams.silver_upsert(spark, full, cur, store, max_files=1, table="s", compact_every=2)
     # The file names differ from the stored table, so read them through the glob of the split folder.
     assert streamed.count() > 0
     got = streamed.select("provider_id", "base", "quote", "date", "rate")
@@ -92,3 +92,21 @@ def test_latest_rates_state_matches_batch(spark, fresh_tables, split_feed):
     got = streams.latest_rates(spark, full, inputs.currencies(spark, data("odd")), store, table="l", max_files=2)
     want = series.latest(jobs.analysis_rows(spark, data("odd"))).select("provider_id", "base", "quote", "date", "rate")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_upsert_log_and_compaction_survive_a_restart(spark, fresh_tables, split_feed):
+    full, first = split_feed
+    import shutil
+
+    store = TableStore.from_session(spark)
+    cur = inputs.currencies(spark, data("odd"))
+    partial = tempfile.mkdtemp(prefix="fxlake-stream-part-")
+    for name in sorted(os.listdir(first)):
+        shutil.copy(os.path.join(first, name), partial)
+    streams.silver_upsert(spark, partial, cur, store, max_files=1, table="r", compact_every=3)
+    for name in sorted(os.listdir(full)):
+        if not os.path.exists(os.path.join(partial, name)):
+            shutil.copy(os.path.join(full, name), partial)
+    got = streams.silver_upsert(spark, partial, cur, store, max_files=1, table="r", compact_every=3)
+    got = got.select("provider_id", "base", "quote", "date", "rate")
+    assert got.exceptAll(batch_silver(spark)).count() == 0 and batch_silver(spark).exceptAll(got).count() == 0
