@@ -7,16 +7,19 @@ and tagged with the batch id: a batch that was already applied before a
 crash is recognised and skipped when it is replayed.
 
 - ``silver_upsert``: validates each micro-batch, appends its quarantined rows,
-  and merges its winners into a Silver table (the winner rule is a maximum,
-  so merging in any batch order gives the batch result).
+  and appends its winners to a log-structured Silver table (snapshot plus
+  newer batches, read under the max-per-key winner rule and compacted every
+  few batches); the rule is a maximum, so any batch order gives the batch
+  result.
 - ``latest_rates``: a stateful aggregation (state store) keeps, per series,
   the greatest (date, seq, received_at, msg_id); each batch's updated series
   replace their rows in a serving table.
 - ``hourly_arrivals``: drops redelivered messages within a watermark, then
   adds each batch's hourly counts to a serving table.
-- ``large_move_alerts``: maintains Silver, recomputes the analysis of the
-  series a batch touches from the first touched date on, and emits raised and
-  withdrawn alerts to an outbox, keeping the standing alerts in a table.
+- ``large_move_alerts``: maintains its own log-structured Silver, recomputes
+  the analysis of the series a batch touches from the first touched date on,
+  and emits raised and withdrawn alerts to an outbox, keeping the standing
+  alerts in a table.
 """
 
 from __future__ import annotations
@@ -28,7 +31,6 @@ from pyspark.sql import functions as F
 
 from fxlake import BUSINESS_KEY, SERIES
 from fxlake.operators import analytics, cleaning, series
-from fxlake.plans.incremental import merge_winners
 from fxlake.sources.inputs import FEED_SCHEMA, spread_evenly
 from fxlake.sources.store import TableStore
 
@@ -107,20 +109,6 @@ def run_available(query_builder) -> None:
 
 # ---------------------------------------------------------------- Silver upsert
 
-def _merge_batch(store: TableStore, table: str, gen: str, batch: DataFrame, currencies: DataFrame,
-                 batch_id: int) -> DataFrame:
-    """Merge one batch's valid winners into ``table`` (once per batch id); return the batch's valid rows."""
-    checked = cleaning.validate_feed(batch, currencies)
-    store.append(cleaning.quarantine(checked), f"{table}_quarantine", _tag(gen, batch_id))
-    valid = cleaning.valid_rows(checked)
-    if not _applied(store, table, gen, batch_id):
-        existing = _read_or_empty(store, table, WINNER_SCHEMA)
-        _, touched = merge_winners(existing, cleaning.pick_winners(valid))
-        kept = existing.join(touched.select(*BUSINESS_KEY), list(BUSINESS_KEY), "left_anti")
-        store.write(kept.unionByName(touched.select(*kept.columns)), table, tag=_tag(gen, batch_id))
-    return valid
-
-
 def silver_upsert(spark: SparkSession, source_dir: str, currencies: DataFrame, store: TableStore,
                   table: str = "stream_silver", max_files: int | None = None, compact_every: int = 16) -> DataFrame:
     """Stream the feed into an upserted Silver table; return the table after catching up.
@@ -134,23 +122,11 @@ def silver_upsert(spark: SparkSession, source_dir: str, currencies: DataFrame, s
     """
     table = scoped(table, source_dir)
     gen = generation(store, table)
-    log = f"{table}_log"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = spread_evenly(batch).persist()
         try:
-            checked = cleaning.validate_feed(batch, currencies)
-            store.append(cleaning.quarantine(checked), f"{table}_quarantine", _tag(gen, batch_id))
-            winners = cleaning.pick_winners(cleaning.valid_rows(checked)).select(*WINNER_COLUMNS)
-            if not store.exists(table):
-                store.write(winners, table, tag=_tag(gen, batch_id))
-                return
-            if _applied(store, table, gen, batch_id):
-                return
-            store.append(winners, log, _tag(gen, batch_id))
-            pending = [k for k in store.batch_keys(log) if k > (store.current_tag(table) or "")]
-            if len(pending) >= compact_every:
-                store.write(upserted_view(store, table), table, tag=pending[-1])
+            _upsert_batch(store, table, gen, batch, currencies, batch_id, compact_every)
         finally:
             batch.unpersist()
 
@@ -161,6 +137,28 @@ def silver_upsert(spark: SparkSession, source_dir: str, currencies: DataFrame, s
     return upserted_view(store, table)
 
 
+def _upsert_batch(store: TableStore, table: str, gen: str, batch: DataFrame, currencies: DataFrame,
+                  batch_id: int, compact_every: int) -> DataFrame:
+    """Quarantine one batch's invalid rows and add its winners to the log-structured table.
+
+    Every step is keyed by the batch id, so replaying a batch changes nothing.
+    Returns the batch's valid rows.
+    """
+    checked = cleaning.validate_feed(batch, currencies)
+    store.append(cleaning.quarantine(checked), f"{table}_quarantine", _tag(gen, batch_id))
+    valid = cleaning.valid_rows(checked)
+    winners = cleaning.pick_winners(valid).select(*WINNER_COLUMNS)
+    if not store.exists(table):
+        store.write(winners, table, tag=_tag(gen, batch_id))
+    elif not _applied(store, table, gen, batch_id):
+        log = f"{table}_log"
+        store.append(winners, log, _tag(gen, batch_id))
+        pending = [k for k in store.batch_keys(log) if k > (store.current_tag(table) or "")]
+        if len(pending) >= compact_every:
+            store.write(upserted_view(store, table), table, tag=pending[-1])
+    return valid
+
+
 def upserted_view(store: TableStore, table: str) -> DataFrame:
     """Current rows of a log-structured Silver table: the winner per key over snapshot and newer log."""
     if not store.exists(table):
@@ -238,7 +236,8 @@ def hourly_arrivals(spark: SparkSession, source_dir: str, currencies: DataFrame,
 # ---------------------------------------------------------------- large-move alerts
 
 def large_move_alerts(spark: SparkSession, source_dir: str, currencies: DataFrame, store: TableStore,
-                      threshold_pct: float = 3.0, table: str = "stream_alerts", max_files: int | None = None) -> DataFrame:
+                      threshold_pct: float = 3.0, table: str = "stream_alerts", max_files: int | None = None,
+                      compact_every: int = 16) -> DataFrame:
     """Standing large-move alerts over the streamed feed, with raised and withdrawn events in an outbox."""
     table = scoped(table, source_dir)
     gen = generation(store, table)
@@ -251,9 +250,9 @@ def large_move_alerts(spark: SparkSession, source_dir: str, currencies: DataFram
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = spread_evenly(batch).persist()
         try:
-            valid = _merge_batch(store, silver_table, gen, batch, currencies, batch_id)
+            valid = _upsert_batch(store, silver_table, gen, batch, currencies, batch_id, compact_every)
             starts = valid.groupBy(*SERIES).agg(F.min("date").alias("_from"))
-            silver = store.read(silver_table).select("provider_id", "base", "date", "quote", "rate")
+            silver = upserted_view(store, silver_table).select("provider_id", "base", "date", "quote", "rate")
             touched = silver.join(starts.select(*SERIES), list(SERIES), "left_semi")
             recomputed = series.with_changes(touched.withColumn("extracted_at", F.lit(None).cast("timestamp")))
             in_range = recomputed.join(starts, list(SERIES)).where(F.col("date") >= F.col("_from"))
