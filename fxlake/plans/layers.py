@@ -93,7 +93,7 @@ def build_latest(store: TableStore, analysis: DataFrame) -> DataFrame:
 
 
 def build_movers(store: TableStore, latest_rows: DataFrame) -> DataFrame:
-    """Stored order is not a contract, so the sort is applied again on read."""
+    """Row order does not survive storage, so the sort is applied again on read."""
     stored = store.write(latest_rows.select(*series.MOVERS_COLUMNS), MOVERS)
     return series.movers(stored)
 
