@@ -1,4 +1,7 @@
-"""Winner selection, duplicate audits and empty inputs on small made-up feeds."""
+"""Winner selection, duplicate audits and empty inputs on small feeds.
+
+All feed rows and currencies here are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Text rules for codes, dates and rates, including malformed input."""
+"""Text rules for codes, dates and rates, including malformed input.
+
+The texts are made up for the test to cover each rule.
+"""
 
 from __future__ import annotations
 
