@@ -56,6 +56,27 @@ def outliers(silver: DataFrame, threshold_pct: float = 1.0, min_providers: int =
     )
 
 
+def provider_agreement(silver: DataFrame, threshold_pct: float = 1.0, min_providers: int = 3) -> DataFrame:
+    """Per provider: how often its rates sit within ``threshold_pct`` of a consensus of ``min_providers`` or more.
+
+    Returns compared_rates, agreeing_rates, agreement_share and the mean
+    absolute deviation from the consensus in percent (4 places). Providers
+    that never share a pair and date with enough others do not appear.
+    """
+    dev = F.abs(F.try_divide(F.col("rate") - F.col("consensus_rate"), F.col("consensus_rate")) * 100)
+    rows = with_consensus(silver).where(F.col("providers") >= min_providers).withColumn("_dev", dev)
+    per = rows.groupBy("provider_id").agg(
+        F.count(F.lit(1)).alias("compared_rates"),
+        F.count_if(F.col("_dev") <= threshold_pct).alias("agreeing_rates"),
+        F.avg("_dev").alias("_mean"),
+    )
+    return per.select(
+        "provider_id", "compared_rates", "agreeing_rates",
+        (F.col("agreeing_rates") / F.col("compared_rates")).alias("agreement_share"),
+        F.round("_mean", 4).alias("mean_abs_deviation_pct"),
+    )
+
+
 def priority_rates(silver: DataFrame, providers: DataFrame) -> DataFrame:
     """Per pair and date, the rate of the most preferred provider that published it.
 

@@ -51,6 +51,7 @@ _QUERIES = {
     "provider_consensus_rates": "consensus_rows",
     "provider_outliers": "outlier_rows",
     "provider_priority_rates": "priority_picks",
+    "provider_agreement": "provider_agreement_shares",
     "cross_rates": "cross_rate_rows",
     "rebase_rates": "usd_rebased",
     "inverse_rate_consistency": "inverse_pairs",

@@ -216,6 +216,11 @@ def provider_outliers(spark: SparkSession, source_dir: str, threshold_pct: float
     return consensus.outliers(clean_rates(spark, source_dir), threshold_pct)
 
 
+def provider_agreement(spark: SparkSession, source_dir: str, threshold_pct: float = 1.0) -> DataFrame:
+    """Per provider, the share of its clean rates that agree with a consensus of three or more providers."""
+    return consensus.provider_agreement(clean_rates(spark, source_dir), threshold_pct)
+
+
 def provider_priority_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return consensus.priority_rates(clean_rates(spark, source_dir), inputs.providers(spark, source_dir))
 
