@@ -114,3 +114,18 @@ def unknown_codes(feed: DataFrame, currencies: DataFrame) -> DataFrame:
     counted = roles.groupBy("code", "role").agg(F.count(F.lit(1)).alias("row_count"))
     listed = currencies.select("code").where(F.col("code").isNotNull()).distinct()
     return counted.join(listed, "code", "left_anti")
+
+
+def audit_rows(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """NULL counts of every column and the duplicate audit of ``key`` as rows (check, item, value)."""
+    nulls = null_profile(df)
+    stacked_nulls = nulls.select(F.explode(F.array(*[
+        F.struct(F.lit("null_count").alias("check"), F.lit(c).alias("item"), F.col(c).cast("bigint").alias("value"))
+        for c in nulls.columns
+    ])).alias("r")).select("r.*")
+    dups = duplicate_audit(df, key)
+    stacked_dups = dups.select(F.explode(F.array(*[
+        F.struct(F.lit("duplicates").alias("check"), F.lit(c).alias("item"), F.col(c).cast("bigint").alias("value"))
+        for c in dups.columns
+    ])).alias("r")).select("r.*")
+    return stacked_nulls.unionByName(stacked_dups)

@@ -19,6 +19,7 @@ from fxlake.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 SILVER = "silver"
+SILVER_AUDIT = "silver_audit"
 QUARANTINE = "quarantine"
 ANALYSIS = "gold_analysis"
 SUMMARY = "gold_summary"
@@ -60,7 +61,8 @@ def build_silver(
 
     The feed is validated once; the quarantine and the Silver table are both
     written from that one checked plan. With ``audit`` the NULL profile and the
-    duplicate audit of the stored Silver rows are logged. Without ``run_at``
+    duplicate audit of the stored Silver rows are written to the
+    ``silver_audit`` table (check, item, value) and logged. Without ``run_at``
     the run is stamped with the newest arrival in ``arrivals`` (default: the feed).
     """
     checked = cleaning.validate_feed(feed, currencies)
@@ -72,11 +74,8 @@ def build_silver(
     )
     silver = store.write(rows, SILVER).select(*series.SILVER_COLUMNS)
     if audit:
-        log.info("silver null profile: %s", quality.null_profile(silver).first().asDict())
-        log.info(
-            "silver duplicate audit: %s",
-            quality.duplicate_audit(silver, ("provider_id", "base", "quote", "date")).first().asDict(),
-        )
+        audits = store.write(quality.audit_rows(silver, ("provider_id", "base", "quote", "date")), SILVER_AUDIT)
+        log.info("silver audits: %s", [tuple(r) for r in audits.collect()])
     return silver
 
 

@@ -84,3 +84,12 @@ def test_version_merge_equals_full_history(spark):
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
     again = feed_audits.merge_versions(merged, valid.where(F.col("received_at") >= cut)).checkpoint()
     assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
+
+
+def test_silver_build_writes_its_audits(spark, fresh_tables):
+    silver = jobs.silver_build(spark, data("odd"))
+    audits = {(r.check, r.item): r.value for r in TableStore.from_session(spark).read(layers.SILVER_AUDIT).collect()}
+    n = silver.count()
+    assert audits[("duplicates", "total_rows")] == audits[("duplicates", "unique_rows")] == n
+    assert audits[("duplicates", "duplicate_rows")] == 0
+    assert all(audits[("null_count", c)] == 0 for c in silver.columns)
