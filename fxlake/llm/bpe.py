@@ -10,7 +10,6 @@ suffix token that would stay separate from the last token before it.
 
 from __future__ import annotations
 
-import gc
 import hashlib
 import json
 import re
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from fxlake.llm.texts import id_type, small_batches
+from fxlake.llm.texts import id_type, small_batches, without_collector
 from fxlake.session import ship_package
 
 CACHED_CHUNKS = 400_000
@@ -189,7 +188,6 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", keep_text:
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gc.disable()  # the caches are large and hold no cycles
         encoder = TextEncoder(definition)
         for rows in small_batches(batches):
             done = list(encoder.encode(rows["text"]))
@@ -202,4 +200,4 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", keep_text:
     source = docs.select("doc_id", docs[text].alias("text"))
     kinds = [id_type(docs, "doc_id"), "long", *["string"] * (len(names) - 2)]
     types = [pa.int64() if k in ("long", "bigint") else pa.int32() if k == "int" else pa.string() for k in kinds]
-    return source.mapInArrow(run, ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
+    return source.mapInArrow(without_collector(run), ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))

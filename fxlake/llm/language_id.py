@@ -7,7 +7,6 @@ seen, down to single characters.
 
 from __future__ import annotations
 
-import gc
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.llm.texts import id_type, small_batches, stored
+from fxlake.llm.texts import id_type, small_batches, stored, without_collector
 from fxlake.llm.word_counts import FLUSH, most_frequent
 from fxlake.session import ship_package
 
@@ -98,7 +97,7 @@ def train(docs: DataFrame, max_words: int = 100_000, max_pieces: int = 50_000) -
     """
     ship_package(docs.sparkSession)
     known = docs.select("lang", "text").filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    by_language = known.mapInArrow(_count, "lang string, is_piece boolean, key string, n long").groupBy("is_piece", "key", "lang").agg(F.sum("n").alias("n"))
+    by_language = known.mapInArrow(without_collector(_count), "lang string, is_piece boolean, key string, n long").groupBy("is_piece", "key", "lang").agg(F.sum("n").alias("n"))
     counts = stored(
         by_language.groupBy("is_piece", "key")
         .agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_language"))
@@ -132,7 +131,6 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gc.disable()  # the cache is large and holds no cycles
         known, evidence = {}, []
         model = shared.value
         for rows in small_batches(batches):
@@ -155,4 +153,4 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"], "lang_pred": best, "score": scores}, pa.schema(fields))
 
     fields = [("doc_id", pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()), ("lang_pred", pa.string()), ("score", pa.float64())]
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(without_collector(run), f"doc_id {kind}, lang_pred string, score double")

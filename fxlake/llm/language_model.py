@@ -13,7 +13,6 @@ parameters, and only averaged parameters, of a fixed size, reach the driver.
 
 from __future__ import annotations
 
-import gc
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -24,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.llm.texts import id_type, small_batches, stored
+from fxlake.llm.texts import id_type, small_batches, stored, without_collector
 from fxlake.llm.word_counts import FLUSH, most_frequent
 from fxlake.session import ship_package
 
@@ -201,7 +200,7 @@ def train(docs: DataFrame, own_words: int = 500, frequent_words: int = 200_000,
     """
     ship_package(docs.sparkSession)
     spark = docs.sparkSession
-    counts = stored(docs.select("text").mapInArrow(_count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    counts = stored(docs.select("text").mapInArrow(without_collector(_count), "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = {row["word"]: row["n"] for row in most_frequent(counts, frequent_words).collect()}
     frequent[END] = counts.filter(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -260,7 +259,6 @@ def score(docs: DataFrame, model: CorpusModel) -> DataFrame:
     types = [pa.int64(), pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gc.disable()  # the tables are large and hold no cycles
         own, frequent, tail_size, network = shared.value
         classes, n = Classes(own), len(own) + TAIL_CLASSES
         norms = np.full(n * n, np.nan, np.float32)
@@ -286,7 +284,7 @@ def score(docs: DataFrame, model: CorpusModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
     parts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-        run, f"row long, doc_id {kind}, word string, times long, n_tokens long, n_known long, logs double, model_logs double"
+        without_collector(run), f"row long, doc_id {kind}, word string, times long, n_tokens long, n_known long, logs double, model_logs double"
     )
     rare = F.log10(F.coalesce("n", F.lit(0)) + 1) * F.col("times")
     base = np.log10(model.total + model.distinct + 1)

@@ -11,10 +11,10 @@ The pieces themselves are numbered and placed where they are.
 
 from __future__ import annotations
 
-import gc
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
@@ -23,34 +23,55 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fxlake.llm.texts import id_type, small_batches, stored
+from fxlake.llm.texts import id_type, small_batches, stored, without_collector
 from fxlake.session import ship_package
 
 LENGTH = 1024
 CACHED_CHUNKS = 500_000
 # A space before a visible character always starts a new token, so texts can be cut there.
 CUT = re.compile(r"(?= \S)")
+WIDE_GAP = re.compile(r" \s")
+
+
+def cut_words(text: str) -> tuple[str, list[str]]:
+    """The start of a text up to its first space, and its other parts without the space before them.
+
+    Only a space that more white space follows is no place to cut.
+    """
+    if WIDE_GAP.search(text):
+        first, *others = CUT.split(text)
+        return first, [part[1:] for part in others]
+    parts = text.split(" ")
+    return parts[0], parts[1:]
 
 
 class ChunkEncoder:
     """Ids of whole texts by a byte-level tokenizer file, as little-endian 32-bit bytes.
 
-    A distinct chunk between two cuts is encoded once.
+    A distinct part is encoded once, with the space before it; ``firsts``
+    holds those that start a text, without one.
     """
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.firsts: dict[str, bytes] = {}
+
+    def _learn(self, table: dict[str, bytes], parts: set[str], before: str) -> None:
+        new = list(parts.difference(table))
+        ids = [e.ids for e in self.library.encode_batch_fast([before + part for part in new], add_special_tokens=False)]
+        raw = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+        ends = list(accumulate(4 * len(each) for each in ids))
+        table.update((part, raw[start:end]) for part, start, end in zip(new, [0, *ends], ends))
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        chunks = [CUT.split(text or "") for text in texts]
-        if len(self.known) > CACHED_CHUNKS:
-            self.known = {}
-        new = list({chunk for each in chunks for chunk in each if chunk not in self.known})
-        encoded = self.library.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((chunk, np.array(e.ids, "<u4").tobytes()) for chunk, e in zip(new, encoded))
-        for each in chunks:
-            yield b"".join([self.known[chunk] for chunk in each])
+        parts = [cut_words(text or "") for text in texts]
+        if len(self.known) + len(self.firsts) > CACHED_CHUNKS:
+            self.known, self.firsts = {}, {}
+        self._learn(self.firsts, {first for first, _ in parts}, "")
+        self._learn(self.known, set(chain.from_iterable(others for _, others in parts)), " ")
+        for first, others in parts:
+            yield self.firsts[first] + b"".join(map(self.known.__getitem__, others))
 
 
 def cut(size: int, length: int) -> list[tuple[int, int]]:
@@ -71,7 +92,6 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 2, length: int =
     kind = id_type(docs, "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gc.disable()  # the cache is large and holds no cycles
         encoder = ChunkEncoder(definition)
         for rows in small_batches(batches):
             out = []
@@ -85,7 +105,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 2, length: int =
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
     types = [pa.int64() if kind == "bigint" else None, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<long>" * keep_ids
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(without_collector(run), schema)
 
 
 def fullest(available: dict[int, int], room: int) -> dict[int, int]:

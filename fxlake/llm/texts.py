@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -47,3 +48,20 @@ def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterato
 
 def id_type(df: DataFrame, column: str) -> str:
     return df.schema[column].dataType.simpleString()
+
+
+def without_collector(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run`` with Python's cycle collector off.
+
+    It would walk a task's large word tables again and again, though they hold
+    no cycles. What earlier tasks left in the same process is collected first.
+    """
+    def quietly(batches: Iterator) -> Iterator:
+        gc.collect()
+        gc.disable()
+        try:
+            yield from run(batches)
+        finally:
+            gc.enable()
+
+    return quietly
