@@ -14,6 +14,7 @@ one date's edge list is small by the bound above.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,24 +32,24 @@ def quoted_edges(consensus_rows: DataFrame) -> DataFrame:
     """Directed quoted edges (date, src, dst, rate)."""
     return consensus_rows.select(
         "date", F.col("base").alias("src"), F.col("quote").alias("dst"), F.col("consensus_rate").alias("rate")
-    ).where(F.col("src") != F.col("dst"))
+    )
 
 
 def conversion_edges(consensus_rows: DataFrame) -> DataFrame:
     """Quoted edges plus the inverse of every edge whose reverse direction is not quoted itself."""
-    quoted = quoted_edges(consensus_rows)
+    quoted = quoted_edges(consensus_rows).where(F.col("src") != F.col("dst"))
     reverse = quoted.select("date", F.col("dst").alias("src"), F.col("src").alias("dst"), (1 / F.col("rate")).alias("rate"))
     inverse_only = reverse.join(quoted.select("date", "src", "dst"), ["date", "src", "dst"], "left_anti")
     return quoted.unionByName(inverse_only)
 
 
-def components(consensus_rows: DataFrame, max_rounds: int = 64) -> DataFrame:
+def components(consensus_rows: DataFrame) -> DataFrame:
     """Per date, each currency's component (smallest code linked to it) and the component size."""
     edges = quoted_edges(consensus_rows).select("date", "src", "dst")
     links = edges.unionByName(edges.select("date", F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     links = _stable(links)
     labels = _stable(links.select("date", F.col("src").alias("currency")).distinct().withColumn("component", F.col("currency")))
-    for _ in range(max_rounds):
+    while True:
         offered = labels.join(links, (labels["date"] == links["date"]) & (labels["currency"] == links["src"])).select(
             labels["date"], F.col("dst").alias("currency"), F.col("component").alias("offer")
         )
@@ -66,7 +67,7 @@ def components(consensus_rows: DataFrame, max_rounds: int = 64) -> DataFrame:
     return labels.join(sizes, ["date", "component"]).select("date", "currency", "component", "component_size")
 
 
-def conversion_paths(consensus_rows: DataFrame, max_hops: int = 64) -> DataFrame:
+def conversion_paths(consensus_rows: DataFrame) -> DataFrame:
     """Per date and ordered pair, the fewest-hop path, its least list of intermediate codes and its rate.
 
     Breadth-first over all dates at once: each round extends the newest
@@ -81,7 +82,7 @@ def conversion_paths(consensus_rows: DataFrame, max_hops: int = 64) -> DataFrame
     )
     frontier = _stable(frontier)
     reached = frontier
-    for hop in range(2, max_hops + 1):
+    for hop in count(2):
         step = frontier.join(
             edges.select("date", F.col("src").alias("to_ccy"), F.col("dst").alias("next"), F.col("rate").alias("edge_rate")),
             ["date", "to_ccy"],

@@ -116,7 +116,7 @@ def unknown_currency_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.table_counts({name: inputs.read_input(spark, source_dir, name) for name in inputs.INPUT_TABLES})
+    return quality.table_counts({name: inputs.read_stored(spark, source_dir, name) for name in inputs.INPUT_TABLES})
 
 
 # ---------------------------------------------------------------- clean-layer audits

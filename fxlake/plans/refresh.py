@@ -10,6 +10,9 @@ when no API reply is usable the refresh stops without touching any table.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,21 +86,22 @@ def full_refresh(
     return out
 
 
-def export_gold(store_root: str, spark: SparkSession, analysis: DataFrame, name: str = "gold_analysis") -> DataFrame:
-    """Write analysis rows to a Parquet folder partitioned by base and year; report each partition.
+def export_gold(target: str, spark: SparkSession, analysis: DataFrame) -> DataFrame:
+    """Write analysis rows to the Parquet folder ``target``, partitioned by base and year; report each partition.
 
-    The folder is a table store root: the new version becomes visible only
-    once complete, so readers never see a mix of old and new partitions, and
-    partitions of earlier runs that are not produced now are no longer part
-    of the current version.
+    The rows are written beside the target and take its place once complete,
+    so any Parquet reader finds exactly the latest export there. The export
+    before it is kept beside the target under a name that ends in its time of
+    replacement.
     """
-    target = TableStore(spark, store_root)
+    target = target.rstrip("/")
+    fresh = f"{target}-new-{uuid.uuid4().hex}"
     rows = analysis.withColumn("year", F.year("date"))
-    written = target.write(rows, name, partition_by=("base", "year"))
-    return written.groupBy("base", "year").agg(F.count(F.lit(1)).alias("row_count"))
-
-
-def read_export(spark: SparkSession, store_root: str, name: str = "gold_analysis") -> DataFrame:
-    """The current exported analysis rows, with the partition columns restored to their types."""
-    df = TableStore(spark, store_root).read(name)
-    return df.select(*series.ANALYSIS_COLUMNS)
+    rows.write.partitionBy("base", "year").parquet(fresh)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(target).getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(path(target)) and not fs.rename(path(target), path(f"{target}-replaced-{time.time_ns()}")):
+        raise OSError(f"the earlier export at {target} can't be moved aside")
+    if not fs.rename(path(fresh), path(target)):
+        raise OSError(f"{fresh} can't take the place of {target}")
+    return rows.groupBy("base", "year").agg(F.count(F.lit(1)).alias("row_count"))

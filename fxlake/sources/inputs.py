@@ -47,7 +47,7 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 # Tables that grow with the data; their per-row work must spread over all cores.
-LARGE_TABLES = ("fx_observations", "rate_responses", "conversion_requests")
+LARGE_TABLES = ("fx_observations", "conversion_requests")
 
 
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

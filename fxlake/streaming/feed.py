@@ -14,7 +14,7 @@ crash is recognised and skipped when it is replayed.
 - ``latest_rates``: a stateful aggregation (state store) keeps, per series,
   the greatest (date, seq, received_at, msg_id); each batch's updated series
   replace their rows in a serving table.
-- ``hourly_arrivals``: drops redelivered messages within a watermark, then
+- ``hourly_arrivals``: leaves out messages whose id was counted before, then
   adds each batch's hourly counts to a serving table.
 - ``large_move_alerts``: maintains its own log-structured Silver, recomputes
   the analysis of the series a batch touches from the first touched date on,
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from fxlake import SERIES
 from fxlake.operators import analytics, cleaning, series
-from fxlake.sources.inputs import FEED_SCHEMA, spread_evenly
+from fxlake.sources.inputs import FEED_SCHEMA, spread_evenly, table_path
 from fxlake.sources.store import TableStore
 
 WINNER_SCHEMA = (
@@ -47,11 +47,21 @@ EVENT_SCHEMA = (
 
 
 def feed_stream(spark: SparkSession, source_dir: str, table: str = "fx_observations", max_files: int | None = None) -> DataFrame:
-    """The stored feed as a stream, files in arrival order, with a fixed schema."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", f"{table}*.parquet")
+    """The stored feed as a stream with a fixed schema, whether it is one file or a folder of files.
+
+    A file stream over a path that is missing would wait for it in silence, so
+    a missing feed is an error.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(source_dir)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, table))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        raise FileNotFoundError(f"there is no feed at {path}")
+    if fs.getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
+    return reader.option("pathGlobFilter", path.getName()).parquet(source_dir)
 
 
 def scoped(table: str, source_dir: str) -> str:
@@ -183,10 +193,13 @@ def latest_rates(spark: SparkSession, source_dir: str, currencies: DataFrame, st
         if _applied(store, table, gen, batch_id):
             _consume(updated)
             return
-        rows = updated.select(*SERIES, F.col("best.date").alias("date"), F.col("best.rate").alias("rate"))
-        existing = _read_or_empty(store, table, schema)
-        kept = existing.join(rows.select(*SERIES), list(SERIES), "left_anti")
-        store.write(kept.unionByName(rows), table, tag=_tag(gen, batch_id))
+        rows = updated.select(*SERIES, F.col("best.date").alias("date"), F.col("best.rate").alias("rate")).persist()
+        try:
+            existing = _read_or_empty(store, table, schema)
+            kept = existing.join(rows.select(*SERIES), list(SERIES), "left_anti")
+            store.write(kept.unionByName(rows), table, tag=_tag(gen, batch_id))
+        finally:
+            rows.unpersist()
 
     run_available(
         best.writeStream.outputMode("update").foreachBatch(on_batch)
@@ -198,26 +211,34 @@ def latest_rates(spark: SparkSession, source_dir: str, currencies: DataFrame, st
 # ---------------------------------------------------------------- hourly arrivals
 
 def hourly_arrivals(spark: SparkSession, source_dir: str, currencies: DataFrame, store: TableStore,
-                    table: str = "stream_hourly_arrivals", redelivery_horizon: str = "7 days",
-                    max_files: int | None = None) -> DataFrame:
+                    table: str = "stream_hourly_arrivals", max_files: int | None = None) -> DataFrame:
     """Messages and valid messages per provider and UTC hour of arrival.
 
-    A redelivered message repeats its original row, arrival time included, so
-    dropping repeats of a msg_id within a watermark on arrival time keeps the
-    dedupe state bounded; a copy older than the watermark is dropped, which
-    is what a repeat deserves.
+    A redelivered message repeats its original row, arrival time included. So
+    a batch is compared with the stored message ids of its own span of arrival
+    times only, and a message is counted once however late it or a copy comes.
     """
     table = scoped(table, source_dir)
     gen = generation(store, table)
     stream = feed_stream(spark, source_dir, max_files=max_files)
-    unique = stream.withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(["msg_id"])
+    ids = f"{table}_ids"
+    id_schema = "msg_id BIGINT, received_at TIMESTAMP"
     schema = "provider_id BIGINT, window_start TIMESTAMP, messages BIGINT, valid_messages BIGINT"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if _applied(store, table, gen, batch_id):
-            _consume(batch)
-            return
-        checked = cleaning.validate_feed(batch, currencies)
+        span = batch.agg(F.min("received_at").alias("low"), F.max("received_at").alias("high")).first()
+        counted = store.read_appended(ids, id_schema).where(F.col("received_at").between(F.lit(span["low"]), F.lit(span["high"])))
+        new = batch.dropDuplicates(["msg_id"]).join(counted.select("msg_id"), "msg_id", "left_anti").persist()
+        try:
+            # The ids are added last: a batch repeated after a crash still finds its messages new.
+            if not _applied(store, table, gen, batch_id):
+                add_counts(new, batch_id)
+            store.append(new.select("msg_id", "received_at"), ids, _tag(gen, batch_id))
+        finally:
+            new.unpersist()
+
+    def add_counts(new: DataFrame, batch_id: int) -> None:
+        checked = cleaning.validate_feed(new, currencies)
         counts = checked.groupBy("provider_id", F.window("received_at", "1 hour").start.alias("window_start")).agg(
             F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("valid_messages")
         )
@@ -228,7 +249,7 @@ def hourly_arrivals(spark: SparkSession, source_dir: str, currencies: DataFrame,
         store.write(merged, table, tag=_tag(gen, batch_id))
 
     run_available(
-        unique.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir(store, table, gen))
+        stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir(store, table, gen))
     )
     return _read_or_empty(store, table, schema)
 

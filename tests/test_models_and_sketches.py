@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import math
 
 from pyspark.sql import functions as F
@@ -87,3 +89,15 @@ def test_change_quantiles_within_rank_error(spark):
                 .select("daily_change_pct").collect()]
         for p, ans in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
             assert _rank_ok(vals, ans, p), (row, p)
+
+
+def test_forecast_covers_short_series_and_long_horizons(spark):
+    from fxlake.operators import models
+
+    day = dt.date(2024, 1, 1)
+    rows = [(1, "EUR", "USD", day + dt.timedelta(days=i), 1.0 + (i * 7 % 5) / 100) for i in range(60)]
+    rows += [(1, "EUR", "GBP", day + dt.timedelta(days=i), 0.8) for i in range(2)]
+    silver = spark.createDataFrame(rows, "provider_id long, base string, quote string, date date, rate double")
+    got = models.forecast(silver, horizon=60).collect()
+    assert len(got) == 120
+    assert {r.forecast_rate for r in got if r.quote == "GBP"} == {0.8}

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from fxlake.operators import series
 from fxlake.plans import incremental, jobs, layers, refresh
 from fxlake.sources import inputs
 from fxlake.sources.store import TableStore
@@ -54,7 +55,7 @@ def test_export_reads_back_exactly(spark, fresh_tables, tmp_path):
     target = str(tmp_path / "exports")
     parts = jobs.export_gold_folders(spark, data("sf0.001"), target)
     again = jobs.export_gold_folders(spark, data("sf0.001"), target)
-    back = refresh.read_export(spark, target)
+    back = spark.read.parquet(target).select(*series.ANALYSIS_COLUMNS)
     want = jobs.analysis_rows(spark, data("sf0.001"))
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     assert parts.agg(F.sum("row_count")).first()[0] == want.count() == again.agg(F.sum("row_count")).first()[0]

@@ -4,6 +4,7 @@ micro-batch, with a stop and restart in the middle."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -20,25 +21,29 @@ from conftest import data
 
 @pytest.fixture(scope="module")
 def split_feed(spark):
-    """The odd feed as five files in arrival order, plus a folder with only the first two."""
+    """The odd feed in stored order as a folder of five files, and one with only the first two."""
     import pyarrow.parquet as pq
 
     root = tempfile.mkdtemp(prefix="fxlake-stream-test-")
     table = pq.read_table(inputs.table_path(data("odd"), "fx_observations"))
-    table = table.sort_by([("received_at", "ascending"), ("msg_id", "ascending")])
     full, first = os.path.join(root, "full"), os.path.join(root, "first")
     for folder in (full, first):
-        os.makedirs(folder)
+        os.makedirs(inputs.table_path(folder, "fx_observations"))
     step = -(-table.num_rows // 5)
     for p in range(5):
-        name = f"fx_observations-{p + 1}.parquet"
         part = table.slice(p * step, step)
-        pq.write_table(part, os.path.join(full, name))
-        if p < 2:
-            pq.write_table(part, os.path.join(first, name))
+        for folder in (full, first)[: 1 + (p < 2)]:
+            pq.write_table(part, os.path.join(inputs.table_path(folder, "fx_observations"), f"part-{p + 1}.parquet"))
     return full, first
 
 
+def add_missing(full: str, partial: str) -> None:
+    source, target = (inputs.table_path(folder, "fx_observations") for folder in (full, partial))
+    os.makedirs(target, exist_ok=True)
+    for name in sorted(set(os.listdir(source)) - set(os.listdir(target))):
+        shutil.copy(os.path.join(source, name), target)
+
+
 def batch_silver(spark):
     return jobs.clean_rates(spark, data("odd")).select("provider_id", "base", "quote", "date", "rate")
 
@@ -48,7 +53,6 @@ def test_upsert_over_many_batches_equals_batch_silver(spark, fresh_tables, split
     store = TableStore.from_session(spark)
     cur = inputs.currencies(spark, data("odd"))
     streamed = streams.silver_upsert(spark, full, cur, store, max_files=1, table="s", compact_every=2)
-    # The file names differ from the stored table, so read them through the glob of the split folder.
     assert streamed.count() > 0
     got = streamed.select("provider_id", "base", "quote", "date", "rate")
     assert got.exceptAll(batch_silver(spark)).count() == 0
@@ -62,12 +66,11 @@ def test_restart_neither_loses_nor_repeats(spark, fresh_tables, split_feed):
     streams.hourly_arrivals(spark, first, cur, store, table="h", max_files=1)
     # Restart on the same checkpoint with all files present: only new files are read.
     table = streams.scoped("h", first)
-    for name in sorted(os.listdir(full)):
-        target = os.path.join(first, name)
-        if not os.path.exists(target):
-            os.link(os.path.join(full, name), target)
+    add_missing(full, first)
     restarted = streams.hourly_arrivals(spark, first, cur, store, table="h", max_files=1)
-    once = streams.hourly_arrivals(spark, full, cur, store, table="h_once")
+    once = streams.hourly_arrivals(spark, data("odd"), cur, store, table="h_once")
+    messages = inputs.read_stored(spark, data("odd"), "fx_observations").select("msg_id").distinct().count()
+    assert once.agg(F.sum("messages")).first()[0] == messages
     assert store.exists(table)
     assert restarted.exceptAll(once).count() == 0 and once.exceptAll(restarted).count() == 0
 
@@ -96,17 +99,19 @@ def test_latest_rates_state_matches_batch(spark, fresh_tables, split_feed):
 
 def test_upsert_log_and_compaction_survive_a_restart(spark, fresh_tables, split_feed):
     full, first = split_feed
-    import shutil
-
     store = TableStore.from_session(spark)
     cur = inputs.currencies(spark, data("odd"))
     partial = tempfile.mkdtemp(prefix="fxlake-stream-part-")
-    for name in sorted(os.listdir(first)):
-        shutil.copy(os.path.join(first, name), partial)
+    for name in ("part-1.parquet", "part-2.parquet"):
+        os.makedirs(inputs.table_path(partial, "fx_observations"), exist_ok=True)
+        shutil.copy(os.path.join(inputs.table_path(full, "fx_observations"), name), inputs.table_path(partial, "fx_observations"))
     streams.silver_upsert(spark, partial, cur, store, max_files=1, table="r", compact_every=3)
-    for name in sorted(os.listdir(full)):
-        if not os.path.exists(os.path.join(partial, name)):
-            shutil.copy(os.path.join(full, name), partial)
+    add_missing(full, partial)
     got = streams.silver_upsert(spark, partial, cur, store, max_files=1, table="r", compact_every=3)
     got = got.select("provider_id", "base", "quote", "date", "rate")
     assert got.exceptAll(batch_silver(spark)).count() == 0 and batch_silver(spark).exceptAll(got).count() == 0
+
+
+def test_missing_feed_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        streams.feed_stream(spark, str(tmp_path))
