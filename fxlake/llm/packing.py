@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate, chain
 from pathlib import Path
 
@@ -27,7 +28,7 @@ from fxlake.llm.texts import id_type, small_batches, stored, without_collector
 from fxlake.session import ship_package
 
 LENGTH = 1024
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 1_000_000
 # A space before a visible character always starts a new token, so texts can be cut there.
 CUT = re.compile(r"(?= \S)")
 WIDE_GAP = re.compile(r" \s")
@@ -74,6 +75,12 @@ class ChunkEncoder:
             yield self.firsts[first] + b"".join(map(self.known.__getitem__, others))
 
 
+@lru_cache(1)
+def shared_encoder(definition: str) -> ChunkEncoder:
+    """One encoder for all tasks of a Python process, so what one task learned serves the next."""
+    return ChunkEncoder(definition)
+
+
 def cut(size: int, length: int) -> list[tuple[int, int]]:
     """Start and length of a document's pieces; the first one is shorter unless all are full."""
     first = size % length or length
@@ -92,7 +99,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 2, length: int =
     kind = id_type(docs, "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(definition)
+        encoder = shared_encoder(definition)
         for rows in small_batches(batches):
             out = []
             for key, ids in zip(rows["doc_id"], encoder.encode(rows["text"])):
