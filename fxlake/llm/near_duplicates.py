@@ -26,7 +26,8 @@ from fxlake.session import ship_package
 
 SHINGLE = 5
 PLACES = 32
-BLOCK = 100  # documents of a family that are compared in one task with each other block
+BLOCK = 100  # documents of a large family that are compared in one task
+SEEN_BY_ALL = 10  # documents of a large family that are compared with all others
 COLUMNS = 8192  # shingles per step when overlaps are counted
 CACHED_WORDS = 1_000_000
 
@@ -145,24 +146,54 @@ def _links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["a", "b"]).astype("int64")
 
 
-def links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links inside the families, found on full shingle sets.
-
-    A large family is cut into blocks, and every two blocks meet in a task of
-    their own.
-    """
+def _compared(docs: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
+    """Links among the documents that ``dealt`` (doc_id, family, low, high) brings together in one task."""
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         return _links(group, percent)
 
-    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    other = F.explode(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (F.col("blocks") == 1) | (b != F.col("own"))))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.join(dealt, "doc_id").groupBy("family", "low", "high").applyInPandas(compare, "a long, b long")
+
+
+def links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links, found on full shingle sets, that connect all documents which are linked inside the families.
+
+    A large family is cut into blocks, and each block is compared together
+    with a few documents that all blocks of the family see. Mostly that joins
+    the family up. Only documents still apart from its largest joined part
+    then meet every other block; that part's own members need not meet again.
+    """
+    place = F.xxhash64("doc_id")
+    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    seen_by_all = members.groupBy("family", F.pmod(place, F.lit(SEEN_BY_ALL))).agg(F.min("doc_id").alias("doc_id"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (
-        members.join(blocks, "family").withColumn("own", own).withColumn("other", other)
+        members.join(sizes, "family").select("doc_id", "family", F.pmod(place, "blocks").alias("low"))
+        .union(seen_by_all.join(sizes.filter("blocks > 1"), "family").select("doc_id", "family", every_block))
+        .distinct().withColumn("high", F.col("low"))
+    )
+    near = stored(_compared(docs, dealt, percent))
+
+    large = members.join(sizes.filter("blocks > 1"), "family").select("doc_id", "family")
+    if large.isEmpty():
+        return near
+    joined = components(near).withColumnRenamed("node", "doc_id")
+    parts = stored(large.join(joined, "doc_id", "left").select("doc_id", "family", F.coalesce("component", "doc_id").alias("part")))
+    blocks = lambda n: F.ceil(n / BLOCK)
+    largest = (
+        parts.groupBy("family", "part").agg(F.count("*").alias("n")).groupBy("family")
+        .agg(F.max_by("part", F.struct("n", "part")).alias("largest"), blocks(F.max("n")).alias("inside"), blocks(F.sum("n") - F.max("n")).alias("apart"))
+        .filter("apart > 0")
+    )
+    # Blocks of the largest part come first in the numbering, those of all other documents after them.
+    is_inside, last = F.col("part") == F.col("largest"), F.col("inside") + F.col("apart") - 1
+    own = F.when(is_inside, F.pmod(place, "inside")).otherwise(F.col("inside") + F.pmod(place, "apart"))
+    met = F.filter(F.sequence(F.when(is_inside, F.col("inside")).otherwise(0), last), lambda block: block != F.col("own"))
+    again = (
+        parts.join(largest, "family").withColumn("own", own).withColumn("other", F.explode(met))
         .select("doc_id", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members.select("doc_id"), "doc_id")
-    return texts.join(dealt, "doc_id").groupBy("family", "low", "high").applyInPandas(compare, "a long, b long")
+    return near.union(_compared(docs, again, percent))
 
 
 def groups(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -104,6 +104,22 @@ def test_large_family_is_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_family_of_several_groups_loses_no_link(spark, monkeypatch):
+    """Four chains of texts, each linked only to the next one, and texts without a partner, all taken for one family."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "SEEN_BY_ALL", 2)
+    chains = {(c, i): " ".join(f"c{c}w{k}" for k in range(6 * i, 6 * i + 100)) for c in range(4) for i in range(3 + 5 * c)}
+    alone = {(9 + i, 0): " ".join(f"a{i}w{k}" for k in range(20)) for i in range(5)}
+    texts = chains | alone
+    ids = {key: (7 * at) % len(texts) for at, key in enumerate(texts)}
+    assert len(set(ids.values())) == len(texts)
+    docs = spark.createDataFrame([(ids[key], text) for key, text in texts.items()], "doc_id long, text string")
+    found = near_duplicates.links(docs, docs.selectExpr("doc_id", "0L AS family"), 85)
+    got = {r.node: r.component for r in near_duplicates.components(found).collect()}
+    want = {c: min(i for (d, _), i in ids.items() if d == c) for c, _ in texts}
+    assert {key: got.get(i, i) for key, i in ids.items()} == {key: want[key[0]] for key in ids}
+
+
 def test_encoding_equals_the_tokenizer_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, got = Tokenizer.from_file(path), by_id(bpe.encode(docs, path))
