@@ -71,23 +71,6 @@ def movers(latest_rows: DataFrame) -> DataFrame:
     )
 
 
-def project(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None) -> DataFrame:
-    """Keep the named columns in the given order, or drop the named ones."""
-    if keep is not None:
-        df = df.select(*keep)
-    return df.drop(*drop) if drop else df
-
-
-def with_values(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` is not NULL (a plain predicate, pushed to the scan)."""
-    return df.where(F.col(column).isNotNull())
-
-
-def ordered(df: DataFrame, by: tuple[str, ...] = ("base", "quote", "provider_id", "date")) -> DataFrame:
-    """Total order on the given keys, series-major by default."""
-    return df.orderBy(*by)
-
-
 def slice_rows(
     analysis: DataFrame,
     start=None,

@@ -1,9 +1,10 @@
 """Comparison of a job's result with its reference SQL, for tests and checks.
 
 The reference SQL runs in DuckDB over the same input files registered as
-views. Rows are compared as multisets (or in order, for ordered reports);
-doubles match within a relative tolerance, and changes rounded to four
-places may differ by one unit where the unrounded value sits on a tie.
+views. Rows are compared as multisets (or in order, for ordered reports).
+Doubles match within a small relative tolerance. Only in columns rounded to
+four places may values differ by one unit of the last place, which happens
+where the unrounded value sits on a tie.
 """
 
 from __future__ import annotations
@@ -78,8 +79,14 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return out
 
 
+def _is_rounded(column: pd.Series) -> bool:
+    """Whether a column holds doubles that all have at most four decimal places."""
+    values = column.dropna()
+    return values.dtype.kind == "f" and bool((values.round(4) == values).all())
+
+
 def mismatches(got: pd.DataFrame, expected: pd.DataFrame, ordered: bool = False,
-               rel: float = 1e-9, abs_tol: float = 1.00001e-4, limit: int = 5) -> list[str]:
+               rel: float = 1e-7, abs_tol: float = 1e-11, limit: int = 5) -> list[str]:
     """Human-readable differences between two results (empty when they agree)."""
     problems = []
     if list(got.columns) != list(expected.columns):
@@ -90,8 +97,9 @@ def mismatches(got: pd.DataFrame, expected: pd.DataFrame, ordered: bool = False,
     g, e = rows_of(got, cols), rows_of(expected, cols)
     if not ordered:
         g, e = sorted(g, key=_key), sorted(e, key=_key)
+    allowed = [1.00001e-4 if _is_rounded(expected[c]) else abs_tol for c in cols]
     for i, (a, b) in enumerate(zip(g, e)):
-        if not all(_close(x, y, rel, abs_tol) for x, y in zip(a, b)):
+        if not all(_close(x, y, rel, tol) for x, y, tol in zip(a, b, allowed)):
             problems.append(f"row {i}: {a} vs {b}")
             if len(problems) >= limit:
                 break

@@ -60,14 +60,16 @@ def apply_increment(
     inc = cleaning.pick_winners(cleaning.valid_rows(cleaning.validate_feed(increment, currencies)))
     report, touched = merge_winners(existing, inc)
     report = store.write(report, "silver_changes")
-    stamp = layers.run_at_column(run_at, increment)
+    # One run time for the whole table, as if it had been built from all rows at once.
+    stamp = F.greatest(existing.select(F.max("extracted_at")).scalar(), layers.run_at_column(run_at, increment))
     changed = touched.join(report.where(F.col("action") != "unchanged").select(*BUSINESS_KEY), list(BUSINESS_KEY), "left_semi")
     new_rows = changed.select(
-        "provider_id", "base", "date", "quote", "rate", stamp.alias("extracted_at"), *layers.WINNER_COLUMNS
+        "provider_id", "base", "date", "quote", "rate", *layers.WINNER_COLUMNS
     )
     kept = existing.join(new_rows.select(*BUSINESS_KEY), list(BUSINESS_KEY), "left_anti")
     stored_order = [*series.SILVER_COLUMNS, *layers.WINNER_COLUMNS]
-    silver = store.write(kept.select(*stored_order).unionByName(new_rows.select(*stored_order)), layers.SILVER)
+    merged = kept.drop("extracted_at").unionByName(new_rows).withColumn("extracted_at", stamp)
+    silver = store.write(merged.select(*stored_order), layers.SILVER)
     if store.exists(layers.ANALYSIS):
         refresh_analysis(store, silver, report)
     return report
@@ -81,4 +83,5 @@ def refresh_analysis(store: TableStore, silver: DataFrame, report: DataFrame) ->
     recomputed = series.with_changes(touched_silver).join(starts, list(SERIES)).where(F.col("date") >= F.col("_from"))
     kept = analysis.join(starts, list(SERIES), "left").where(F.col("_from").isNull() | (F.col("date") < F.col("_from")))
     rows = kept.select(*series.ANALYSIS_COLUMNS).unionByName(recomputed.select(*series.ANALYSIS_COLUMNS))
-    return store.write(rows, layers.ANALYSIS)
+    stamp = silver.select(F.max("extracted_at")).scalar()
+    return store.write(rows.withColumn("extracted_at", stamp), layers.ANALYSIS)

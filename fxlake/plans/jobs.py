@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake import BUSINESS_KEY
@@ -329,8 +329,8 @@ def approx_distinct_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- feed audits
 
-def _valid_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    checked = cleaning.validate_feed(inputs.feed(spark, source_dir), inputs.currencies(spark, source_dir))
+def _valid_messages(spark: SparkSession, source_dir: str, where: Column | None = None) -> DataFrame:
+    checked = cleaning.validate_feed(inputs.feed(spark, source_dir, where), inputs.currencies(spark, source_dir))
     return cleaning.valid_rows(checked).dropDuplicates(["msg_id"])
 
 
@@ -346,11 +346,18 @@ def revision_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_audits.revisions(_valid_messages(spark, source_dir))
 
 
-def rate_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type-2 history of every accepted rate version; replaces the stored history table."""
+def rate_version_history(spark: SparkSession, source_dir: str, cutoff=None) -> DataFrame:
+    """Type-2 history of every accepted rate version.
+
+    Stores the history of messages received before ``cutoff``, then merges the
+    later ones into it, which closes the versions they replace. Without a
+    cutoff, the last 180 days of arrivals are merged.
+    """
     store = TableStore.from_session(spark)
-    stored = store.write(feed_audits.version_history(_valid_messages(spark, source_dir), keep_seq=True), "rate_versions")
-    return stored.select(*feed_audits.HISTORY_COLUMNS)
+    earlier, later = _around(spark, source_dir, cutoff)
+    history = store.write(feed_audits.version_history(_valid_messages(spark, source_dir, earlier), keep_seq=True), "rate_versions")
+    merged = store.write(feed_audits.merge_versions(history, _valid_messages(spark, source_dir, later)), "rate_versions")
+    return merged.select(*feed_audits.HISTORY_COLUMNS)
 
 
 def provider_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -415,6 +422,15 @@ def full_refresh(spark: SparkSession, source_dir: str, run_at=None, connection=N
     )
 
 
+def _around(spark: SparkSession, source_dir: str, cutoff=None) -> tuple[Column, Column]:
+    """Conditions for messages received before ``cutoff`` and from then on; by default 180 days before the newest."""
+    if cutoff is None:
+        arrivals = inputs.read_stored(spark, source_dir, "fx_observations")
+        cutoff = arrivals.select(F.max("received_at") - F.expr("INTERVAL 180 DAYS")).first()[0]
+    arrival, cut = F.col("received_at"), F.lit(cutoff).cast("timestamp")
+    return (arrival < cut) | arrival.isNull(), arrival >= cut
+
+
 def silver_merge_revisions(spark: SparkSession, source_dir: str, cutoff=None) -> DataFrame:
     """Build Silver from rows received before ``cutoff``, then merge the rest as an increment.
 
@@ -422,12 +438,9 @@ def silver_merge_revisions(spark: SparkSession, source_dir: str, cutoff=None) ->
     one row per key of the increment: insert, update or unchanged.
     """
     store = TableStore.from_session(spark)
-    feed = inputs.feed(spark, source_dir)
     currencies = inputs.currencies(spark, source_dir)
-    if cutoff is None:
-        cutoff = feed.select(F.max("received_at") - F.expr("INTERVAL 180 DAYS")).first()[0]
-    cut = F.lit(cutoff).cast("timestamp")
-    before, after = feed.where(F.col("received_at") < cut), feed.where(F.col("received_at") >= cut)
+    earlier, later = _around(spark, source_dir, cutoff)
+    before, after = inputs.feed(spark, source_dir, earlier), inputs.feed(spark, source_dir, later)
     silver = layers.build_silver(store, before, currencies, audit=False)
     layers.build_analysis(store, silver)
     return incremental.apply_increment(store, after, currencies)

@@ -55,7 +55,9 @@ def full_refresh(
     if run_at is None:
         run_at = feed.select(F.max("received_at")).first()[0]
 
-    written = {layers.SNAPSHOT: layers.build_snapshot(store, responses, currencies, run_at)}
+    snapshot = layers.build_snapshot(store, responses, currencies, run_at)
+    # Without a usable latest-rates reply an earlier snapshot stays stored, and its rows count.
+    written = {layers.SNAPSHOT: store.read(layers.SNAPSHOT) if store.exists(layers.SNAPSHOT) else snapshot}
     written[layers.BRONZE] = layers.build_bronze(store, responses)
     silver = written[layers.SILVER] = layers.build_silver(store, feed, currencies, run_at)
     analysis = written[layers.ANALYSIS] = layers.build_analysis(store, silver)

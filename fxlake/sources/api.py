@@ -5,9 +5,9 @@ so Spark spreads the calls over tasks and the number of partitions caps the
 concurrency. ``mapInPandas`` calls a ``transport(url) -> (status, body)`` for
 each request with bounded retries on transient failures (no status, 429 or
 5xx). The transport is injectable: the default uses the standard library's
-HTTP client with a timeout. Replies should be stored (for example with
-:func:`fxlake.sources.store.TableStore.write`) before they are decoded, or
-every later action would call the API again.
+HTTP client with a timeout. :func:`store_replies` calls the API once and keeps
+the replies in the form that the layer builds read, so no later action calls
+it again.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.session import ship_package
+from fxlake.sources.store import TableStore
 
 Transport = Callable[[str], "tuple[int | None, str | None]"]
 
@@ -115,6 +116,21 @@ def fetch(
     return rows.mapInPandas(_call_all(endpoint, transport or http_transport(), retries, backoff), REPLY_SCHEMA)
 
 
+def store_replies(store: TableStore, replies: DataFrame, name: str = "rate_responses") -> DataFrame:
+    """Store fetched replies with a ``response_id`` each, and return the stored rows.
+
+    The id is a hash of the request and its time, so it is the same wherever
+    the stored reply is decoded.
+    """
+    return store.write(
+        replies.select(
+            F.xxhash64("url", "requested_at").alias("response_id"), "provider_id", "base", "quotes", "from_date",
+            "requested_at", "status", "body",
+        ),
+        name,
+    )
+
+
 def latest_requests(spark: SparkSession, provider_id: int, base: str, quotes: list[str], group_size: int = 10) -> DataFrame:
     """Request rows for the latest rates of ``base`` against ``quotes``, one per quote group."""
     rows = [(provider_id, base.strip().upper(), q, None) for q in split_quotes(quotes, group_size)]

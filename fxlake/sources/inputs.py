@@ -8,7 +8,7 @@ silently changing downstream results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FEED_SCHEMA = (
@@ -50,8 +50,10 @@ def table_path(source_dir: str, name: str) -> str:
 LARGE_TABLES = ("fx_observations", "conversion_requests")
 
 
-def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one input table with its fixed schema.
+def read_input(spark: SparkSession, source_dir: str, name: str, where: Column | None = None) -> DataFrame:
+    """Read the rows of one input table that meet ``where``, with its fixed schema.
+
+    The condition is applied at the scan, before any rows are moved.
 
     A large table stored as few big row groups scans as fewer splits than the
     session has cores, which would leave all per-row parsing and validation
@@ -62,7 +64,9 @@ def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     table stored as many files (the normal case at scale) already has enough
     splits and is left as it is.
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    df = read_stored(spark, source_dir, name)
+    if where is not None:
+        df = df.where(where)
     return spread_evenly(df) if name in LARGE_TABLES else df
 
 
@@ -79,8 +83,8 @@ def spread_evenly(df: DataFrame) -> DataFrame:
     return df.withColumn("_row", F.monotonically_increasing_id()).repartition(target, "_row").drop("_row")
 
 
-def feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_input(spark, source_dir, "fx_observations")
+def feed(spark: SparkSession, source_dir: str, where: Column | None = None) -> DataFrame:
+    return read_input(spark, source_dir, "fx_observations", where)
 
 
 def responses(spark: SparkSession, source_dir: str) -> DataFrame:

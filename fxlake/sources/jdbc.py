@@ -85,14 +85,19 @@ def read_query(spark: SparkSession, conn: Connection, sql: str) -> DataFrame:
     return spark.read.format("jdbc").options(**conn.options()).option("query", sql).load()
 
 
+def table_exists(spark: SparkSession, conn: Connection, table: str) -> bool:
+    """Whether the database's standard catalog lists ``table``, which may carry a schema name."""
+    schema, _, name = table.replace('"', "").rpartition(".")
+    in_schema = f" AND LOWER(table_schema) = '{schema.lower()}'" if schema else ""
+    sql = f"SELECT COUNT(*) AS n FROM information_schema.tables WHERE LOWER(table_name) = '{name.lower()}'{in_schema}"
+    return int(read_query(spark, conn, sql).first()[0]) > 0
+
+
 def published_rows(spark: SparkSession, conn: Connection, table: str) -> int:
     """Row count of a database table (0 when it does not exist), counted by the database."""
-    try:
-        return int(read_query(spark, conn, f"SELECT COUNT(*) AS n FROM {table}").first()[0])
-    except Exception as err:  # a missing table surfaces as a driver-specific SQL error
-        if "exist" in str(err).lower() or "not found" in str(err).lower():
-            return 0
-        raise
+    if not table_exists(spark, conn, table):
+        return 0
+    return int(read_query(spark, conn, f"SELECT COUNT(*) AS n FROM {table}").first()[0])
 
 
 def publish_tables(
@@ -117,8 +122,12 @@ def reconcile(spark: SparkSession, conn: Connection, sources: dict[str, DataFram
     return spark.createDataFrame(rows, "table_name string, source_rows bigint, published_rows bigint, matches boolean")
 
 
-def duplicate_audit_published(spark: SparkSession, conn: Connection, table: str, key: tuple[str, ...]) -> DataFrame:
-    """Rows, distinct keys and surplus duplicates of a published table, read back in parallel."""
+def duplicate_audit_published(
+    spark: SparkSession, conn: Connection, table: str, key: tuple[str, ...], split_by: str = "date"
+) -> DataFrame:
+    """Rows, distinct keys and surplus duplicates of a published table, read back in parallel ranges of ``split_by``."""
     from fxlake.operators.quality import duplicate_audit
 
-    return duplicate_audit(read_published(spark, conn, table).select(*[F.col(k) for k in key]), key)
+    low, high = read_query(spark, conn, f"SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {table}").first()
+    rows = read_published(spark, conn, table, split_by, low, high)
+    return duplicate_audit(rows.select(*[F.col(k) for k in key]), key)

@@ -6,8 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from fxlake.plans import layers
 from fxlake.sources import api, payloads
 from fxlake.sources.inputs import CURRENCIES_SCHEMA, RESPONSES_SCHEMA
+from fxlake.sources.store import TableStore
 
 T = dt.datetime(2025, 1, 10, 8)
 
@@ -71,6 +73,26 @@ def test_fetch_gives_up_after_bounded_retries(spark):
     assert got.status is None and got.attempts == 4
 
 
+def test_fetched_replies_feed_the_tables_with_one_call_each(spark, fresh_tables, tmp_path):
+    calls = tmp_path / "calls"
+
+    def transport(url):
+        # Made-up service: answers every request with one rate and notes the call.
+        with open(calls, "a") as log:
+            log.write(url + "\n")
+        return 200, '[{"date":"2025-01-09","base":"EUR","quote":"USD","rate":1.05}]'
+
+    store = TableStore.from_session(spark)
+    requests = api.latest_requests(spark, 7, "EUR", ["USD"]).union(api.history_requests(spark, 7, "EUR", ["USD"], "2025-01-01"))
+    stored = api.store_replies(store, api.fetch(requests, "https://rates.invalid/v1", transport))
+    currencies = spark.createDataFrame([(c, 2, "x", dt.date(1990, 1, 1), None) for c in ("EUR", "USD")], CURRENCIES_SCHEMA)
+    assert [r.rate for r in layers.build_bronze(store, stored).collect()] == [1.05]
+    assert [r.rate for r in layers.build_snapshot(store, stored, currencies).collect()] == [1.05]
+    assert len({r.response_id for r in stored.collect()}) == 2
+    urls = calls.read_text().split()
+    assert len(urls) == len(set(urls)) == 2
+
+
 def test_connection_hides_secrets():
     from fxlake.sources.jdbc import Connection
 

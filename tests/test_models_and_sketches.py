@@ -6,10 +6,11 @@ import datetime as dt
 
 import math
 
+import pandas as pd
 from pyspark.sql import functions as F
 
-from fxlake.operators import models, sketches
-from fxlake.plans import jobs
+from fxlake.operators import feed_audits, models, sketches
+from fxlake.plans import compare, jobs
 from fxlake.sources import inputs
 
 from conftest import data
@@ -101,3 +102,16 @@ def test_forecast_covers_short_series_and_long_horizons(spark):
     got = models.forecast(silver, horizon=60).collect()
     assert len(got) == 120
     assert {r.forecast_rate for r in got if r.quote == "GBP"} == {0.8}
+
+
+def test_delay_quantiles_within_rank_error(spark):
+    # Invented messages: provider 1 is 1 to 1000 hours late, after the end of its rates' day.
+    rows = [(i, 1, "2025-01-01", dt.datetime(2025, 1, 2) + dt.timedelta(hours=i)) for i in range(1, 1001)]
+    got = feed_audits.delay_quantiles(spark.createDataFrame(rows, "msg_id long, provider_id long, date string, received_at timestamp")).first()
+    assert abs(got.p50 - 500) <= 1 and abs(got.p95 - 950) <= 1 and abs(got.p99 - 990) <= 1
+
+
+def test_comparison_notices_a_slope_that_is_one_percent_off():
+    slopes = pd.DataFrame({"slope": [0.0000123, 0.00456]})
+    assert compare.mismatches(slopes, slopes) == []
+    assert compare.mismatches(slopes * 1.01, slopes)

@@ -37,20 +37,35 @@ def test_refresh_without_usable_replies_replaces_nothing(spark, fresh_tables):
 
 def test_merge_equals_full_build_and_is_idempotent(spark, fresh_tables):
     source = data("odd")
+    full = jobs.silver_build(spark, source).checkpoint()
     report = jobs.silver_merge_revisions(spark, source, cutoff=dt.datetime(2024, 6, 1))
     assert set(r.action for r in report.select("action").distinct().collect()) <= {"insert", "update", "unchanged"}
     store = TableStore.from_session(spark)
-    merged = store.read(layers.SILVER).select("provider_id", "base", "quote", "date", "rate")
-    full = jobs.clean_rates(spark, source).select("provider_id", "base", "quote", "date", "rate")
+    merged = store.read(layers.SILVER).select(*series.SILVER_COLUMNS)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
-    analysis = store.read(layers.ANALYSIS).drop("extracted_at")
-    want = jobs.analysis_rows(spark, source).drop("extracted_at")
+    analysis = store.read(layers.ANALYSIS)
+    want = jobs.analysis_rows(spark, source)
     assert analysis.exceptAll(want).count() == 0 and want.exceptAll(analysis).count() == 0
     increment = inputs.feed(spark, source).where(F.col("received_at") >= F.lit(dt.datetime(2024, 6, 1)))
     again = incremental.apply_increment(store, increment, inputs.currencies(spark, source))
     assert again.where(F.col("action") != "unchanged").count() == 0
 
 
+def test_merge_reports_each_change(spark, fresh_tables):
+    currencies = inputs.currencies(spark, data("sf0.001"))
+    store = TableStore.from_session(spark)
+    day = dt.datetime(2025, 1, 3)
+    # Invented messages: a first rate for two days, then a revision, an outdated copy and a new day.
+    message = lambda id, date, rate, seq: (id, 1, "EUR", "USD", date, rate, seq, day + dt.timedelta(hours=id))
+    old = [message(1, "2025-01-02", "1.02", 5), message(2, "2025-01-03", "1.03", 5)]
+    new = [message(3, "2025-01-02", "1.5", 6), message(4, "2025-01-03", "9", 4), message(5, "2025-01-06", "1.06", 1)]
+    layers.build_silver(store, spark.createDataFrame(old, inputs.FEED_SCHEMA), currencies)
+    report = incremental.apply_increment(store, spark.createDataFrame(new, inputs.FEED_SCHEMA), currencies)
+    assert {(r.date.day, r.action, r.old_rate, r.new_rate) for r in report.collect()} == {
+        (2, "update", 1.02, 1.5), (3, "unchanged", 1.03, 1.03), (6, "insert", None, 1.06),
+    }
+
+
 def test_export_reads_back_exactly(spark, fresh_tables, tmp_path):
     target = str(tmp_path / "exports")
     parts = jobs.export_gold_folders(spark, data("sf0.001"), target)
