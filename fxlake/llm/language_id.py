@@ -7,7 +7,7 @@ seen, down to single characters.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -49,7 +49,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def flushed() -> Iterator[pa.RecordBatch]:
         for lang, counts in words.items():
-            grams: Counter = Counter()
+            grams: defaultdict[str, int] = defaultdict(int)
             texts = [word.decode() for word in counts]
             for word, n in zip(texts, counts.values()):
                 for size in range(1, LONGEST + 1):
@@ -82,9 +82,9 @@ class LanguageModel:
         if word in self.words:
             return self.words[word]
         for size in range(LONGEST, 0, -1):
-            found = [self.pieces[p] for p in pieces(word, size) if p in self.pieces]
+            found = [known for known in map(self.pieces.get, pieces(word, size)) if known is not None]
             if found:
-                return np.mean(found, axis=0)
+                return sum(found) / np.float32(len(found))
         return np.zeros(len(self.languages))
 
 
