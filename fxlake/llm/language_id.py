@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,27 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flushed()
 
 
+class WordEvidence(dict):
+    """Which row of ``table`` holds a word's evidence; a new word's row is added when it is first looked up."""
+
+    def __init__(self, model: LanguageModel):
+        super().__init__()
+        self.model = model
+        self.table = np.empty((4096, len(model.languages)), np.float32)
+
+    def __missing__(self, word: bytes) -> int:
+        row = len(self)
+        if row == len(self.table):
+            self.table = np.concatenate([self.table, np.empty_like(self.table)])
+        self.table[row] = self.model.word(word.decode())
+        self[word] = row
+        return row
+
+    def total(self, words: list[bytes]) -> np.ndarray:
+        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return self.table[rows].sum(0, dtype=float)
+
+
 @dataclass
 class LanguageModel:
     """Log probability per language, in the order of ``languages``, of each known word and n-gram."""
@@ -87,6 +109,11 @@ class LanguageModel:
                 return sum(found) / np.float32(len(found))
         return np.zeros(len(self.languages))
 
+    @cached_property
+    def evidence(self) -> WordEvidence:
+        """The evidence worked out so far. All tasks of a process share it, as they share the model."""
+        return WordEvidence(self)
+
 
 def train(docs: DataFrame, max_words: int = 100_000, max_pieces: int = 50_000) -> LanguageModel:
     """Count the words and n-grams of all of ``docs`` by ``lang`` and keep the most frequent ones.
@@ -131,22 +158,17 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, evidence = {}, []
         model = shared.value
         for rows in small_batches(batches):
-            if len(known) > CACHED_WORDS:
-                known, evidence = {}, []
+            if len(model.evidence) > CACHED_WORDS:
+                model.evidence.clear()
             best, scores = [], []
             for text in rows["text"]:
-                found = tokens(text)
                 if not model.languages or not has_letter(text):
                     best.append(UNKNOWN)
                     scores.append(0.0)
                     continue
-                for word in set(found).difference(known):
-                    known[word] = len(evidence)
-                    evidence.append(model.word(word.decode()))
-                total = model.prior + np.sum([evidence[known[word]] for word in found], axis=0)
+                total = model.prior + model.evidence.total(tokens(text))
                 share = np.exp(total - total.max())
                 best.append(model.languages[int(total.argmax())])
                 scores.append(float(share.max() / share.sum()))
