@@ -32,6 +32,8 @@ TAIL_CLASSES = 128
 SIZE = 24
 NOISE = 64
 BATCH = 4096
+DRAWN = 50  # batches drawn at a time
+CACHED_WORDS = 500_000
 
 
 def words(text: str | None) -> list[bytes]:
@@ -60,17 +62,23 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Classes(dict):
-    """Class number of every word; ``own`` lists the words with a class of their own."""
+    """Class number of every word; ``own`` lists the words with a class of their own.
+
+    The classes of other words are kept once worked out, up to a bound.
+    """
 
     def __init__(self, own: list[str]):
         super().__init__((word.encode(), i) for i, word in enumerate(own))
         self.own = len(own)
 
     def __missing__(self, word: bytes) -> int:
-        return self.own + zlib.crc32(word.decode()[-3:].encode()) % TAIL_CLASSES
+        number = self.own + zlib.crc32(word.decode()[-3:].encode()) % TAIL_CLASSES
+        if len(self) < CACHED_WORDS:
+            self[word] = number
+        return number
 
     def numbers(self, tokens: list[bytes]) -> np.ndarray:
-        return np.fromiter((self[w] for w in tokens), np.int64, len(tokens))
+        return np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
 
 
 def _contexts(lists: list[list[bytes]], classes: Classes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,18 +129,26 @@ class LogBilinear:
         random = np.random.default_rng(seed)
         chance = np.cumsum(counts / counts.sum())
         noise_chance = np.cumsum(share)
+        log_noise = np.log(NOISE * share).astype(np.float32)
         squares = [np.full(x.shape, 1e-3, np.float32) for x in (self.vectors, self.places, self.targets, self.bias)]
         n = len(self.bias)
 
         def rows(at: np.ndarray, values: np.ndarray) -> np.ndarray:
             return np.stack([np.bincount(at, values[:, k], n) for k in range(values.shape[1])], 1).astype(np.float32)
 
-        for _ in range(max(400, len(triples) // BATCH // 2)):
-            two, one, word = triples[np.searchsorted(chance, random.random(BATCH)).clip(max=len(triples) - 1)].T
+        def drawn(steps: int) -> np.ndarray:
+            # Sorted numbers find their triples in one pass over memory; the order is mixed again afterwards.
+            numbers = np.sort(random.random(steps * BATCH))
+            found = triples[np.searchsorted(chance, numbers).clip(max=len(triples) - 1)]
+            return random.permutation(found).reshape(steps, BATCH, 3)
+
+        blocks = -(-max(400, len(triples) // BATCH // 2) // DRAWN)
+        for batch in (batch for _ in range(blocks) for batch in drawn(DRAWN)):
+            two, one, word = np.ascontiguousarray(batch.T)
             noise = np.searchsorted(noise_chance, random.random(NOISE)).clip(max=n - 1)
             q = self.context(two, one)
-            real = (q * self.targets[word]).sum(1) + self.bias[word] - np.log(NOISE * share[word])
-            fake = q @ self.targets[noise].T + self.bias[noise] - np.log(NOISE * share[noise])
+            real = (q * self.targets[word]).sum(1) + self.bias[word] - log_noise[word]
+            fake = q @ self.targets[noise].T + self.bias[noise] - log_noise[noise]
             up = 1 / (1 + np.exp(np.clip(real, -30, 30)))
             down = -1 / (1 + np.exp(-np.clip(fake, -30, 30)))
             to_q = up[:, None] * self.targets[word] + down @ self.targets[noise]
