@@ -96,7 +96,7 @@ def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     web_archive.write(pages, folder)
     response = F.col("response")
     key = pages.schema["page_id"].dataType
-    records = web_archive.read(spark, folder).drop("block", "url")
+    records = web_archive.read(spark, folder, keep_blocks=False).drop("url")
     return web_archive.captures(records).select(
         web_archive.page_of(F.col("capture")).cast(key).alias("page_id"), response.payload_bytes.alias("payload_bytes"),
         F.coalesce(response.stored_digest, F.split(response.digest, ":")[1]).alias("payload_digest"),

@@ -108,33 +108,46 @@ def parse(archive: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
         at += len(gap)
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = pa.schema([*((name, pa.string()) for name in FIELDS), ("payload_bytes", pa.int64()), ("stored_digest", pa.string()), ("block", pa.binary())])
-    for batch in batches:
-        for content in batch.column(0):
-            rows: list[dict] = []
-            for headers, block in parse(zlib.decompress(content.as_py(), 47)):
-                row = {name: headers.get(field) for name, field in FIELDS.items()}
-                if row["record_type"] in ("response", "revisit"):
-                    head, _, payload = bytes(block).partition((BREAK * 2).encode())
-                    http = dict(line.split(": ", 1) for line in head.decode().split(BREAK)[1:])
-                    row["payload_bytes"] = int(http["Content-Length"])
-                    block = payload
-                    if row["record_type"] == "response":
-                        row["stored_digest"] = hashlib.sha256(payload).hexdigest()
-                rows.append(row | {"block": bytes(block)})
-                if len(rows) == 512:
-                    yield pa.RecordBatch.from_pylist(rows, types)
-                    rows = []
-            yield pa.RecordBatch.from_pylist(rows, types)
-
-
-def read(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of all archives in ``folder``; ``block`` is the payload of responses."""
+def _http_parts(message: bytes) -> tuple[int, bytes]:
+    """The payload length that an HTTP message states, and the payload stored in it."""
+    head, _, payload = message.partition((BREAK * 2).encode())
+    http = dict(line.split(": ", 1) for line in head.decode().split(BREAK)[1:])
+    return int(http["Content-Length"]), payload
+
+
+def read(spark: SparkSession, folder: str, keep_blocks: bool = True) -> DataFrame:
+    """One row per record of all archives in ``folder``.
+
+    ``payload_bytes`` and ``stored_digest`` come from the records' own content.
+    With ``keep_blocks``, ``block`` is the payload of responses and the whole
+    block of other records.
+    """
     ship_package(spark)
+    types = pa.schema([*((name, pa.string()) for name in FIELDS), ("payload_bytes", pa.int64()), ("stored_digest", pa.string()), *[("block", pa.binary())] * keep_blocks])
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), types)], schema=types)
+
+        for batch in batches:
+            for content in batch.column(0):
+                rows: list[tuple] = []
+                for headers, block in parse(zlib.decompress(content.as_py(), 47)):
+                    size = digest = None
+                    if headers["WARC-Type"] in ("response", "revisit"):
+                        size, block = _http_parts(bytes(block))
+                        if headers["WARC-Type"] == "response":
+                            digest = hashlib.sha256(block).hexdigest()
+                    rows.append((*map(headers.get, FIELDS.values()), size, digest, *[bytes(block)] * keep_blocks))
+                    if len(rows) == 512:
+                        yield batch_of(rows)
+                        rows = []
+                if rows:
+                    yield batch_of(rows)
+
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
     schema = ", ".join(f"{name} string" for name in FIELDS)
-    return files.mapInArrow(_records, f"{schema}, payload_bytes long, stored_digest string, block binary")
+    return files.mapInArrow(records, f"{schema}, payload_bytes long, stored_digest string" + ", block binary" * keep_blocks)
 
 
 def captures(records: DataFrame) -> DataFrame:
