@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxlake.llm.texts import stored
 from fxlake.session import ship_package
 
 BREAK = "\r\n"
@@ -29,7 +30,9 @@ def with_originals(pages: DataFrame) -> DataFrame:
 
     ``original`` is the page itself for payloads under ``SMALLEST_SHARED``
     bytes. Only ids and digests are grouped, partly before the shuffle, so a
-    payload that a third of all pages share is no large group.
+    payload that a third of all pages share is no large group. The repeated
+    digests are stored first: while their table is small, Spark sends it to the
+    pages instead of shuffling all payloads.
     """
     payload = F.coalesce("html", F.lit(""))
     pages = (
@@ -43,7 +46,7 @@ def with_originals(pages: DataFrame) -> DataFrame:
         .groupBy("payload_digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
         .filter("n > 1").drop("n")
     )
-    return pages.join(first, "payload_digest", "left").withColumn("original", F.coalesce("original", "page_id"))
+    return pages.join(stored(first), "payload_digest", "left").withColumn("original", F.coalesce("original", "page_id"))
 
 
 def _record(kind: str, headers: dict[str, Column | str], block: Column) -> Column:
