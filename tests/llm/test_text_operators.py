@@ -160,6 +160,19 @@ def test_languages_are_told_apart(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_rare_words_and_pieces_keep_their_evidence(spark):
+    """What goes to every executor changes how words are looked up, not the result."""
+    # Invented words of two made-up languages; the second has few texts and only rare words.
+    known = [(i, "balo ruma kiru balo", "aa") for i in range(20)] + [(90, "thrent balok wolsk", "bb"), (91, "zumpf", "bb")]
+    known = spark.createDataFrame(known, "doc_id long, text string, lang string")
+    asked = [(1, "balok"), (2, "wolsk balo"), (3, "zumpfen"), (4, "kirumpf ruma"), (5, "qqq"), (6, "balok " * 3 + "thr")]
+    asked = spark.createDataFrame(asked, "doc_id long, text string")
+    whole, small = (by_id(language_id.identify(asked, language_id.train(known, *bounds))) for bounds in ((1000, 1000), (2, 3)))
+    assert [small[i].lang_pred for i in (1, 3)] == ["bb", "bb"]
+    for i in whole:
+        assert small[i].lang_pred == whole[i].lang_pred and small[i].score == pytest.approx(whole[i].score)
+
+
 def test_language_model_counts_and_sums_to_one(docs, monkeypatch):
     model = language_model.train(docs, own_words=20, frequent_words=40)
     tokens = [[*(t or "").encode().lower().split(), b"\n"] for t in TEXTS]
