@@ -32,7 +32,7 @@ TAIL_CLASSES = 128
 SIZE = 24
 NOISE = 64
 BATCH = 4096
-DRAWN = 50  # batches drawn at a time
+LEAST_BATCHES = 400  # few triples are gone through again until there were as many batches
 CACHED_WORDS = 500_000
 
 
@@ -125,9 +125,16 @@ class LogBilinear:
         return self.vectors[two] * self.places[0] + self.vectors[one] * self.places[1]
 
     def improve(self, triples: np.ndarray, counts: np.ndarray, share: np.ndarray, rate: float, seed: int) -> None:
-        """Noise-contrastive estimation over class triples, drawn by how often they occur."""
+        """Noise-contrastive estimation over all class triples, in mixed batches, each weighted by how often it occurs.
+
+        A triple that occurs more often than the average is dealt to several
+        places with equal parts of its weight, so that it rules no batch.
+        That at most doubles the number of examples.
+        """
         random = np.random.default_rng(seed)
-        chance = np.cumsum(counts / counts.sum())
+        shares = np.ceil(counts / counts.mean()).astype(np.int64)
+        weights = (counts / counts.mean() / shares).astype(np.float32)
+        examples = np.repeat(np.arange(len(triples)), shares)
         noise_chance = np.cumsum(share)
         log_noise = np.log(NOISE * share).astype(np.float32)
         squares = [np.full(x.shape, 1e-3, np.float32) for x in (self.vectors, self.places, self.targets, self.bias)]
@@ -136,21 +143,16 @@ class LogBilinear:
         def rows(at: np.ndarray, values: np.ndarray) -> np.ndarray:
             return np.stack([np.bincount(at, values[:, k], n) for k in range(values.shape[1])], 1).astype(np.float32)
 
-        def drawn(steps: int) -> np.ndarray:
-            # Sorted numbers find their triples in one pass over memory; the order is mixed again afterwards.
-            numbers = np.sort(random.random(steps * BATCH))
-            found = triples[np.searchsorted(chance, numbers).clip(max=len(triples) - 1)]
-            return random.permutation(found).reshape(steps, BATCH, 3)
-
-        blocks = -(-max(400, len(triples) // BATCH // 2) // DRAWN)
-        for batch in (batch for _ in range(blocks) for batch in drawn(DRAWN)):
-            two, one, word = np.ascontiguousarray(batch.T)
+        parts = -(-len(examples) // BATCH)
+        for batch in (batch for _ in range(-(-LEAST_BATCHES // parts)) for batch in np.array_split(random.permutation(examples), parts)):
+            two, one, word = np.ascontiguousarray(triples[batch].T)
+            weight = weights[batch]
             noise = np.searchsorted(noise_chance, random.random(NOISE)).clip(max=n - 1)
             q = self.context(two, one)
             real = (q * self.targets[word]).sum(1) + self.bias[word] - log_noise[word]
             fake = q @ self.targets[noise].T + self.bias[noise] - log_noise[noise]
-            up = 1 / (1 + np.exp(np.clip(real, -30, 30)))
-            down = -1 / (1 + np.exp(-np.clip(fake, -30, 30)))
+            up = weight / (1 + np.exp(np.clip(real, -30, 30)))
+            down = -weight[:, None] / (1 + np.exp(-np.clip(fake, -30, 30)))
             to_q = up[:, None] * self.targets[word] + down @ self.targets[noise]
             steps = [
                 rows(two, to_q * self.places[0]) + rows(one, to_q * self.places[1]),
@@ -159,7 +161,7 @@ class LogBilinear:
                 np.bincount(word, up, n) + np.bincount(noise, down.sum(0), n),
             ]
             for x, square, step in zip((self.vectors, self.places, self.targets, self.bias), squares, steps):
-                step = step / BATCH
+                step = step / len(batch)
                 square += step * step
                 x += rate * step / np.sqrt(square)
 

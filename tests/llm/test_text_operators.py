@@ -186,3 +186,13 @@ def test_language_model_counts_and_sums_to_one(docs, monkeypatch):
     at = np.zeros(1, int)
     scores = network.context(at, at) @ network.targets.T + network.bias - network.log_norms(at, at)[:, None]
     assert np.exp(scores).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_training_goes_through_every_triple(monkeypatch):
+    monkeypatch.setattr(language_model, "BATCH", 1)
+    n = 1000
+    share = np.full(n, 1 / n)
+    before, after = language_model.LogBilinear.start(share), language_model.LogBilinear.start(share)
+    triples = np.stack([np.arange(n), np.zeros(n, int), np.ones(n, int)], 1)
+    after.improve(triples, np.where(np.arange(n) == 5, 100_000, 1), share, 0.1, 0)
+    assert (before.vectors != after.vectors).any(1).all()
