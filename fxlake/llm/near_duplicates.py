@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxlake.llm.components import components
-from fxlake.llm.texts import id_type, small_batches, stored
+from fxlake.llm.texts import small_batches, stored
 from fxlake.session import ship_package
 
 SHINGLE = 5
@@ -222,6 +222,15 @@ def groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without those that are near copies of a kept one."""
-    dropped = groups(docs, percent).filter(~F.col("kept")).select(F.col("doc_id").cast(id_type(docs, "doc_id")))
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` without those that are near copies of a kept one.
+
+    Every row is compared, also those that repeat a ``doc_id`` or have none.
+    The row with the smallest ``doc_id`` of each group stays.
+    """
+    row = "_".join(["row", *docs.columns])
+    docs = stored(docs.withColumn(row, F.monotonically_increasing_id()))
+    found = groups(docs.select(F.col(row).alias("doc_id"), "text"), percent).select(F.col("doc_id").alias(row), "component_id")
+    found = stored(found.join(docs.select(row, F.col("doc_id").alias("id")), row))
+    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", row))[row].alias("first"), F.count("*").alias("n")).filter("n > 1")
+    dropped = found.join(first, "component_id").filter(F.col(row) != F.col("first")).select(row)
+    return docs.join(dropped, row, "left_anti").drop(row)

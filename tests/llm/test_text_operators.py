@@ -97,6 +97,12 @@ def test_near_copies_match_all_pairs(docs):
     assert near_duplicates.keep_one(docs).count() == len(set(component))
 
 
+def test_copies_with_repeated_or_missing_ids_are_removed(spark):
+    rows = [(7, BASE), (7, BASE), (None, BASE), (None, BASE.upper()), (3, BASE), (None, "alone"), (7, "apart")]
+    kept = near_duplicates.keep_one(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(3, BASE), (7, "apart"), (None, "alone")]
+
+
 def test_large_family_is_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     rows = [(i, " ".join(WORDS[:i] + ["new"] + WORDS[i + 1 :])) for i in range(0, 40, 2)] + [(99, BASE)]
