@@ -66,7 +66,7 @@ def _compare(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.Data
     A query without a cutoff gets the best of what its parts list; one with a
     cutoff gets the best of all candidates that can reach it.
     """
-    out: list[tuple[int, int, int]] = []
+    out: list[tuple[int, int, int, int]] = []
     ids = candidates["vec_id"].to_numpy()
     size = max(map(len, [*queries["v"], *candidates["v"]]), default=0)
     c = _matrix(candidates["v"], size)
@@ -74,7 +74,7 @@ def _compare(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.Data
         some = queries.iloc[at : at + 256]
         q = _matrix(some["v"], size)
         parts = np.stack([_products(q[:, d], c[:, d]) for d in np.array_split(np.arange(size), PARTS)])
-        for i, (own, cutoff) in enumerate(zip(some["vec_id"], some["cutoff"])):
+        for i, (query, own, cutoff) in enumerate(zip(some["query"], some["vec_id"], some["cutoff"])):
             others = np.flatnonzero(ids != own)
             if pd.isna(cutoff):
                 chosen = np.unique(np.concatenate([others[_best(part[others], ids[others], k)] for part in parts[:, i]]))
@@ -84,12 +84,12 @@ def _compare(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.Data
             if not pd.isna(cutoff):
                 chosen, scores = chosen[scores >= int(cutoff)], scores[scores >= int(cutoff)]
             best = _best(scores, ids[chosen], k)
-            out += [(own, int(x), int(s)) for x, s in zip(ids[chosen][best], scores[best])]
-    return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype("int64")
+            out += [(query, own, int(x), int(s)) for x, s in zip(ids[chosen][best], scores[best])]
+    return pd.DataFrame(out, columns=["query", "query_id", "vec_id", "score"]).astype("int64")
 
 
 def _ranked(scores: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return scores.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
@@ -101,11 +101,14 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     other vectors all are returned; ties go to the smaller id. A shorter
     vector counts as zero in its missing components. Scores must fit a long.
 
+    Rows that repeat both id and vector count once, in either table. An id
+    with several vectors is a query, and a possible neighbour, with each.
+
     Blocks of queries meet blocks of vectors, so each task holds two blocks
     whatever the number of either, and sends on at most ``k`` rows a query.
     """
     ship_package(vectors.sparkSession)
-    queries, vectors = stored(queries.select("vec_id", "v")), stored(vectors.select("vec_id", "v"))
+    queries, vectors = stored(queries.select("vec_id", "v").distinct().withColumn("query", F.monotonically_increasing_id())), stored(vectors.select("vec_id", "v").distinct())
     n_queries, n_vectors = (max(1, -(-df.count() // BLOCK)) for df in (queries, vectors))
 
     def blocks(df: DataFrame, own: str, n: int, other: str, n_other: int) -> DataFrame:
@@ -119,8 +122,8 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
             return _compare(q, c, k)
 
         grouped = blocks(asked, "query_block", n_queries, "vector_block", n_vectors).groupBy(*keys)
-        return _ranked(grouped.cogroup(candidates).applyInPandas(compare, "query_id long, vec_id long, score long"), k)
+        return _ranked(grouped.cogroup(candidates).applyInPandas(compare, "query long, query_id long, vec_id long, score long"), k)
 
     listed = best(queries.withColumn("cutoff", F.lit(None).cast("string")))
-    cutoffs = listed.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("string").alias("cutoff"))
-    return best(queries.join(cutoffs, "vec_id", "left")).select("query_id", "rank", "vec_id", "score")
+    cutoffs = listed.filter(F.col("rank") == k).select("query", F.col("score").cast("string").alias("cutoff"))
+    return best(queries.join(cutoffs, "query", "left")).select("query_id", "rank", "vec_id", "score")

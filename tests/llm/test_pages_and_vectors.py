@@ -42,6 +42,12 @@ def test_best_vectors_match_all_scores(spark, monkeypatch):
     assert vector_search.search(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_repeated_vectors_count_once(spark):
+    table = spark.createDataFrame([(i, [i, 1]) for i in range(12)], "vec_id long, v array<long>")
+    once, twice = (vector_search.search(t.filter("vec_id < 3"), t).collect() for t in (table, table.union(table)))
+    assert sorted(twice) == sorted(once) and len(once) == 15
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 200)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
