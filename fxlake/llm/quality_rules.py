@@ -8,6 +8,7 @@ out a rule is a count over the stored bits without reading a text again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,10 @@ SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WINDOW = 5
+# Scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Tai, Balinese, Javanese, Japanese and Chinese, with their punctuation.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u1b00-\u1b7f\u3000-\u312f\u31f0-\u31ff\u3400-\u9fff\ua980-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]+")
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_unspaced")
 
 # Rule name and its condition of failure, in bit order. New rules go to the end.
 RULES = {
@@ -32,7 +35,7 @@ RULES = {
     "many_symbols": "10 * n_symbols > 3 * n_words",
     "repeated_lines": "2 * n_dup_lines > n_lines",
     "shouting": "2 * n_capitals > word_chars",
-    "word_length": "word_chars < 2 * n_words OR word_chars > 15 * n_words",
+    "word_length": "word_chars < 2 * n_words OR word_chars - n_unspaced > 15 * n_words",
 }
 
 # Versioned policies: the rules that reject a document.
@@ -76,6 +79,7 @@ def measure(text: str | None) -> tuple[int, ...]:
         _repeated(words),
         len(lines),
         len(raw) - len(raw.translate(None, CAPITALS)),
+        0 if text.isascii() else sum(map(len, UNSPACED.findall(text))),
     )
 
 

@@ -71,6 +71,14 @@ def test_quality_measures_match_direct_counts(docs):
     assert kept.columns == docs.columns and {5, 14} <= set(by_id(kept)) and 13 not in by_id(kept)
 
 
+def test_scripts_without_spaces_pass_the_word_length_rule(spark):
+    # Invented texts: ten long Chinese and Thai sentences, and ten long words in Latin letters.
+    texts = ["".join(map(chr, range(0x4E00, 0x4E28))), "".join(map(chr, range(0xE01, 0xE2B))), "é" * 40]
+    rows = [(i, " ".join(f"{text}{k}" for k in range(10))) for i, text in enumerate(texts)]
+    kept = quality_rules.keep_good(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert set(by_id(kept)) == {0, 1}
+
+
 def test_additive_model_learns_an_interaction():
     random = np.random.default_rng(1)
     x = random.random((4000, 3))
