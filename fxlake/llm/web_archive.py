@@ -25,8 +25,20 @@ ID = "urn:capture:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def _with_copies(pages: DataFrame) -> DataFrame:
+    """Add ``copy``: 0 for a page id that occurs once, else a number that tells the rows of that id apart.
+
+    Only if ids are repeated are the pages stored, so that the numbers stay the same.
+    """
+    repeated = stored(pages.groupBy("page_id").agg(F.count("*").alias("rows")).filter("rows > 1"))
+    if repeated.isEmpty():
+        return pages.withColumn("copy", F.lit(0).cast("long"))
+    number = F.when(F.col("rows").isNotNull(), F.monotonically_increasing_id() + 1).otherwise(0)
+    return stored(pages.join(repeated, "page_id", "left").withColumn("copy", number).drop("rows"))
+
+
 def with_originals(pages: DataFrame) -> DataFrame:
-    """Add ``payload_digest``, ``payload_bytes`` and ``original``, the smallest page id with the same payload.
+    """Add ``copy``, ``payload_digest``, ``payload_bytes`` and ``original``, the smallest page id and copy with the same payload.
 
     ``original`` is the page itself for payloads under ``SMALLEST_SHARED``
     bytes. Only ids and digests are grouped, partly before the shuffle, so a
@@ -36,17 +48,16 @@ def with_originals(pages: DataFrame) -> DataFrame:
     """
     payload = F.coalesce("html", F.lit(""))
     pages = (
-        pages.filter(F.col("page_id").isNotNull())
-        .select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"))
+        _with_copies(pages.filter(F.col("page_id").isNotNull()).select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload")))
         .withColumn("payload_digest", F.sha2(F.col("payload").cast("binary"), 256))
         .withColumn("payload_bytes", F.octet_length("payload").cast("long"))
     )
     first = (
         pages.filter(F.col("payload_bytes") >= SMALLEST_SHARED)
-        .groupBy("payload_digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
+        .groupBy("payload_digest").agg(F.min(F.struct("page_id", "copy")).alias("original"), F.count("*").alias("n"))
         .filter("n > 1").drop("n")
     )
-    return pages.join(stored(first), "payload_digest", "left").withColumn("original", F.coalesce("original", "page_id"))
+    return pages.join(stored(first), "payload_digest", "left").withColumn("original", F.coalesce("original", F.struct("page_id", "copy")))
 
 
 def _record(kind: str, headers: dict[str, Column | str], block: Column) -> Column:
@@ -59,30 +70,33 @@ def _record(kind: str, headers: dict[str, Column | str], block: Column) -> Colum
     return F.concat(*lines, F.lit("Content-Length: "), length, F.lit(BREAK * 2), block)
 
 
-def _id(page: str, part: str) -> Column:
-    return F.concat(F.lit(f"<{ID}"), F.col(page).cast("string"), F.lit(f":{part}>"))
+def _id(part: str, of: str = "") -> Column:
+    """The id of a page's record; ``of`` is the prefix of the columns that name the page."""
+    copy = F.col(f"{of}copy")
+    return F.concat(F.lit(f"<{ID}"), F.col(f"{of}page_id").cast("string"), F.lit(f":{part}"), F.when(copy > 0, F.concat(F.lit("+"), copy.cast("string"))).otherwise(""), F.lit(">"))
 
 
 def write(pages: DataFrame, folder: str, captured_at: str = "2024-01-01T00:00:00Z", captures_per_file: int = 4000) -> None:
     """Write three records for each row of ``pages`` (page_id, url, html) as compressed WARC files.
 
     Null html is an empty payload. Rows without a page_id can't be referred to
-    and are left out. Line breaks in a url become spaces.
+    and are left out; rows that repeat one are captures of their own. Line
+    breaks in a url become spaces.
     """
     pages = with_originals(pages).withColumn("url", F.regexp_replace("url", r"[\r\n]+", " "))
-    revisit = F.col("original") != F.col("page_id")
+    revisit = F.col("original") != F.struct("page_id", "copy")
     head = F.concat(F.lit(f"HTTP/1.1 200 OK{BREAK}Content-Type: text/html; charset=utf-8{BREAK}Content-Length: "), F.col("payload_bytes").cast("string"), F.lit(BREAK * 2))
     common = {"WARC-Date": captured_at, "WARC-Target-URI": F.col("url")}
     records = F.array(
-        _record("request", {"WARC-Record-ID": _id("page_id", "request"), **common, "Content-Type": "application/http; msgtype=request"},
+        _record("request", {"WARC-Record-ID": _id("request"), **common, "Content-Type": "application/http; msgtype=request"},
                 F.concat(F.lit("GET "), F.col("url"), F.lit(f" HTTP/1.1{BREAK * 2}"))),
         _record(F.when(revisit, "revisit").otherwise("response"), {
-            "WARC-Record-ID": _id("page_id", "response"), "WARC-Concurrent-To": _id("page_id", "request"), **common,
+            "WARC-Record-ID": _id("response"), "WARC-Concurrent-To": _id("request"), **common,
             "WARC-Payload-Digest": F.concat(F.lit("sha256:"), F.col("payload_digest")),
-            "WARC-Refers-To": F.when(revisit, _id("original", "response")),
+            "WARC-Refers-To": F.when(revisit, _id("response", "original.")),
             "WARC-Profile": F.when(revisit, PROFILE), "Content-Type": "application/http; msgtype=response",
         }, F.concat(head, F.when(revisit, "").otherwise(F.col("payload")))),
-        _record("metadata", {"WARC-Record-ID": _id("page_id", "metadata"), "WARC-Concurrent-To": _id("page_id", "request"), **common, "Content-Type": "application/warc-fields"},
+        _record("metadata", {"WARC-Record-ID": _id("metadata"), "WARC-Concurrent-To": _id("request"), **common, "Content-Type": "application/warc-fields"},
                 F.concat(F.lit("page_id: "), F.col("page_id").cast("string"), F.lit(BREAK))),
     )
     (

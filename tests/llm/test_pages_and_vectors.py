@@ -25,6 +25,17 @@ def test_archives_read_back_as_written(spark, tmp_path):
         assert not again or row.response.refers_to == "<urn:capture:3:response>"
 
 
+def test_pages_that_share_an_id_are_captures_of_their_own(spark, tmp_path):
+    html = ["first", "second", "x" * 200, "x" * 200]
+    pages = spark.createDataFrame([(3, "u", h) for h in html] + [(4, "u", "x" * 200)], "page_id long, url string, html string")
+    web_archive.write(pages, str(tmp_path / "archives"))
+    rows = web_archive.captures(web_archive.read(spark, str(tmp_path / "archives"))).select("*", web_archive.page_of("capture").alias("page")).collect()
+    digests = [(3, h) for h in html] + [(4, "x" * 200)]
+    assert sorted((int(r.page), r.response.digest) for r in rows) == sorted((i, "sha256:" + hashlib.sha256(h.encode()).hexdigest()) for i, h in digests)
+    held = {r.response.record_id for r in rows if r.response.record_type == "response"}
+    assert len(held) == 3 and all(r.response.refers_to in held for r in rows if r.response.record_type == "revisit")
+
+
 def test_best_vectors_match_all_scores(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK", 16)
     vectors = {i: [((i * 37 + k * 11) % 23 - 11) / 64 for k in range(6)] for i in range(60)} | {60: [0.1] * 6, 61: [0.1] * 6}
