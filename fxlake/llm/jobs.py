@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import bpe, language_id, language_model, license_scan, near_duplicates, packing, quality_model, quality_rules, vector_search, web_archive
+from fxlake.llm import bpe, language_id, language_model, license_scan, near_duplicates, packing, quality_model, quality_rules, token_alignment, vector_search, web_archive
 from fxlake.llm.texts import fold
 from fxlake.sources.store import checkpoint_root
 
@@ -107,3 +107,9 @@ def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near copies each document belongs to, and the one document of it to keep."""
     return near_duplicates.groups(table(spark, source_dir, "documents"), percent=85)
+
+
+def align_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies meet in each document, and how well their ids match in the corpus."""
+    docs = table(spark, source_dir, "documents")
+    return token_alignment.align(docs, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
