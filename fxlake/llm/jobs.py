@@ -12,7 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import bpe, language_id, language_model, license_scan, near_duplicates, packing, quality_model, quality_rules, token_alignment, vector_search, web_archive
+from fxlake.llm import (
+    bpe, combination_packing, language_id, language_model, license_scan, near_duplicates, packing, quality_model, quality_rules,
+    token_alignment, vector_search, web_archive,
+)
 from fxlake.llm.texts import fold
 from fxlake.sources.store import checkpoint_root
 
@@ -113,3 +116,8 @@ def align_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the tokens of two public vocabularies meet in each document, and how well their ids match in the corpus."""
     docs = table(spark, source_dir, "documents")
     return token_alignment.align(docs, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
+def pack_without_padding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document goes in sequences of 1024 tokens that need no padding."""
+    return combination_packing.pack(table(spark, source_dir, "documents"), tokenizer("byte_bpe_50k.json"))

@@ -155,14 +155,14 @@ def plan(histogram: dict[int, int], room: int = LENGTH) -> list[tuple[int, dict[
     return out
 
 
-def _numbered(parts: DataFrame, chunks: int) -> DataFrame:
-    """Number the pieces of each length from 0.
+def numbered(parts: DataFrame, total: int, rows_per_chunk: int = 50_000) -> DataFrame:
+    """Number the pieces of each length from 0; ``total`` is how many there are.
 
     A length may be as common as a third of all pieces, so pieces are counted
     and numbered in hashed chunks of each length, and each chunk starts where
     the one before it ends.
     """
-    order = ["doc_id", "piece", "ids_crc32"]
+    order, chunks = ["doc_id", "piece", "ids_crc32"], max(1, -(-total // rows_per_chunk))
     parts = parts.withColumn("chunk", F.pmod(F.xxhash64(*order), F.lit(chunks)))
     counts = parts.groupBy("length", "chunk").count()
     before = Window.partitionBy("length").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -174,7 +174,7 @@ def _numbered(parts: DataFrame, chunks: int) -> DataFrame:
     )
 
 
-def place(parts: DataFrame, room: int = LENGTH, rows_per_chunk: int = 50_000) -> DataFrame:
+def place(parts: DataFrame, room: int = LENGTH) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every piece; sequences have no gaps.
 
     ``parts`` must be stored rows, since it is read three times.
@@ -193,11 +193,10 @@ def place(parts: DataFrame, room: int = LENGTH, rows_per_chunk: int = 50_000) ->
     # At most a few slots for each length up to ``room``, whatever the number of pieces.
     table = spark.createDataFrame(slots, "length long, first long, last long, each long, sequence long, at long")
     slots_of = table.groupBy("length").agg(F.sort_array(F.collect_list(F.struct("first", "last", "each", "sequence", "at"))).alias("slots"))
-    chunks = max(1, -(-sum(histogram.values()) // rows_per_chunk))
     slot = F.filter("slots", lambda s: (s["first"] <= F.col("number")) & (F.col("number") < s["last"]))[0]
     nth = F.col("number") - F.col("slot.first")
     return (
-        _numbered(parts, chunks).join(F.broadcast(slots_of), "length").withColumn("slot", slot)
+        numbered(parts, sum(histogram.values())).join(F.broadcast(slots_of), "length").withColumn("slot", slot)
         .withColumn("sequence_id", F.col("slot.sequence") + F.floor(nth / F.col("slot.each")))
         .withColumn("offset", F.col("slot.at") + nth % F.col("slot.each") * F.col("length"))
         .select(*parts.columns, "sequence_id", "offset")
