@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.llm.packing import numbered, shared_encoder
+from fxlake.llm.byte_tokens import shared_tokenizer
+from fxlake.llm.packing import numbered
 from fxlake.llm.texts import id_type, small_batches, stored, without_collector
 from fxlake.session import ship_package
 
@@ -141,11 +142,11 @@ def parts(docs: DataFrame, tokenizer_path: str, end_id: int = 0, length: int = L
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(definition)
+        tokenizer = shared_tokenizer(definition)
         for rows in small_batches(batches):
             out = []
-            for key, ids in zip(rows["doc_id"], encoder.encode(rows["text"])):
-                ids += end
+            for key, text in zip(rows["doc_id"], rows["text"]):
+                ids = tokenizer.encode(text).tobytes() + end
                 total = len(ids) // 4
                 for i, start in enumerate(range(0, total, length)):
                     part, checks, at = ids[4 * start : 4 * (start + length)], [], 0

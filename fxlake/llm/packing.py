@@ -11,74 +11,20 @@ The pieces themselves are numbered and placed where they are.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from fxlake.llm.byte_tokens import shared_tokenizer
 from fxlake.llm.texts import id_type, small_batches, stored, without_collector
 from fxlake.session import ship_package
 
 LENGTH = 1024
-CACHED_CHUNKS = 1_000_000
-# A space before a visible character always starts a new token, so texts can be cut there.
-CUT = re.compile(r"(?= \S)")
-WIDE_GAP = re.compile(r" \s")
-
-
-def cut_words(text: str) -> tuple[str, list[str]]:
-    """The start of a text up to its first space, and its other parts without the space before them.
-
-    Only a space that more white space follows is no place to cut.
-    """
-    if WIDE_GAP.search(text):
-        first, *others = CUT.split(text)
-        return first, [part[1:] for part in others]
-    parts = text.split(" ")
-    return parts[0], parts[1:]
-
-
-class ChunkEncoder:
-    """Ids of whole texts by a byte-level tokenizer file, as little-endian 32-bit bytes.
-
-    A distinct part is encoded once, with the space before it; ``firsts``
-    holds those that start a text, without one.
-    """
-
-    def __init__(self, definition: str):
-        self.library = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-        self.firsts: dict[str, bytes] = {}
-
-    def _learn(self, table: dict[str, bytes], parts: set[str], before: str) -> None:
-        new = list(parts.difference(table))
-        ids = [e.ids for e in self.library.encode_batch_fast([before + part for part in new], add_special_tokens=False)]
-        raw = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-        ends = list(accumulate(4 * len(each) for each in ids))
-        table.update((part, raw[start:end]) for part, start, end in zip(new, [0, *ends], ends))
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        parts = [cut_words(text or "") for text in texts]
-        if len(self.known) + len(self.firsts) > CACHED_CHUNKS:
-            self.known, self.firsts = {}, {}
-        self._learn(self.firsts, {first for first, _ in parts}, "")
-        self._learn(self.known, set(chain.from_iterable(others for _, others in parts)), " ")
-        for first, others in parts:
-            yield self.firsts[first] + b"".join(map(self.known.__getitem__, others))
-
-
-@lru_cache(1)
-def shared_encoder(definition: str) -> ChunkEncoder:
-    """One encoder for all tasks of a Python process, so what one task learned serves the next."""
-    return ChunkEncoder(definition)
 
 
 def cut(size: int, length: int) -> list[tuple[int, int]]:
@@ -99,11 +45,11 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 2, length: int =
     kind = id_type(docs, "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(definition)
+        tokenizer = shared_tokenizer(definition)
         for rows in small_batches(batches):
             out = []
-            for key, ids in zip(rows["doc_id"], encoder.encode(rows["text"])):
-                ids += end
+            for key, text in zip(rows["doc_id"], rows["text"]):
+                ids = tokenizer.encode(text).tobytes() + end
                 for i, (start, size) in enumerate(cut(len(ids) // 4, length)):
                     part = ids[4 * start : 4 * (start + size)]
                     out.append((key, i, start, size, zlib.crc32(part), *[np.frombuffer(part, "<u4").tolist()] * keep_ids))

@@ -15,125 +15,160 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from fxlake.llm.byte_tokens import ByteTokenizer
 from fxlake.llm.texts import id_type, small_batches, stored, without_collector
 from fxlake.llm.word_counts import most_frequent
 from fxlake.session import ship_package
 
-CACHED_PARTS = 250_000
 FREQUENT_PAIRS = 500_000
+LEAD = 16
+SLICE = 500_000  # characters that are aligned at once
 # Neither tokenizer has a token that goes on over a space after a visible character.
 CUT = re.compile(r"(?<=\S)(?= )")
-WIDE_GAP = re.compile(r"^ |\s ")
 
 
-def common_ends(short: list[int], long: list[int]) -> list[tuple[int, int]]:
-    """Places of the values that both ascending lists hold; the last value must be the same in both."""
-    found, at = [], 0
-    for i, end in enumerate(short):
-        step = 1
-        while at + step < len(long) and long[at + step] < end:
-            at += step
-            step *= 2
-        at = bisect_left(long, end, at, min(at + step, len(long) - 1))
-        if long[at] == end:
-            found.append((i, at))
-    return found
+def ranks(values: np.ndarray, among: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Place of the first number in ``among`` that is not below each value, searched from ``start`` on.
 
-
-def overlapping(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, int]]:
-    """Places of all pairs of tokens whose bytes overlap, from the ends of both."""
+    All values gallop together: in doubling steps until one is passed, then by
+    halving the last step. Every ``LEAD``-th value goes first, and those after
+    it start where it ended. Both arrays ascend; ``among`` ends at the largest value.
+    """
+    if len(values) > LEAD:
+        start = np.maximum(start, np.repeat(ranks(values[::LEAD], among, start[::LEAD]), LEAD)[: len(values)])
+    low, high, step = start.copy(), start.copy(), 1
+    ahead = np.flatnonzero(among[high] < values)
+    while len(ahead):
+        low[ahead] = high[ahead] + 1
+        high[ahead] = np.minimum(high[ahead] + step, len(among) - 1)
+        ahead, step = ahead[among[high[ahead]] < values[ahead]], 2 * step
+    while (between := np.flatnonzero(low < high)).size:
+        middle = (low[between] + high[between]) // 2
+        below = among[middle] < values[between]
+        low[between[below]], high[between[~below]] = middle[below] + 1, middle[~below]
+    return low
+
+
+def slices(text: str) -> Iterator[str]:
+    """A text in parts of about ``SLICE`` characters that both tokenizers encode as if they stood alone; each comes after a space."""
     start = 0
-    for i, end in enumerate(a_ends):
-        for j in range(bisect_right(b_ends, start), bisect_left(b_ends, end) + 1):
-            yield i, j
-        start = end
+    while len(text) - start > SLICE and (cut := CUT.search(text, start + SLICE)):
+        yield text[start : cut.start()]
+        start = cut.start() + 1
+    yield text[start:]
+
 
+class Aligned(NamedTuple):
+    """Tokens of A and of B, groups, codes of all linked pairs, and the groups in writing."""
 
-def _byte_characters() -> dict[str, int]:
-    """The characters that byte-level vocabularies write for bytes: printable ones stand for themselves, others follow from 256 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+    n_a: int
+    n_b: int
+    n_groups: int
+    links: np.ndarray
+    groups: str
 
 
 class Aligner:
     """Aligned tokens of whole texts by a byte-level tokenizer file (A) and a sentence-piece model (B).
 
-    Both see a text after one space. A distinct part between spaces is aligned once.
+    Both see a text after one space. A's tokens always spell the whole text.
     """
 
     def __init__(self, definition: str, model: bytes):
-        self.a = Tokenizer.from_str(definition)
-        self.a.encode_special_tokens = True
+        self.a = ByteTokenizer(definition, plain=True)
         self.b = SentencePieceProcessor(model_proto=model)
-        characters = _byte_characters()
-        # Tokens added as whole strings may hold other characters; plain text never gives them.
-        self.a_bytes = {i: bytes(characters.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
         self.b_bytes = [self._piece(i) for i in range(self.b.get_piece_size())]
         self.space = [self.b.piece_to_id("▁")]
-        self.known: dict[str, tuple[int, bytes, str] | None] = {}
+        self.a_sizes = np.zeros(max(self.a.bytes_of) + 1, np.int64)
+        self.a_sizes[list(self.a.bytes_of)] = list(map(len, self.a.bytes_of.values()))
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
+        # Ids in writing, each with what follows it: the last A id of a group, and the last B id, end in their own signs.
+        self.written = [f"{i}{sign}" for sizes, signs in ((self.a_sizes, ",|"), (self.b_sizes, ",;")) for sign in signs for i in range(len(sizes))]
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def _aligned(self, part: str, a: list[int], b: list[int]) -> tuple[int, bytes, str] | None:
-        """Number of A tokens, codes of all linked pairs and the groups in writing; none if the tokens spell another text."""
-        a_tokens, b_tokens = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_tokens) == b"".join(b_tokens) == b" " + part.encode():
-            return None
-        a_ends, b_ends = list(accumulate(map(len, a_tokens))), list(accumulate(map(len, b_tokens)))
-        if len(a) <= len(b):
-            cuts = common_ends(a_ends, b_ends)
-        else:
-            cuts = [(i, j) for j, i in common_ends(b_ends, a_ends)]
-        groups, links, i, j = [], [], 0, 0
-        for a_cut, b_cut in cuts:
-            groups.append(",".join(map(str, a[i : a_cut + 1])) + "|" + ",".join(map(str, b[j : b_cut + 1])))
-            i, j = a_cut + 1, b_cut + 1
-        for i, j in overlapping(a_ends, b_ends):
-            links.append(a[i] * len(self.b_bytes) + b[j])
-        return len(a), np.array(links, "<i8").tobytes(), ";".join(groups)
-
-    def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, bytes, str]]:
-        """For each text: tokens of A and of B, groups, codes of the linked pairs, and the groups in writing."""
-        lists = []
-        for text in texts:
-            if not text:
-                lists.append([])
-            elif WIDE_GAP.search(text):
-                lists.append([part[1:] for part in CUT.split(" " + text)])
+    def align(self, texts: list[str | None]) -> Iterator[Aligned]:
+        """The alignment of each text, worked out for about ``SLICE`` characters at once, so a very long text takes several steps."""
+        found: list[list[Aligned | None]] = [[] for _ in texts]
+        waiting, size = [], 0
+        for row, text in enumerate(texts):
+            for part in slices(text) if text else []:
+                waiting.append((found[row], part))
+                size += len(part)
+                if size >= SLICE:
+                    self._align(waiting)
+                    waiting, size = [], 0
+        self._align(waiting)
+        for parts in found:
+            if not parts or any(part is None for part in parts):
+                yield Aligned(0, 0, 0, np.empty(0, np.int64), "")
+            elif len(parts) == 1:
+                yield parts[0]
             else:
-                lists.append(text.split(" "))
-        if len(self.known) > CACHED_PARTS:
-            self.known = {}
-        new = list({part for parts in lists for part in parts}.difference(self.known))
-        a = self.a.encode_batch_fast([" " + part for part in new], add_special_tokens=False)
-        b = self.b.encode(new, num_threads=1)
-        self.known.update((part, self._aligned(part, x.ids, y or self.space)) for part, x, y in zip(new, a, b))
-        for parts in lists:
-            found = [self.known[part] for part in parts]
-            if not found or None in found:
-                yield 0, 0, 0, b"", ""
+                n_a, n_b, n_groups, links, groups = zip(*parts)
+                yield Aligned(sum(n_a), sum(n_b), sum(n_groups), np.concatenate(links), ";".join(groups))
+
+    def _align(self, waiting: list[tuple[list, str]]) -> None:
+        """Add the alignment of each part to the list beside it, or none if B's tokens spell another text."""
+        targets, a_ids, b_ids = [], [], []
+        for (target, part), b in zip(waiting, self.b.encode([part for _, part in waiting], num_threads=1)):
+            b = b or self.space
+            if b"".join(map(self.b_bytes.__getitem__, b)) != b" " + part.encode():
+                target.append(None)
                 continue
-            n_a, links, groups = zip(*found)
-            links, groups = b"".join(links), ";".join(groups)
-            # A group of x and y tokens has x + y - 1 links, since no ends meet inside it.
-            n_groups = groups.count(";") + 1
-            yield sum(n_a), len(links) // 8 - sum(n_a) + n_groups, n_groups, links, groups
+            targets.append(target)
+            a_ids.append(self.a.encode(" " + part))
+            b_ids.append(b)
+        if not targets:
+            return
+        ids = [np.concatenate(a_ids).astype(np.int64), np.fromiter(chain.from_iterable(b_ids), np.int64)]
+        ends = [np.cumsum(sizes[each]) for sizes, each in zip((self.a_sizes, self.b_sizes), ids)]
+        first = [np.cumsum([0, *map(len, lists)]) for lists in (a_ids, b_ids)]  # where each part's tokens begin
+
+        # The shorter list leads. Both start each part at the same byte, so a value is searched from there.
+        short, long = (0, 1) if len(ids[0]) <= len(ids[1]) else (1, 0)
+        place = ranks(ends[short], ends[long], np.repeat(first[long][:-1], np.diff(first[short])))
+        common = [None, None]
+        common[short] = ends[long][place] == ends[short]
+        common[long] = np.zeros(len(ids[long]), bool)
+        common[long][place[common[short]]] = True
+
+        # A token overlaps all from where the one before it ended up to its own rank.
+        begin = np.concatenate([[0], (place + common[short])[:-1]])
+        count = place - begin + 1
+        until = np.cumsum(count)
+        linked = [None, None]
+        linked[short] = np.repeat(ids[short], count)
+        linked[long] = ids[long][np.arange(until[-1]) + np.repeat(begin - until + count, count)]
+        links = linked[0] * len(self.b_sizes) + linked[1]
+        link_ends = np.concatenate([[0], until])[first[short]]
+
+        # In writing, a group's A tokens stand behind all earlier groups' B tokens, and its B tokens behind its A tokens.
+        group = [np.cumsum(c) - c for c in common]
+        group_ends = [np.concatenate([[0], np.flatnonzero(c) + 1]) for c in common]
+        order = np.empty(len(ids[0]) + len(ids[1]), np.int64)
+        order[np.arange(len(ids[0])) + group_ends[1][group[0]]] = ids[0] + common[0] * len(self.a_sizes)
+        order[np.arange(len(ids[1])) + group_ends[0][group[1] + 1]] = ids[1] + common[1] * len(self.b_sizes) + 2 * len(self.a_sizes)
+        written = list(map(self.written.__getitem__, order.tolist()))
+        groups = np.concatenate([[0], np.cumsum(common[0])])[first[0]]
+        for i, target in enumerate(targets):
+            (a, a_end), (b, b_end) = first[0][i : i + 2].tolist(), first[1][i : i + 2].tolist()
+            target.append(Aligned(
+                a_end - a, b_end - b, int(groups[i + 1] - groups[i]), links[link_ends[i] : link_ends[i + 1]], "".join(written[a + b : a_end + b_end])[:-1]))
 
 
 @lru_cache(1)
@@ -158,8 +193,7 @@ def aligned(docs: DataFrame, a_path: str, b_path: str, keep_groups: bool = False
         aligner = shared_aligner(definition, model)
         for rows in small_batches(batches):
             n_a, n_b, n_groups, links, groups = zip(*aligner.align(rows["text"]))
-            ends = np.cumsum([0, *[len(each) // 8 for each in links]])
-            pairs = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(links), "<i8")))
+            pairs = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, links)]), pa.int32()), pa.array(np.concatenate(links)))
             digests = [hashlib.sha256(each.encode()).hexdigest() if each else "" for each in groups]
             counts = [pa.array(column, pa.int64()) for column in (n_a, n_b, n_groups)]
             yield pa.RecordBatch.from_arrays([pa.array(rows["doc_id"], key), *counts, pa.array(digests), pairs, *[pa.array(groups)] * keep_groups], names)
