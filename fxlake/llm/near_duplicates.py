@@ -29,7 +29,8 @@ PLACES = 32
 BLOCK = 100  # documents of a large family that are compared in one task
 SEEN_BY_ALL = 10  # documents of a large family that are compared with all others
 COLUMNS = 8192  # shingles per step when overlaps are counted
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
+SLICE = 16_384  # shingles of a text that are hashed for all places at once
 
 
 def least_matches(percent: int, places: int = PLACES, missed: float = 1e-5) -> int:
@@ -60,6 +61,14 @@ def _shingle_hashes(words: list[bytes], hashes: _WordHashes) -> np.ndarray:
     return np.unique(mixed * np.uint64(0xBF58476D1CE4E5B9))
 
 
+def _signature(found: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Smallest hash in each place; a very long text is gone through in slices."""
+    mixed, least = found ^ found >> np.uint64(32), np.full(len(factors), np.iinfo(np.uint64).max)
+    for start in range(0, len(mixed), SLICE):
+        least = np.minimum(least, (mixed[start : start + SLICE] * factors[:, None] >> np.uint64(8)).min(1))
+    return least.astype(np.int64)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = _WordHashes()
     factors = np.random.default_rng(5).integers(1, 2**63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -72,7 +81,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = _shingle_hashes(words, hashes) if words else np.empty(0, np.uint64)
             sizes.append(len(found))
             digests.append(xxhash.xxh3_128_digest(found.tobytes()) if words else None)
-            signatures.append(((found ^ found >> np.uint64(32)) * factors[:, None] >> np.uint64(8)).min(1).astype(np.int64) if words else None)
+            signatures.append(_signature(found, factors) if words else None)
         columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays([pa.array(rows["doc_id"]).cast(pa.int64()), *columns], ["doc_id", "n_shingles", "digest", "signature"])
 
@@ -151,8 +160,9 @@ def _compared(docs: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         return _links(group, percent)
 
+    # Stored first, so that few dealt documents go to the texts and not all texts through a shuffle.
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.join(dealt, "doc_id").groupBy("family", "low", "high").applyInPandas(compare, "a long, b long")
+    return texts.join(stored(dealt), "doc_id").groupBy("family", "low", "high").applyInPandas(compare, "a long, b long")
 
 
 def links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
