@@ -34,6 +34,7 @@ from fxlake.session import ship_package
 
 FREQUENT_PAIRS = 500_000
 LEAD = 16
+ROWS = 256  # texts whose links are looked up at once
 SLICE = 500_000  # characters that are aligned at once
 # Neither tokenizer has a token that goes on over a space after a visible character.
 CUT = re.compile(r"(?<=\S)(?= )")
@@ -231,7 +232,7 @@ def align(docs: DataFrame, a_path: str, b_path: str, keep_groups: bool = False)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = [np.append(column, 0) for column in frequent.value]
-        for batch in batches:
+        for batch in (whole.slice(start, ROWS) for whole in batches for start in range(0, whole.num_rows, ROWS)):
             lists = batch["links"]
             pairs, lengths = lists.flatten().to_numpy(zero_copy_only=False), np.diff(lists.offsets.to_numpy())
             at = np.searchsorted(known[:-1], pairs)
