@@ -185,3 +185,38 @@ def change_correlation(consensus_rows: DataFrame, min_dates: int = 30) -> DataFr
         "base", "quote_a", "quote_b", "observations",
         F.when(~F.isnan("correlation"), F.col("correlation")).alias("correlation"),
     )
+
+
+def strength_index(legs: DataFrame, dates: DataFrame, pivot: str = "EUR") -> DataFrame:
+    """Per date and currency, its move against the mean of all others, and the index that adds these up from 100.
+
+    ``legs`` has each currency's last rate on every calendar day from its
+    first to its last one; ``dates`` the days with any rate. The pivot itself
+    is present on all of them at rate 1. All groups are bounded by the
+    currencies or by the calendar.
+    """
+    present = legs.select(F.col("day").alias("date"), F.col("ccy").alias("currency"), "leg").join(dates, "date", "left_semi")
+    present = present.union(dates.select("date", F.lit(pivot), F.lit(1.0)))
+    in_order = Window.partitionBy("currency").orderBy("date")
+    that_day = Window.partitionBy("date")
+    moves = present.withColumn("move", F.ln(F.lag("leg").over(in_order) / F.col("leg")))
+    others = F.count("move").over(that_day) - 1
+    change = F.when(others > 0, F.col("move") - F.try_divide(F.sum("move").over(that_day) - F.col("move"), others))
+    return moves.withColumn("strength_change", change).select(
+        "date", "currency", "strength_change", (100 * F.exp(F.coalesce(F.sum("strength_change").over(in_order), F.lit(0.0)))).alias("strength_index")
+    )
+
+
+def without_providers(silver: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Every consensus rate that withdrawing providers (``provider_id``) changes or removes, before and after.
+
+    One row per pair and date for which a withdrawn provider has a rate, also
+    if the rate happens to stay the same.
+    """
+    marked = silver.join(withdrawn.select("provider_id", F.lit(True).alias("_out")), "provider_id", "left")
+    touched = marked.where("_out").select(*PAIR_DATE).distinct()
+    count_rate = lambda rows, name: consensus(rows).select(*PAIR_DATE, F.col("providers").alias(f"{name}_providers"), F.col("consensus_rate").alias(f"{name}_rate"))
+    rows = marked.join(touched, list(PAIR_DATE), "left_semi")
+    before, after = count_rate(rows.drop("_out"), "old"), count_rate(rows.where("_out is null").drop("_out"), "new")
+    return before.join(after, list(PAIR_DATE), "left").select(
+        *PAIR_DATE, "old_providers", "old_rate", F.coalesce("new_providers", F.lit(0)).cast("bigint").alias("new_providers"), "new_rate")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake import BUSINESS_KEY, SERIES
-from fxlake.functions import delay_hours, parse_iso_date, weekdays_between
-from fxlake.operators.cleaning import bounded_broadcast
+from fxlake.functions import delay_hours, parse_iso_date, rate_verdict, weekdays_between
+from fxlake.operators.cleaning import bounded_broadcast, normalized_key
 
 VERSION_ORDER = ("seq", "received_at", "msg_id")
 
@@ -170,3 +170,26 @@ def holiday_fixings(silver: DataFrame, holidays: DataFrame) -> DataFrame:
         F.coalesce("closed_base", F.lit(False)).alias("closed_base"),
         F.coalesce("closed_quote", F.lit(False)).alias("closed_quote"),
     )
+
+
+def delivery_failures(feed: DataFrame, max_share: float = 0.05) -> DataFrame:
+    """Checks that more than ``max_share`` of a UTC day's arrivals fail, one row per day and check.
+
+    The checks are missing_values, duplicates (rows beyond one per business
+    key), dates and rates. Rows with the same key fold together before any
+    shuffle.
+    """
+    fails = {
+        "missing_values": F.greatest(*[F.col(c).isNull() for c in ("base", "quote", "date", "rate")]),
+        "dates": F.col("date").isNotNull() & parse_iso_date("date").isNull(),
+        "rates": F.col("rate").isNotNull() & (rate_verdict("rate") != "valid"),
+    }
+    keyed = normalized_key(feed.select("*", *[f.alias(f"_{name}") for name, f in fails.items()]))
+    day = F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())).alias("load_date")
+    per_key = keyed.groupBy(day, "provider_id", "base", "quote", "date").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(f"_{name}").alias(name) for name in fails])
+    per_day = per_key.groupBy("load_date").agg(
+        F.sum("rows").alias("row_count"), (F.sum("rows") - F.count(F.lit(1))).alias("duplicates"), *[F.sum(name).alias(name) for name in fails])
+    checks = per_day.unpivot(["load_date", "row_count"], ["missing_values", "duplicates", "dates", "rates"], "check_name", "failed_rows")
+    share = F.col("failed_rows") / F.col("row_count")
+    return checks.where(share > max_share).select("load_date", "check_name", "row_count", "failed_rows", share.alias("failed_share"))

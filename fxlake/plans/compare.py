@@ -15,7 +15,7 @@ import math
 import numpy as np
 import pandas as pd
 
-from fxlake.sources.inputs import INPUT_TABLES, table_path
+from fxlake.sources.inputs import SCHEMAS, table_path
 
 
 def duckdb_result(source_dir: str, sql: str) -> pd.DataFrame:
@@ -23,7 +23,7 @@ def duckdb_result(source_dir: str, sql: str) -> pd.DataFrame:
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(source_dir, name)}')")
     return con.execute(sql).df()
 

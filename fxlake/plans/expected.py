@@ -14,7 +14,8 @@ from pathlib import Path
 _HERE = Path(__file__).parent / "sql"
 
 # Layer definitions in dependency order; a query's SQL may use any of them.
-_LAYERS = ("checked", "silver", "analysis", "latest", "consensus", "legs", "unique_valid", "converted_requests")
+_LAYERS = ("checked", "silver", "analysis", "latest", "consensus", "legs", "unique_valid", "converted_requests",
+           "answered_requests", "answered_records")
 
 # Query name -> file computing it.
 _QUERIES = {
@@ -88,6 +89,14 @@ _QUERIES = {
     "stream_large_move_alerts": "move_alerts",
     "stream_hourly_arrivals": "hourly_arrivals",
     "export_gold_folders": "export_partitions",
+    "source_latest_rates": "latest_api_records",
+    "refresh_from_api": "api_analysis_rows",
+    "silver_backfill_from_api": "completed_silver",
+    "account_revaluation": "valued_positions",
+    "account_value_at_risk": "risk_of_positions",
+    "currency_strength_index": "strength_rows",
+    "withdraw_suspended_providers": "withdrawn_rates",
+    "quality_failure_alerts": "failed_deliveries",
 }
 
 # Queries whose row order is part of the result.

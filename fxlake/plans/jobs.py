@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from fxlake import BUSINESS_KEY
 from fxlake.operators import (
-    analytics, cleaning, consensus, conversions, feed_audits, graphs, models, quality, series, sketches,
+    accounts, analytics, cleaning, consensus, conversions, feed_audits, graphs, models, quality, series, sketches,
 )
 from fxlake.plans import incremental, layers, notifications, refresh, reports
-from fxlake.sources import inputs, jdbc, payloads
+from fxlake.sources import api, inputs, jdbc, payloads
 from fxlake.sources.store import TableStore
 from fxlake.streaming import feed as feed_streams
 
@@ -269,6 +269,56 @@ def daily_conversion_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return conversions.daily_totals(_converted(spark, source_dir))
 
 
+def _valued_positions(spark: SparkSession, source_dir: str, as_of=None) -> tuple[DataFrame, DataFrame, dt.date | None]:
+    """Every account's positions valued on ``as_of``, the stored daily euro legs, and that day (default: the newest with a euro rate)."""
+    requests, currencies = inputs.conversion_requests(spark, source_dir), inputs.currencies(spark, source_dir)
+    until = F.greatest(requests.select(F.max("value_date")).scalar(), F.lit(as_of).cast("date"))
+    store = TableStore.from_session(spark)
+    legs = store.write(conversions.daily_legs(consensus_rates(spark, source_dir), until), "daily_euro_legs")
+    as_of = as_of or legs.agg(F.max("leg_date")).first()[0]
+    day = F.lit(as_of).cast("date")
+    converted = conversions.convert(requests, legs, currencies, keep=("account_id", "amount_minor")).where(F.col("value_date") <= day)
+    return accounts.revalue(accounts.positions(converted), legs, currencies, day), legs, as_of
+
+
+def account_revaluation(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """What every account's open currency positions are worth on ``as_of``, in euros."""
+    return _valued_positions(spark, source_dir, as_of)[0]
+
+
+def account_value_at_risk(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None, n: int = 250) -> DataFrame:
+    """How much each account could lose in a day, from the moves of the last ``n`` days with rates."""
+    valued, legs, as_of = _valued_positions(spark, source_dir, as_of)
+    store = TableStore.from_session(spark)
+    dates = legs.where("day = leg_date").select(F.col("day").alias("date")).distinct()
+    days = store.write(accounts.past_days(dates, F.lit(as_of).cast("date"), n), "risk_days")
+    return accounts.value_at_risk(valued, accounts.past_moves(days, legs), days.count())
+
+
+def currency_strength_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How strong each currency has been against all others, as one index per currency."""
+    legs = conversions.daily_legs(consensus_rates(spark, source_dir), F.lit(None).cast("date"))
+    legs = TableStore.from_session(spark).write(legs, "quoted_euro_legs")
+    return consensus.strength_index(legs, legs.where("day = leg_date").select(F.col("day").alias("date")).distinct())
+
+
+def withdraw_suspended_providers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild Silver and Gold without suspended providers; report the consensus rates that this changes or removes.
+
+    Silver is built from the feed each time, so a provider that is active
+    again comes back with all its rates.
+    """
+    store = TableStore.from_session(spark)
+    silver = silver_build(spark, source_dir)
+    suspended = inputs.providers(spark, source_dir).where(F.lower(F.trim("status")) == "suspended").select("provider_id").distinct()
+    changes = store.write(consensus.without_providers(silver, suspended), "withdrawn_rates")
+    remaining = store.write(store.read(layers.SILVER).join(suspended, "provider_id", "left_anti"), layers.SILVER)
+    analysis = layers.build_analysis(store, remaining.select(*series.SILVER_COLUMNS))
+    layers.build_summary(store, analysis)
+    layers.build_movers(store, layers.build_latest(store, analysis))
+    return changes
+
+
 def conversion_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     return graphs.conversion_paths(consensus_rates(spark, source_dir))
 
@@ -408,6 +458,43 @@ def api_feed_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     return payloads.reconcile_with_feed(api, clean_rates(spark, source_dir))
 
 
+def _api_tables(spark: SparkSession) -> TableStore:
+    """Tables fed by the API stand beside those fed by the provider feed and never replace them."""
+    return TableStore(spark, f"{TableStore.from_session(spark).root}-from-api")
+
+
+def source_latest_rates(spark: SparkSession, source_dir: str, answers: api.Answers | None = None, max_attempts: int = api.MAX_ATTEMPTS) -> DataFrame:
+    """Ask for the latest rates of all planned requests, store the replies and decode the usable ones.
+
+    Calls are answered from the stored ``api_replay`` table unless ``answers``
+    names another source, such as :func:`fxlake.sources.api.ask`.
+    """
+    requests = inputs.rate_requests(spark, source_dir).where(F.col("from_date").isNull())
+    responses = api.store_replies(_api_tables(spark), requests, answers or _recorded_answers(spark, source_dir, max_attempts))
+    rows = payloads.decode(responses.where(F.col("status") == 200), keep=("provider_id",))
+    return rows.select(F.col("response_id").alias("request_id"), "position", "provider_id", "base", "date", "quote", "rate")
+
+
+def _recorded_answers(spark: SparkSession, source_dir: str, max_attempts: int) -> api.Answers:
+    return lambda urls: api.replayed(urls, inputs.api_replay(spark, source_dir), max_attempts)
+
+
+def refresh_from_api(
+    spark: SparkSession, source_dir: str, run_at=None, answers: api.Answers | None = None, max_attempts: int = api.MAX_ATTEMPTS
+) -> DataFrame:
+    """The daily job: ask the API, store the replies, build all layers from them; returns the analysis rows."""
+    return refresh.refresh_from_api(
+        _api_tables(spark), inputs.rate_requests(spark, source_dir), answers or _recorded_answers(spark, source_dir, max_attempts),
+        inputs.currencies(spark, source_dir), run_at,
+    )
+
+
+def silver_backfill_from_api(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver rates, completed with the API's for business keys that the feed lacks; stored as ``silver_completed``."""
+    rates = payloads.api_rates(inputs.responses(spark, source_dir), inputs.currencies(spark, source_dir))
+    return TableStore.from_session(spark).write(payloads.completed_with_api(clean_rates(spark, source_dir), rates), "silver_completed")
+
+
 # ---------------------------------------------------------------- refreshes and exports
 
 def full_refresh(spark: SparkSession, source_dir: str, run_at=None, connection=None) -> DataFrame:
@@ -462,6 +549,14 @@ def large_move_alerts(spark: SparkSession, source_dir: str, threshold_pct: float
     return alerts
 
 
+def quality_failure_alerts(spark: SparkSession, source_dir: str, max_share: float = 0.05) -> DataFrame:
+    """Deliveries that fail a data-quality check; each is sent to the notification outbox once."""
+    store = TableStore.from_session(spark)
+    alerts = store.write(feed_audits.delivery_failures(inputs.feed(spark, source_dir), max_share), "quality_failures")
+    notifications.deliver_once(store, alerts, "quality_outbox", ("load_date", "check_name"))
+    return alerts
+
+
 # ---------------------------------------------------------------- database publishing
 
 def publish_gold_tables(spark: SparkSession, source_dir: str, connection) -> DataFrame:

@@ -74,11 +74,16 @@ def build_silver(
     )
     silver = store.write(rows, SILVER).select(*series.SILVER_COLUMNS)
     if audit:
-        audits = store.write(quality.audit_rows(silver, ("provider_id", "base", "quote", "date")), SILVER_AUDIT)
-        log.info("silver audits: %s", [tuple(r) for r in audits.collect()])
+        audit_silver(store, silver)
     return silver
 
 
+def audit_silver(store: TableStore, silver: DataFrame) -> None:
+    """Store and log the NULL profile and the duplicate audit of the Silver rows."""
+    audits = store.write(quality.audit_rows(silver, ("provider_id", "base", "quote", "date")), SILVER_AUDIT)
+    log.info("silver audits: %s", [tuple(r) for r in audits.collect()])
+
+
 def build_analysis(store: TableStore, silver: DataFrame) -> DataFrame:
     return store.write(series.with_changes(silver), ANALYSIS)
 

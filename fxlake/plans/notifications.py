@@ -39,3 +39,15 @@ def deliver_new(store: TableStore, alerts: DataFrame, outbox: str, event: str =
     key = hashlib.sha256(f"{event}:{digest['n']}:{digest['s']}".encode()).hexdigest()[:24]
     store.append(fresh, outbox, key)
     return fresh
+
+
+def deliver_once(store: TableStore, alerts: DataFrame, outbox: str, key: tuple[str, ...]) -> DataFrame:
+    """Append the stored ``alerts`` whose ``key`` the outbox doesn't hold yet; return the outbox rows added."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in alerts.dtypes)
+    fresh = alerts.join(store.read_appended(outbox, schema).select(*key), list(key), "left_anti").select(*alerts.columns)
+    digest = fresh.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*key)).alias("h")).first()
+    if not digest["n"]:
+        return fresh.limit(0)
+    batch = hashlib.sha256(f"{digest['n']}:{digest['h']}".encode()).hexdigest()[:24]
+    store.append(fresh, outbox, batch)
+    return store.read_appended(outbox, schema).join(fresh.select(*key), list(key), "left_semi")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fxlake.operators import quality, series
 from fxlake.plans import layers
-from fxlake.sources import jdbc, payloads
+from fxlake.sources import api, jdbc, payloads
 from fxlake.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -88,6 +88,29 @@ def full_refresh(
     return out
 
 
+def refresh_from_api(store: TableStore, requests: DataFrame, answers: api.Answers, currencies: DataFrame, run_at=None) -> DataFrame:
+    """The daily job from the API to the Gold tables; returns the stored analysis rows.
+
+    All requests are answered and the replies stored first. Without a usable
+    one the run stops before any table is replaced. Overlapping requests give
+    each business key once, from the latest request. Without ``run_at`` the
+    run is stamped with the newest request time.
+    """
+    responses = api.store_replies(store, requests, answers)
+    if payloads.response_audit(responses).where("ok").isEmpty():
+        raise layers.NoUsableReplies("no usable API reply; no table was replaced")
+    run_at = run_at or requests.agg(F.max("requested_at")).first()[0]
+    layers.build_snapshot(store, responses, currencies, run_at)
+    layers.build_bronze(store, responses)
+    rates = payloads.api_rates(responses, currencies)
+    silver = store.write(rates.select("provider_id", "base", "date", "quote", F.col("api_rate").alias("rate"), layers.run_at_column(run_at).alias("extracted_at")), layers.SILVER)
+    layers.audit_silver(store, silver)
+    analysis = layers.build_analysis(store, silver)
+    layers.build_summary(store, analysis)
+    layers.build_movers(store, layers.build_latest(store, analysis))
+    return analysis
+
+
 def export_gold(target: str, spark: SparkSession, analysis: DataFrame) -> DataFrame:
     """Write analysis rows to the Parquet folder ``target``, partitioned by base and year; report each partition.
 

@@ -10,10 +10,10 @@ sides AS (
     (SELECT minor_units FROM currencies WHERE code = r.from_ccy) AS fu, (SELECT minor_units FROM currencies WHERE code = r.to_ccy) AS tu
   FROM req r),
 priced AS (
-  SELECT *, value_date IS NOT NULL AND fu IS NOT NULL AND tu IS NOT NULL AND from_leg IS NOT NULL AND to_leg IS NOT NULL AS ok FROM sides)
+  SELECT *, value_date IS NOT NULL AND fu IS NOT NULL AND tu IS NOT NULL AND (from_ccy = to_ccy OR (from_leg IS NOT NULL AND to_leg IS NOT NULL)) AS ok FROM sides)
 SELECT request_id, from_ccy, to_ccy,
   CASE WHEN ok THEN CASE WHEN from_ccy = to_ccy THEN 1.0 ELSE to_leg / from_leg END END AS rate,
-  CASE WHEN ok THEN least(from_date, to_date) END AS rate_date,
+  CASE WHEN ok THEN coalesce(least(from_date, to_date), value_date) END AS rate_date,
   CASE WHEN ok THEN CAST(round(amount_minor * (CASE WHEN from_ccy = to_ccy THEN 1.0 ELSE to_leg / from_leg END) * pow(10.0, tu - fu)) AS BIGINT) END AS converted_minor,
   value_date
 FROM priced

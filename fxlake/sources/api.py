@@ -1,13 +1,13 @@
-"""Rate API ingestion on executors.
-
-Requests are rows of a DataFrame, one per provider, base and group of quotes,
-so Spark spreads the calls over tasks and the number of partitions caps the
-concurrency. ``mapInPandas`` calls a ``transport(url) -> (status, body)`` for
-each request with bounded retries on transient failures (no status, 429 or
-5xx). The transport is injectable: the default uses the standard library's
-HTTP client with a timeout. :func:`store_replies` calls the API once and keeps
-the replies in the form that the layer builds read, so no later action calls
-it again.
+"""The rate API: which calls a set of requests needs, their replies, and how those are stored.
+
+Requests are rows of a DataFrame. Requests with the same address share its
+calls. A call that fails, or is answered with status 429 or 5xx, is repeated up
+to a limit; any other answer is final, and no further call is made. Replies
+are stored once, with address, attempt and status, before anything is decoded,
+so no later step calls the API again.
+
+Where replies come from is a parameter: :func:`ask` calls the API on executors,
+:func:`replayed` looks calls up in a table that recorded them.
 """
 
 from __future__ import annotations
@@ -15,25 +15,25 @@ from __future__ import annotations
 import datetime as dt
 import time
 import urllib.error
-import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxlake.functions import normalize_code
 from fxlake.session import ship_package
+from fxlake.sources.inputs import API_REPLAY_SCHEMA as REPLY_SCHEMA
+from fxlake.sources.inputs import RATE_REQUESTS_SCHEMA as REQUEST_SCHEMA
 from fxlake.sources.store import TableStore
 
 Transport = Callable[[str], "tuple[int | None, str | None]"]
+Answers = Callable[[DataFrame], DataFrame]  # from distinct ``url`` to REPLY_SCHEMA
 
-REQUEST_SCHEMA = "provider_id BIGINT, base STRING, quotes STRING, from_date STRING"
-REPLY_SCHEMA = (
-    "provider_id BIGINT, base STRING, quotes STRING, from_date STRING, url STRING, "
-    "requested_at TIMESTAMP, status INT, body STRING, attempts INT"
-)
-RETRYABLE = frozenset({429, 500, 502, 503, 504})
+MAX_ATTEMPTS = 4
+REPLIES = "api_replies"
 
 
 def http_transport(timeout: float = 30.0) -> Transport:
@@ -51,95 +51,74 @@ def http_transport(timeout: float = 30.0) -> Transport:
     return get
 
 
-def request_url(endpoint: str, provider_id, base: str, quotes: str, from_date: str | None) -> str:
-    params = {"provider": str(provider_id), "base": base, "quotes": quotes}
-    if from_date:
-        params["from"] = from_date
-    return f"{endpoint}?{urllib.parse.urlencode(params)}"
-
-
-def split_quotes(quotes: list[str], group_size: int) -> list[str]:
-    """Comma-joined groups of at most ``group_size`` quotes, in the given order."""
-    clean = [q.strip().upper() for q in quotes if q and q.strip()]
-    return [",".join(clean[i:i + group_size]) for i in range(0, len(clean), group_size)]
-
-
-def _call_all(endpoint: str, transport: Transport, retries: int, backoff: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                url = request_url(endpoint, row.provider_id, row.base, row.quotes, row.from_date)
-                attempts, status, body = 0, None, None
-                while True:
-                    attempts += 1
-                    status, body = transport(url)
-                    if status is not None and status not in RETRYABLE:
-                        break
-                    if attempts > retries:
-                        break
-                    if backoff > 0:
-                        time.sleep(backoff * 2 ** (attempts - 1))
-                out.append({
-                    "provider_id": row.provider_id, "base": row.base, "quotes": row.quotes,
-                    "from_date": row.from_date, "url": url,
-                    "requested_at": pd.Timestamp(dt.datetime.now(dt.timezone.utc)).tz_localize(None),
-                    "status": status, "body": body, "attempts": attempts,
-                })
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in REPLY_SCHEMA.split(", ")]).astype(
-                {"status": "Int32", "attempts": "int32"}
-            )
-
-    return run
-
-
-def fetch(
-    requests: DataFrame,
-    endpoint: str,
-    transport: Transport | None = None,
-    retries: int = 3,
-    backoff: float = 0.5,
-    max_concurrency: int | None = None,
+def with_url(requests: DataFrame) -> DataFrame:
+    """Requests with their full address; codes are trimmed and upper-cased, NULL quotes left out."""
+    quotes = F.array_join(F.transform(F.filter("quotes", lambda q: q.isNotNull()), normalize_code), ",")
+    start = F.coalesce(F.concat(F.lit("from="), F.date_format("from_date", "yyyy-MM-dd"), F.lit("&")), F.lit(""))
+    url = F.concat("endpoint", F.lit("?"), start, F.lit("base="), normalize_code("base"), F.lit("&quotes="), F.coalesce(quotes, F.lit("")))
+    return requests.withColumn("url", url)
+
+
+def is_final(status: int | None) -> bool:
+    return status is not None and status != 429 and not 500 <= status <= 599
+
+
+def _call(batches: Iterator[pd.DataFrame], transport: Transport, max_attempts: int, backoff: float) -> Iterator[pd.DataFrame]:
+    for urls in batches:
+        replies = []
+        for url in urls["url"]:
+            for attempt in range(1, max_attempts + 1):
+                status, body = transport(url)
+                if is_final(status):
+                    break
+                if backoff and attempt < max_attempts:
+                    time.sleep(backoff * 2 ** (attempt - 1))
+            replies.append((url, attempt, status, body))
+        yield pd.DataFrame(replies, columns=["url", "attempt", "status", "body"]).astype({"attempt": "int32", "status": "Int32"})
+
+
+def ask(
+    urls: DataFrame, transport: Transport | None = None, max_attempts: int = MAX_ATTEMPTS, backoff: float = 0.5, concurrency: int = 8
 ) -> DataFrame:
-    """Call the API once per request row on executors; one reply row per request.
+    """Call each address on executors until it gives a final answer; ``concurrency`` tasks call at once."""
+    ship_package(urls.sparkSession)
+    call = partial(_call, transport=transport or http_transport(), max_attempts=max_attempts, backoff=backoff)
+    return urls.select("url").repartition(concurrency, "url").mapInPandas(call, REPLY_SCHEMA)
+
+
+def replayed(urls: DataFrame, recorded: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The replies that :func:`ask` would get if call n of an address were answered by its recorded attempt n.
 
-    ``requests`` has provider_id, base, quotes (comma-joined) and from_date
-    (NULL for latest rates). ``max_concurrency`` bounds the number of tasks
-    calling at once.
+    A call that was not recorded fails. The reply is the first final answer,
+    else whatever the last permitted call gave.
     """
-    ship_package(requests.sparkSession)
-    rows = requests.select(
-        F.col("provider_id").cast("bigint"), "base", "quotes", F.col("from_date").cast("string")
-    )
-    if max_concurrency:
-        rows = rows.repartition(max_concurrency)
-    return rows.mapInPandas(_call_all(endpoint, transport or http_transport(), retries, backoff), REPLY_SCHEMA)
+    status = F.col("status")
+    final = F.coalesce((status != 429) & ~status.between(500, 599), F.lit(False))
+    last_made = recorded.where(F.col("attempt").between(1, max_attempts) & (final | (F.col("attempt") == max_attempts)))
+    replies = last_made.groupBy("url").agg(F.min(F.struct("attempt", "status", "body")).alias("r"))
+    return urls.join(replies, "url", "left").select(
+        "url", F.coalesce("r.attempt", F.lit(max_attempts)).alias("attempt"), "r.status", "r.body")
 
 
-def store_replies(store: TableStore, replies: DataFrame, name: str = "rate_responses") -> DataFrame:
-    """Store fetched replies with a ``response_id`` each, and return the stored rows.
+def store_replies(store: TableStore, requests: DataFrame, answers: Answers) -> DataFrame:
+    """Get and store one reply per distinct address, and return each request with the stored reply to it.
 
-    The id is a hash of the request and its time, so it is the same wherever
-    the stored reply is decoded.
+    The rows have the form of stored API responses: ``response_id`` is the
+    request's id. Requests without an endpoint or base have no address and get no reply.
     """
-    return store.write(
-        replies.select(
-            F.xxhash64("url", "requested_at").alias("response_id"), "provider_id", "base", "quotes", "from_date",
-            "requested_at", "status", "body",
-        ),
-        name,
+    requests = with_url(requests).where(F.col("url").isNotNull())
+    replies = store.write(answers(requests.select("url").distinct()), REPLIES)
+    return requests.join(replies, "url").select(
+        F.col("request_id").alias("response_id"), "provider_id", "base", F.array_join("quotes", ",").alias("quotes"),
+        F.col("from_date").cast("string").alias("from_date"), "requested_at", "status", "body",
     )
 
 
-def latest_requests(spark: SparkSession, provider_id: int, base: str, quotes: list[str], group_size: int = 10) -> DataFrame:
-    """Request rows for the latest rates of ``base`` against ``quotes``, one per quote group."""
-    rows = [(provider_id, base.strip().upper(), q, None) for q in split_quotes(quotes, group_size)]
-    return spark.createDataFrame(rows, REQUEST_SCHEMA)
-
-
-def history_requests(
-    spark: SparkSession, provider_id: int, base: str, quotes: list[str], start: str, group_size: int = 1
+def plan_requests(
+    spark: SparkSession, provider_id: int, endpoint: str, base: str, quotes: list[str], start: dt.date | None = None,
+    group_size: int = 10, requested_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """Request rows for all rates from ``start`` onward, split by series (one quote per request by default)."""
-    rows = [(provider_id, base.strip().upper(), q, start) for q in split_quotes(quotes, group_size)]
-    return spark.createDataFrame(rows, REQUEST_SCHEMA)
+    """Requests for the rates of ``base``: the latest ones, or all from ``start`` on; one per group of quotes."""
+    at = requested_at or dt.datetime.now(dt.timezone.utc)
+    groups = [quotes[i : i + group_size] for i in range(0, len(quotes), group_size)]
+    return spark.createDataFrame([(i, provider_id, endpoint, base, group, start, at) for i, group in enumerate(groups)], REQUEST_SCHEMA)

@@ -30,6 +30,12 @@ REQUESTS_SCHEMA = (
     "from_ccy STRING, to_ccy STRING, amount_minor BIGINT"
 )
 
+RATE_REQUESTS_SCHEMA = (
+    "request_id BIGINT, provider_id BIGINT, endpoint STRING, base STRING, quotes ARRAY<STRING>, from_date DATE, "
+    "requested_at TIMESTAMP"
+)
+API_REPLAY_SCHEMA = "url STRING, attempt INT, status INT, body STRING"
+
 SCHEMAS = {
     "currencies": CURRENCIES_SCHEMA,
     "market_holidays": HOLIDAYS_SCHEMA,
@@ -37,9 +43,12 @@ SCHEMAS = {
     "fx_observations": FEED_SCHEMA,
     "rate_responses": RESPONSES_SCHEMA,
     "conversion_requests": REQUESTS_SCHEMA,
+    "rate_requests": RATE_REQUESTS_SCHEMA,
+    "api_replay": API_REPLAY_SCHEMA,
 }
 
-INPUT_TABLES = tuple(SCHEMAS)
+# Tables that feeds and users fill; planned requests and recorded calls are not among them.
+INPUT_TABLES = tuple(name for name in SCHEMAS if name not in ("rate_requests", "api_replay"))
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -103,5 +112,13 @@ def providers(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_input(spark, source_dir, "providers")
 
 
+def rate_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_input(spark, source_dir, "rate_requests")
+
+
+def api_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_input(spark, source_dir, "api_replay")
+
+
 def conversion_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_input(spark, source_dir, "conversion_requests")

@@ -46,7 +46,7 @@ def decode(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     arrays = responses.where(record_count().isNotNull()).select(
         "response_id", *keep, F.from_json(F.col("body"), RECORDS).alias("_records")
-    ).where(F.col("_records").isNotNull())
+    ).where(F.col("_records").isNotNull() & ~F.exists("_records", F.isnull))
     return arrays.select("response_id", *keep, F.posexplode("_records").alias("_pos", "_rec")).select(
         "response_id", (F.col("_pos") + 1).cast("int").alias("position"), *keep,
         F.col("_rec.base").alias("base"), F.col("_rec.date").alias("date"),
@@ -104,6 +104,14 @@ def api_rates(responses: DataFrame, currencies: DataFrame) -> DataFrame:
     )
 
 
+def completed_with_api(silver: DataFrame, api: DataFrame) -> DataFrame:
+    """Every business key of either side once: the feed's rate where it has one, else the API's."""
+    key = ["provider_id", "base", "quote", "date"]
+    both = silver.select(*key, "rate").join(api.select(*key, "api_rate"), key, "full")
+    source = F.when(F.col("rate").isNotNull(), "feed").otherwise("api")
+    return both.select(*key, F.coalesce("rate", "api_rate").alias("rate"), source.alias("source"))
+
+
 def reconcile_with_feed(api: DataFrame, silver: DataFrame) -> DataFrame:
     """Keys present both in the API history and the clean feed, with the relative difference."""
     feed = silver.select("provider_id", "base", "quote", "date", F.col("rate").alias("feed_rate"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from fxlake.plans import layers
+from fxlake.plans import layers, refresh
 from fxlake.sources import api, payloads
 from fxlake.sources.inputs import CURRENCIES_SCHEMA, RESPONSES_SCHEMA
 from fxlake.sources.store import TableStore
@@ -51,46 +52,59 @@ def test_snapshot_takes_newest_valid_record(spark):
     assert [(r.quote, r.date.isoformat(), r.rate) for r in snap] == [("USD", "2025-01-09", 1.05)]
 
 
-def test_fetch_retries_transient_failures(spark):
-    calls = {}
-
+def test_calls_are_repeated_until_a_final_answer(spark, tmp_path):
     def transport(url):
-        # Made-up service: the first call for each URL is rate limited.
-        n = calls.get(url, 0)
-        calls[url] = n + 1
-        return (429, "{}") if n == 0 else (200, "[]")
+        # Made-up service: answers each address by the number of earlier calls noted in its file.
+        log = tmp_path / url
+        n = len(log.read_text()) if log.exists() else 0
+        log.write_text("." * (n + 1))
+        return {"busy": [(429, "{}"), (503, None), (200, "[]")], "gone": [(404, "no")], "down": [(None, None)] * 9}[url][n]
 
-    reqs = api.history_requests(spark, 7, "eur", ["usd", "jpy", " chf"], "2025-01-01")
-    got = api.fetch(reqs, "https://rates.invalid/v1", transport, retries=2, backoff=0.0, max_concurrency=2).collect()
-    assert sorted(r.quotes for r in got) == ["CHF", "JPY", "USD"]
-    # Each executor task holds its own copy of the transport, so the retry shows in each reply.
-    assert all(r.status == 200 and r.attempts == 2 for r in got)
+    urls = spark.createDataFrame([("busy",), ("gone",), ("down",)], "url string")
+    got = {r.url: (r.attempt, r.status, r.body) for r in api.ask(urls, transport, max_attempts=4, backoff=0.0, concurrency=2).collect()}
+    assert got == {"busy": (3, 200, "[]"), "gone": (1, 404, "no"), "down": (4, None, None)}
+    assert {name: len((tmp_path / name).read_text()) for name in got} == {"busy": 3, "gone": 1, "down": 4}
 
 
-def test_fetch_gives_up_after_bounded_retries(spark):
-    reqs = api.latest_requests(spark, 7, "EUR", ["USD"])
-    got = api.fetch(reqs, "https://rates.invalid/v1", lambda url: (None, None), retries=3, backoff=0.0).first()
-    assert got.status is None and got.attempts == 4
+def test_recorded_calls_give_the_reply_that_calling_would(spark):
+    # Made-up calls: one succeeds late, one never, one is final at once though better rows follow, one was not recorded.
+    calls = [("late", 1, 503, None), ("late", 2, None, None), ("late", 3, 200, "[1]"), ("late", 3, 200, "[1]"), ("late", 4, 200, "[2]"),
+             ("never", 4, 500, "x"), ("never", 5, 200, "[]"), ("final", 1, 404, "no"), ("final", 2, 200, "[]")]
+    recorded = spark.createDataFrame(calls, api.REPLY_SCHEMA)
+    urls = spark.createDataFrame([(u,) for u in ("late", "never", "final", "unknown")], "url string")
+    got = {r.url: (r.attempt, r.status, r.body) for r in api.replayed(urls, recorded).collect()}
+    assert got == {"late": (3, 200, "[1]"), "never": (4, 500, "x"), "final": (1, 404, "no"), "unknown": (4, None, None)}
 
 
-def test_fetched_replies_feed_the_tables_with_one_call_each(spark, fresh_tables, tmp_path):
-    calls = tmp_path / "calls"
+def test_requests_with_one_address_share_its_reply(spark, fresh_tables):
+    requests = api.plan_requests(spark, 7, "https://rates.invalid/v2", " eur", ["usd ", None, "JPY"], dt.date(2025, 1, 1), requested_at=T)
+    requests = requests.union(requests.selectExpr("request_id + 5", "8", "endpoint", "'EUR'", "array('USD', 'jpy')", "from_date", "requested_at"))
+    asked = []
+
+    def answers(urls):
+        asked.extend(r.url for r in urls.collect())
+        return urls.selectExpr("url", "1 AS attempt", "200 AS status", """'[{"date":"2025-01-09","base":"EUR","quote":"USD","rate":1.05}]' AS body""")
+
+    responses = api.store_replies(TableStore.from_session(spark), requests, answers)
+    assert asked == ["https://rates.invalid/v2?from=2025-01-01&base=EUR&quotes=USD,JPY"]
+    assert sorted((r.response_id, r.provider_id, r.rate) for r in payloads.decode(responses, keep=("provider_id",)).collect()) == [(0, 7, 1.05), (5, 8, 1.05)]
 
-    def transport(url):
-        # Made-up service: answers every request with one rate and notes the call.
-        with open(calls, "a") as log:
-            log.write(url + "\n")
-        return 200, '[{"date":"2025-01-09","base":"EUR","quote":"USD","rate":1.05}]'
 
+def test_a_run_without_usable_replies_replaces_nothing(spark, fresh_tables):
     store = TableStore.from_session(spark)
-    requests = api.latest_requests(spark, 7, "EUR", ["USD"]).union(api.history_requests(spark, 7, "EUR", ["USD"], "2025-01-01"))
-    stored = api.store_replies(store, api.fetch(requests, "https://rates.invalid/v1", transport))
     currencies = spark.createDataFrame([(c, 2, "x", dt.date(1990, 1, 1), None) for c in ("EUR", "USD")], CURRENCIES_SCHEMA)
-    assert [r.rate for r in layers.build_bronze(store, stored).collect()] == [1.05]
-    assert [r.rate for r in layers.build_snapshot(store, stored, currencies).collect()] == [1.05]
-    assert len({r.response_id for r in stored.collect()}) == 2
-    urls = calls.read_text().split()
-    assert len(urls) == len(set(urls)) == 2
+    requests = api.plan_requests(spark, 7, "https://rates.invalid/v2", "EUR", ["USD"], dt.date(2025, 1, 1), requested_at=T)
+    # Made-up replies: first two rates, then a truncated array.
+    answer = lambda body: lambda urls: urls.select("url", F.lit(1).alias("attempt"), F.lit(200).alias("status"), F.lit(body).alias("body"))
+    good = answer('[{"date":"2025-01-08","base":"EUR","quote":"USD","rate":1},{"date":"2025-01-09","base":"EUR","quote":"USD","rate":1.5}]')
+    for _ in range(2):
+        rows = refresh.refresh_from_api(store, requests, good, currencies, T).orderBy("date").collect()
+        assert [(r.rate, r.daily_change_pct) for r in rows] == [(1.0, None), (1.5, 50.0)]
+    before = {name: store.versions(name) for name in (layers.BRONZE, layers.SILVER, layers.ANALYSIS, layers.MOVERS)}
+    with pytest.raises(layers.NoUsableReplies):
+        refresh.refresh_from_api(store, requests, answer('[{"date":"2025-01-08","ba'), currencies, T)
+    assert before == {name: store.versions(name) for name in before}
+    assert store.read(layers.MOVERS).count() == 1
 
 
 def test_connection_hides_secrets():
