@@ -34,7 +34,6 @@ from fxlake.session import ship_package
 
 FREQUENT_PAIRS = 500_000
 LEAD = 16
-ROWS = 256  # texts whose links are looked up at once
 SLICE = 500_000  # characters that are aligned at once
 # Neither tokenizer has a token that goes on over a space after a visible character.
 CUT = re.compile(r"(?<=\S)(?= )")
@@ -219,36 +218,15 @@ def align(docs: DataFrame, a_path: str, b_path: str, keep_groups: bool = False)
     its B id, ties included; and ``count_sum``, how often the pairs of all
     links occur in the corpus. Rows may repeat; each counts.
 
-    Frequent pairs are looked up in each task. Any other pairs, whose number
-    grows with the corpus, are joined with the stored counts.
+    Frequent pairs, never more than ``FREQUENT_PAIRS``, are sent to every task.
+    Any others, whose number grows with the corpus, are joined with the stored counts.
     """
-    spark = docs.sparkSession
     b_size = SentencePieceProcessor(model_file=b_path).get_piece_size()
-    texts = stored(aligned(docs, a_path, b_path, keep_groups)).withColumn("row", F.monotonically_increasing_id())
+    texts = stored(aligned(docs, a_path, b_path, keep_groups).withColumn("row", F.monotonically_increasing_id()))
     counts = stored(pair_counts(texts, b_size))
-    table = most_frequent(counts, FREQUENT_PAIRS).toPandas().sort_values("pair")
-    frequent = spark.sparkContext.broadcast([table[name].to_numpy(np.int64) for name in ("pair", "n", "best")])
-    own = [name for name in texts.columns if name != "links"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, n, best = [np.append(column, 0) for column in frequent.value]
-        for batch in (whole.slice(start, ROWS) for whole in batches for start in range(0, whole.num_rows, ROWS)):
-            lists = batch["links"]
-            pairs, lengths = lists.flatten().to_numpy(zero_copy_only=False), np.diff(lists.offsets.to_numpy())
-            at = np.searchsorted(known[:-1], pairs)
-            hit = (known[at] == pairs) & (at < len(known) - 1)
-            row = np.repeat(np.arange(len(lists)), lengths)
-            total = lambda values: np.diff(np.concatenate([[0], np.cumsum(np.where(hit, values[at], 0))])[np.cumsum([0, *lengths])])
-            others = pa.ListArray.from_arrays(pa.array(np.searchsorted(row[~hit], np.arange(len(lists) + 1)), pa.int32()), pa.array(pairs[~hit], pa.int64()))
-            columns = [batch[name] for name in own]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(lengths, pa.int64()), pa.array(total(best)), pa.array(total(n)), others], [*own, "n_links", "n_best", "count_sum", "others"])
-
-    fields = ", ".join(f"{name} {kind}" for name, kind in texts.dtypes if name != "links")
-    scored = stored(texts.mapInArrow(run, f"{fields}, n_links long, n_best long, count_sum long, others array<long>"))
-    added = (
-        scored.select("row", F.explode("others").alias("pair")).join(counts, "pair").groupBy("row")
-        .agg(F.sum(F.col("best").cast("long")).alias("more_best"), F.sum("n").alias("more"))
-    )
-    plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
-    return scored.join(added, "row", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", plus("n_best", "more_best"), plus("count_sum", "more"), "groups_sha256", *["groups"] * keep_groups)
+    frequent = F.broadcast(most_frequent(counts, FREQUENT_PAIRS))
+    links = texts.select("row", F.explode("links").alias("pair"))
+    known = links.join(frequent, "pair").union(links.join(frequent, "pair", "left_anti").join(counts, "pair").select("pair", "row", "n", "best"))
+    sums = known.groupBy("row").agg(F.count("*").alias("n_links"), F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum"))
+    found = [F.coalesce(name, F.lit(0)).alias(name) for name in ("n_links", "n_best", "count_sum")]
+    return texts.drop("links").join(sums, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", *found, "groups_sha256", *["groups"] * keep_groups)
