@@ -11,6 +11,7 @@ filters through the whole plan.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -573,6 +574,20 @@ def publish_gold_tables(spark: SparkSession, source_dir: str, connection) -> Dat
     return jdbc.publish_tables(spark, connection, tables)
 
 
+def publish_gold_tables_embedded(spark: SparkSession, source_dir: str, connection) -> DataFrame:
+    """Publish the Gold tables twice to a test database, read them back and compare every row."""
+    store = TableStore.from_session(spark)
+    for _ in range(2):
+        publish_gold_tables(spark, source_dir, connection)
+    compared = []
+    for layer, name in refresh.PUBLISHED_NAMES.items():
+        source = store.read(layer)
+        published = jdbc.read_published(spark, connection, name) if jdbc.table_exists(spark, connection, name) else None
+        rows = jdbc.compare_rows(source, spark.createDataFrame([], "absent int") if published is None else published)
+        compared.append(rows.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, compared)
+
+
 def published_row_reconcile(spark: SparkSession, source_dir: str, connection) -> DataFrame:
     analysis = analysis_rows(spark, source_dir)
     latest = series.latest(analysis)

@@ -117,14 +117,18 @@ def export_gold(target: str, spark: SparkSession, analysis: DataFrame) -> DataFr
     The rows are written beside the target and take its place once complete,
     so any Parquet reader finds exactly the latest export there. The export
     before it is kept beside the target under a name that ends in its time of
-    replacement.
+    replacement. If an earlier run stopped between moving that aside and
+    putting its own in place, it is moved back first.
     """
     target = target.rstrip("/")
     fresh = f"{target}-new-{uuid.uuid4().hex}"
-    rows = analysis.withColumn("year", F.year("date"))
-    rows.write.partitionBy("base", "year").parquet(fresh)
     path = spark._jvm.org.apache.hadoop.fs.Path
     fs = path(target).getFileSystem(spark._jsc.hadoopConfiguration())
+    aside = sorted(status.getPath().toString() for status in fs.globStatus(path(f"{target}-replaced-*")) or [])
+    if aside and not fs.exists(path(target)):
+        fs.rename(path(aside[-1]), path(target))
+    rows = analysis.withColumn("year", F.year("date"))
+    rows.write.partitionBy("base", "year").parquet(fresh)
     if fs.exists(path(target)) and not fs.rename(path(target), path(f"{target}-replaced-{time.time_ns()}")):
         raise OSError(f"the earlier export at {target} can't be moved aside")
     if not fs.rename(path(fresh), path(target)):

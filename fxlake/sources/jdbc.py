@@ -100,18 +100,69 @@ def published_rows(spark: SparkSession, conn: Connection, table: str) -> int:
     return int(read_query(spark, conn, f"SELECT COUNT(*) AS n FROM {table}").first()[0])
 
 
+def swap_statements(names: list[str]) -> list[str]:
+    """SQL that puts each staging table in the place of the table it is named after."""
+    return [sql for name in names for sql in (f"DROP TABLE IF EXISTS {name}", f"ALTER TABLE {name}_next RENAME TO {name.rpartition('.')[2]}")]
+
+
+def execute(spark: SparkSession, conn: Connection, statements: list[str]) -> None:
+    """Run statements in one transaction: all take effect, or none."""
+    properties = spark._jvm.java.util.Properties()
+    options = conn.options()
+    if "driver" in options:
+        spark._jvm.java.lang.Class.forName(options["driver"])
+    for name, value in options.items():
+        if name not in ("url", "driver"):
+            properties.setProperty(name, str(value))
+    session = spark._jvm.java.sql.DriverManager.getConnection(options["url"], properties)
+    try:
+        session.setAutoCommit(False)
+        for sql in statements:
+            session.createStatement().execute(sql)
+        session.commit()
+    except Exception:
+        session.rollback()
+        raise
+    finally:
+        session.close()
+
+
 def publish_tables(
     spark: SparkSession, conn: Connection, tables: dict[str, DataFrame], num_partitions: int = 8
 ) -> DataFrame:
-    """Check the connection, replace each named table, and report the rows each holds afterwards."""
+    """Check the connection, replace all named tables at once, and report the rows each holds afterwards.
+
+    Each table is loaded in parallel under the name ``<table>_next``. Only when
+    all are complete do they take the place of the earlier ones, in a single
+    transaction, so a failed load leaves every published table as it was. The
+    database must be able to undo changes to table definitions.
+    """
     check(spark, conn)
-    counts = []
     for name, df in tables.items():
-        publish(df, conn, name, num_partitions)
-        counts.append((name, published_rows(spark, conn, name)))
+        publish(df, conn, f"{name}_next", num_partitions)
+    execute(spark, conn, swap_statements(list(tables)))
+    counts = [(name, published_rows(spark, conn, name)) for name in tables]
     return spark.createDataFrame(counts, "table_name string, published_rows bigint")
 
 
+def compare_rows(source: DataFrame, published: DataFrame) -> DataFrame:
+    """Compare two tables as wholes, in one row: source_rows, published_rows, missing_rows, extra_rows and matches.
+
+    Rows count as often as they occur, NULL equals NULL, and order plays no
+    part. Letter case of column names doesn't matter; other columns never match.
+    """
+    names = [name.lower() for name in source.columns]
+    same = sorted(names) == sorted(name.lower() for name in published.columns)
+    sides = [(source.toDF(*names), 1), (published.toDF(*[name.lower() for name in published.columns]), -1)]
+    signed = [df.select(*(names if same else []), F.lit(sign).alias("_side")) for df, sign in sides]
+    by_row = signed[0].unionByName(signed[1]).groupBy(*(names if same else ["_side"])).agg(
+        F.count_if(F.col("_side") > 0).alias("_s"), F.count_if(F.col("_side") < 0).alias("_p"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    missing, extra = total(F.greatest(F.col("_s") - F.col("_p"), F.lit(0))), total(F.greatest(F.col("_p") - F.col("_s"), F.lit(0)))
+    return by_row.agg(total("_s").alias("source_rows"), total("_p").alias("published_rows"), missing.alias("missing_rows"), extra.alias("extra_rows")).withColumn(
+        "matches", F.lit(same) & (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0))
+
+
 def reconcile(spark: SparkSession, conn: Connection, sources: dict[str, DataFrame]) -> DataFrame:
     """Per published table: source rows, published rows and whether they match."""
     rows = []

@@ -109,3 +109,15 @@ def test_silver_build_writes_its_audits(spark, fresh_tables):
     assert audits[("duplicates", "total_rows")] == audits[("duplicates", "unique_rows")] == n
     assert audits[("duplicates", "duplicate_rows")] == 0
     assert all(audits[("null_count", c)] == 0 for c in silver.columns)
+
+
+def test_an_interrupted_export_is_put_back(spark, tmp_path):
+    target = tmp_path / "exports"
+    rows = spark.createDataFrame([("EUR", dt.date(2025, 1, 2), 1.5)], "base string, date date, rate double")
+    refresh.export_gold(str(target), spark, rows)
+    # The state that a run leaves when it stops between its two renames.
+    target.rename(tmp_path / "exports-replaced-1")
+    broken = rows.withColumn("rate", F.raise_error(F.lit("stopped")).cast("double"))
+    with pytest.raises(Exception, match="stopped"):
+        refresh.export_gold(str(target), spark, broken)
+    assert [r.rate for r in spark.read.parquet(str(target)).collect()] == [1.5]
