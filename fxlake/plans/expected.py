@@ -94,6 +94,8 @@ _QUERIES = {
     "silver_backfill_from_api": "completed_silver",
     "account_revaluation": "valued_positions",
     "account_value_at_risk": "risk_of_positions",
+    "realised_gains": "gains_of_matched_units",
+    "conversion_true_up": "corrected_conversions",
     "currency_strength_index": "strength_rows",
     "withdraw_suspended_providers": "withdrawn_rates",
     "quality_failure_alerts": "failed_deliveries",

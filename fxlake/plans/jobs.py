@@ -296,6 +296,35 @@ def account_value_at_risk(spark: SparkSession, source_dir: str, as_of: dt.date |
     return accounts.value_at_risk(valued, accounts.past_moves(days, legs), days.count())
 
 
+def realised_gains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each account gained per year on currency that it bought and sold again, first in, first out."""
+    requests, currencies = inputs.conversion_requests(spark, source_dir), inputs.currencies(spark, source_dir)
+    legs = conversions.legs_until_last_request(consensus_rates(spark, source_dir), requests)
+    legs = TableStore.from_session(spark).write(legs, "daily_euro_legs")
+    return accounts.matched_gains(conversions.convert(requests, legs, currencies, keep=("account_id", "amount_minor")), legs, currencies)
+
+
+def conversion_true_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each conversion must be corrected by, now that late and revised rates have arrived since it was booked."""
+    requests, currencies = inputs.conversion_requests(spark, source_dir), inputs.currencies(spark, source_dir)
+    store = TableStore.from_session(spark)
+    valid = cleaning.valid_rows(cleaning.validate_feed(inputs.feed(spark, source_dir), currencies))
+    versions = store.write(conversions.rate_versions(valid), "euro_rate_versions")
+    # The last version of a date is the consensus over the whole feed.
+    newest = versions.select(F.lit(conversions.PIVOT).alias("base"), F.col("ccy").alias("quote"), "date", F.element_at("known", -1).leg.alias("consensus_rate"))
+    legs = store.write(conversions.legs_until_last_request(newest, requests), "daily_euro_legs")
+    final = conversions.convert(requests, legs, currencies, keep=("account_id",)).select(
+        "request_id", "account_id", "to_ccy", F.col("rate").alias("final_rate"), F.col("converted_minor").alias("final_minor")
+    )
+    booked = conversions.convert_as_booked(requests, versions, currencies).select(
+        "request_id", F.col("rate").alias("booked_rate"), F.col("converted_minor").alias("booked_minor")
+    )
+    return final.join(booked, "request_id").select(
+        "request_id", "account_id", "to_ccy", "booked_rate", "booked_minor", "final_rate", "final_minor",
+        (F.col("final_minor") - F.col("booked_minor")).alias("correction_minor"),
+    )
+
+
 def currency_strength_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """How strong each currency has been against all others, as one index per currency."""
     legs = conversions.daily_legs(consensus_rates(spark, source_dir), F.lit(None).cast("date"))

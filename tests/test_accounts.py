@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fxlake.operators import accounts, consensus, conversions, feed_audits
+from fxlake.operators import accounts, cleaning, consensus, conversions, feed_audits
 from fxlake.plans import notifications
 from fxlake.sources.inputs import CURRENCIES_SCHEMA, FEED_SCHEMA, REQUESTS_SCHEMA
 from fxlake.sources.store import TableStore
@@ -69,3 +69,30 @@ def test_failed_deliveries_are_sent_once(spark, fresh_tables):
     key = ("load_date", "check_name")
     assert notifications.deliver_once(store, alerts, "outbox", key).count() == 1
     assert notifications.deliver_once(store, alerts, "outbox", key).count() == 0
+
+
+def test_nth_unit_sold_meets_nth_unit_bought(spark, rates, currencies):
+    # Made-up requests: dollars bought on two days, sold in between and beyond what was bought, a reversal that buys them back.
+    made = [(1, 5, T, DAYS[0], "EUR", "USD", 100), (2, 5, T, DAYS[1], "USD", "EUR", 150), (3, 5, T, DAYS[2], "EUR", "USD", 30),
+            (4, 5, T, DAYS[3], "USD", "EUR", -10), (5, 6, T, DAYS[0], "EUR", "USD", 50), (6, 5, T, DAYS[3], "USD", "usd", 999)]
+    requests = spark.createDataFrame(made, REQUESTS_SCHEMA)
+    legs = conversions.daily_legs(rates, requests.selectExpr("max(value_date)").scalar())
+    converted = conversions.convert(requests, legs, currencies, keep=("account_id", "amount_minor"))
+    row, = accounts.matched_gains(converted, legs, currencies).collect()
+    assert (row.account_id, row.currency, row.year, row.matched_minor) == (5, "USD", 2025, 140)
+    assert row.proceeds_eur == pytest.approx(1.40 / 1.25)
+    assert row.cost_eur == pytest.approx(1.00 / 1.0 + 0.30 / 1.0 + 0.10 / 2.0)
+
+
+@pytest.mark.parametrize("lookback", [1, 8])
+def test_booked_rates_ignore_what_arrived_later(spark, currencies, lookback):
+    at = lambda day, hour=0: dt.datetime(2025, 1, day, hour)
+    # Made-up messages: the second day's rate comes late and is revised; an old revision that arrives last changes nothing.
+    feed = [(1, 1, "EUR", "USD", "2025-01-01", "1.0", 1, at(1, 9)), (2, 1, "EUR", "USD", "2025-01-02", "1.5", 1, at(4)),
+            (3, 1, "EUR", "USD", "2025-01-02", "2.0", 2, at(5)), (4, 1, "EUR", "USD", "2025-01-02", "9.0", 0, at(6)),
+            (5, 2, "EUR", "USD", "2025-01-02", "4.0", 1, at(7)), (5, 2, "EUR", "USD", "2025-01-02", "4.0", 1, at(7))]
+    valid = cleaning.valid_rows(cleaning.validate_feed(spark.createDataFrame(feed, FEED_SCHEMA), currencies))
+    asked = [at(1), at(3), at(4), at(6, 1), at(8)]
+    requests = [(i, 1, t, dt.date(2025, 1, 8), "EUR", " usd", 100) for i, t in enumerate(asked)] + [(9, 1, at(1), dt.date(2025, 1, 8), "USD", "USD", 7)]
+    booked = conversions.convert_as_booked(spark.createDataFrame(requests, REQUESTS_SCHEMA), conversions.rate_versions(valid), currencies, lookback=lookback)
+    assert {r.request_id: r.rate for r in booked.collect()} == {0: None, 1: 1.0, 2: 1.5, 3: 2.0, 4: 3.0, 9: 1.0}
