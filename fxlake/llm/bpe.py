@@ -15,7 +15,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,79 +32,105 @@ class TrieEncoder:
     """Token ids of pre-split words under one merge table; ``suffix`` marks a word's last symbol."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], suffix: str = ""):
-        self.vocabulary, self.suffix = vocabulary, suffix
+        self.decimal = {token: str(i) for token, i in vocabulary.items()}
+        self.suffix = suffix
         self.rank = {tuple(pair): i for i, pair in enumerate(merges)}
-        self.halves = {a + b: (a, b) for a, b in reversed(self.rank)}
-        self.separate = lru_cache(1 << 18)(self._separate)
+        self.merged = {a + b for a, b in self.rank}
+        self.origins: dict[str, tuple[int, str, str] | None] = {}
+        self.separate = lru_cache(1 << 20)(self._separate)
 
     def symbols(self, word: str) -> tuple[str, ...]:
         return (*word[:-1], word[-1] + self.suffix)
 
-    def _merge(self, parts: list[str]) -> list[str]:
-        """Apply the merge rules to a short run of symbols, lowest rank first, then leftmost."""
-        while len(parts) > 1:
-            rank, at = min((self.rank.get(pair, len(self.rank)), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.rank):
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+    def _origin(self, token: str) -> tuple[int, str, str] | None:
+        """The merge that completes a token from its symbols: rank and both halves.
 
-    def _symbols_of(self, token: str) -> list[str]:
-        if self.suffix and token.endswith(self.suffix):
-            return list(self.symbols(token[: -len(self.suffix)]))
-        return list(token)
+        A single symbol has rank -1. None for a token that the merge rules
+        never arrive at.
+        """
+        if token not in self.origins:
+            whole = self.suffix and token.endswith(self.suffix)
+            parts = list(self.symbols(token[: -len(self.suffix)])) if whole else list(token)
+            found = (-1, "", "")
+            while len(parts) > 1:
+                rank, at = min((self.rank.get(pair, len(self.rank)), i) for i, pair in enumerate(zip(parts, parts[1:])))
+                if rank == len(self.rank):
+                    found = None
+                    break
+                found = rank, parts[at], parts[at + 1]
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self.origins[token] = found
+        return self.origins[token]
 
     def _separate(self, left: str, right: str) -> bool:
-        """Whether two tokens next to each other stay as they are when merged from their symbols."""
-        if (left, right) in self.rank:
-            return False
-        return self._merge(self._symbols_of(left) + self._symbols_of(right)) == [left, right]
+        """Whether two tokens next to each other stay as they are when merged from their symbols.
 
-    def _last(self, word: str, end: int, last: list[str], suffix: str) -> tuple[str, int]:
-        """Last token of the encoding of ``word[:end]`` and where it starts.
-
-        ``last`` has the last token of every shorter prefix.
+        Goes back through the merges that formed the two sides of the border,
+        latest first. At no time may the two symbols that met there have had a
+        merge of their own that was due earlier. Of equal merges the left one
+        is due first.
         """
-        start = end - 1
-        token = word[start] + suffix
-        while start:
-            if (start == end - 1 or token in self.halves) and self.separate(last[start - 1], token):
-                break
-            start -= 1
-            token = word[start:end] + suffix
-        return token, start
+        one, two = self._origin(left), self._origin(right)
+        if one is None or two is None or (left, right) in self.rank:
+            return False
+        never = len(self.rank)
+        while one[0] >= 0 or two[0] >= 0:
+            if one[0] > two[0]:
+                due, left = one[0], one[2]
+                one = self._origin(left)
+            else:
+                due, right = two[0] + 1, two[1]
+                two = self._origin(right)
+            if self.rank.get((left, right), never) < due:
+                return False
+        return True
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each distinct non-empty word with its tokens.
 
         Sorted words are the trie in depth-first order: from one word to the
         next the walk goes back up to the node where they part, and ``last``
-        and ``starts`` hold the states of the nodes down to there.
+        and ``starts`` hold the states of the nodes down to there: the last
+        token of the encoding up to a node, and where that token starts.
         """
         last: list[str] = []
         starts: list[int] = []
         before = ""
+        merged, separate = self.merged, self.separate
         for word in sorted(words):
-            shared, most = 0, min(len(last), len(word) - 1)
+            shared, size = 0, len(word)
+            most = min(len(last), size - 1)
             while shared < most and before[shared] == word[shared]:
                 shared += 1
             del last[shared:], starts[shared:]
-            for end in range(shared + 1, len(word)):
-                token, start = self._last(word, end, last, "")
+            path = word + self.suffix
+            for end in range(shared + 1, size + 1):
+                stop = end if end < size else None
+                start = end - 1
+                token = path[start:stop]
+                if start and not separate(last[start - 1], token):
+                    start -= 1
+                    token = path[start:stop]
+                    while start and not (token in merged and separate(last[start - 1], token)):
+                        start -= 1
+                        token = path[start:stop]
                 last.append(token)
                 starts.append(start)
-            token, at = self._last(word, len(word), last, self.suffix)
-            tokens = [token]
+            at, tokens = size, []
             while at:
                 tokens.append(last[at - 1])
                 at = starts[at - 1]
+            # The last node closes this word; a longer word passes it without the suffix.
+            del last[-1], starts[-1]
             yield word, tokens[::-1]
             before = word
 
 
 def _joined(entries: list[tuple[int, str, str]]) -> tuple[int, str, str]:
-    entries = [entry for entry in entries if entry[0]]
-    return sum([n for n, _, _ in entries]), " ".join([ids for _, ids, _ in entries]), " ".join([t for _, _, t in entries])
+    if not entries:
+        return 0, "", ""
+    numbers, ids, tokens = zip(*entries)
+    return sum(numbers), " ".join(ids), " ".join(tokens)
 
 
 class TextEncoder:
@@ -123,7 +149,8 @@ class TextEncoder:
         special = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.tokens: dict[str, tuple[int, str, str]] = {}
-        self.known: dict[str, tuple[int, str, str]] = {}
+        # Every chunk seen lately; None for one without tokens.
+        self.known: dict[str, tuple[int, str, str] | None] = {}
 
     def _normal(self, text: str) -> str:
         return self.library.normalizer.normalize_str(text) if self.library.normalizer else text
@@ -155,7 +182,7 @@ class TextEncoder:
 
     def _entry(self, tokens: list[str]) -> tuple[int, str, str]:
         """How many tokens, their ids in decimal and their strings."""
-        return len(tokens), " ".join([str(self.words.vocabulary[t]) for t in tokens]), " ".join(tokens)
+        return len(tokens), " ".join([self.words.decimal[t] for t in tokens]), " ".join(tokens)
 
     def _learn(self, chunks: list[str]) -> None:
         split = self._split(chunks)
@@ -163,16 +190,17 @@ class TextEncoder:
         self.tokens.update((word, self._entry(tokens)) for word, tokens in self.words.encode(new))
         for chunk, words in split.items():
             found = [(1, str(self.library.token_to_id(w)), w) if special else self.tokens[w] for special, w in words]
-            self.known[chunk] = found[0] if len(found) == 1 else _joined(found)
+            self.known[chunk] = found[0] if len(found) == 1 else _joined(found) if found else None
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[int, str, str]]:
         """Number of tokens, ids in decimal joined by a space, and the decoded text, for each text."""
         chunks = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > CACHED_CHUNKS:
             self.known, self.tokens = {}, {}
-        self._learn(list({chunk for each in chunks for chunk in each if chunk not in self.known}))
+        known = self.known
+        self._learn(list(set(chain.from_iterable(chunks)).difference(known)))
         for each in chunks:
-            yield _joined([self.known[chunk] for chunk in each if chunk])
+            yield _joined([entry for chunk in each if (entry := known[chunk])])
 
 
 def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", keep_text: bool = True) -> DataFrame:
