@@ -8,7 +8,7 @@ over all classes; scores are normalised exactly.
 
 Every training text is counted. The counts of class triples are stored as a
 table that grows with the corpus, each of its partitions improves the current
-parameters, and only averaged parameters, of a fixed size, reach the driver.
+parameters a few million triples at a time, and only averaged parameters, of a fixed size, reach the driver.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ TAIL_CLASSES = 128
 SIZE = 24
 NOISE = 64
 BATCH = 4096
+HELD = 4_000_000  # tokens or triples that a task holds at once
 LEAST_BATCHES = 400  # few triples are gone through again until there were as many batches
-CACHED_WORDS = 500_000
 
 
 def words(text: str | None) -> list[bytes]:
@@ -61,38 +62,44 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flushed()
 
 
-class Classes(dict):
-    """Class number of every word; ``own`` lists the words with a class of their own.
+class Vocabulary:
+    """Class and count of every word.
 
-    The classes of other words are kept once worked out, up to a bound.
+    ``own`` lists the words with a class of their own, all of them in
+    ``frequent``, which counts the words looked up in a table. The class of any
+    other word is worked out each time it occurs.
     """
 
-    def __init__(self, own: list[str]):
-        super().__init__((word.encode(), i) for i, word in enumerate(own))
+    def __init__(self, own: list[str], frequent: dict[bytes, int]):
         self.own = len(own)
+        self.entries = {word: i for i, word in enumerate(frequent)}
+        self.counts = np.array([*frequent.values(), 0], np.int64)
+        numbers = {word.encode(): i for i, word in enumerate(own)}
+        self.classes = np.array([numbers[word] if word in numbers else self._tail(word) for word in frequent], np.int64)
 
-    def __missing__(self, word: bytes) -> int:
-        number = self.own + zlib.crc32(word.decode()[-3:].encode()) % TAIL_CLASSES
-        if len(self) < CACHED_WORDS:
-            self[word] = number
-        return number
+    def _tail(self, word: bytes) -> int:
+        return self.own + zlib.crc32(word.decode()[-3:].encode()) % TAIL_CLASSES
 
-    def numbers(self, tokens: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+    def look_up(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Place in ``counts`` and class of each token; words without a count of their own share place -1."""
+        places = np.fromiter(map(self.entries.get, tokens, repeat(-1)), np.int64, len(tokens))
+        classes = self.classes[places]
+        rare = np.flatnonzero(places < 0)
+        classes[rare] = [self._tail(tokens[i]) for i in rare.tolist()]
+        return places, classes
 
 
-def _contexts(lists: list[list[bytes]], classes: Classes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every token of several texts: the class two before, the one before, and its own.
+def _contexts(lists: list[list[bytes]], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every token of several texts: the class two before, the one before, its own, and its place in the counts.
 
     Before a text there are end marks.
     """
-    end = classes[END.encode()]
-    ids = classes.numbers([t for tokens in lists for t in [END.encode(), END.encode(), *tokens]])
+    before = [END.encode()] * 2
+    places, ids = vocabulary.look_up([t for tokens in lists for t in chain(before, tokens)])
     lengths = np.array([len(tokens) for tokens in lists])
     first = np.cumsum(lengths + 2) - lengths
     at = np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
-    assert end == ids[0]
-    return ids[at - 2], ids[at - 1], ids[at]
+    return ids[at - 2], ids[at - 1], ids[at], places[at]
 
 
 @dataclass
@@ -124,12 +131,13 @@ class LogBilinear:
     def context(self, two: np.ndarray, one: np.ndarray) -> np.ndarray:
         return self.vectors[two] * self.places[0] + self.vectors[one] * self.places[1]
 
-    def improve(self, triples: np.ndarray, counts: np.ndarray, share: np.ndarray, rate: float, seed: int) -> None:
+    def improve(self, triples: np.ndarray, counts: np.ndarray, share: np.ndarray, rate: float, seed: int, least_batches: int = LEAST_BATCHES) -> None:
         """Noise-contrastive estimation over all class triples, in mixed batches, each weighted by how often it occurs.
 
         A triple that occurs more often than the average is dealt to several
         places with equal parts of its weight, so that it rules no batch.
-        That at most doubles the number of examples.
+        That at most doubles the number of examples. Examples are gone through
+        again until there were ``least_batches``.
         """
         random = np.random.default_rng(seed)
         shares = np.ceil(counts / counts.mean()).astype(np.int64)
@@ -140,19 +148,24 @@ class LogBilinear:
         squares = [np.full(x.shape, 1e-3, np.float32) for x in (self.vectors, self.places, self.targets, self.bias)]
         n = len(self.bias)
 
+        columns = np.arange(SIZE)
+
         def rows(at: np.ndarray, values: np.ndarray) -> np.ndarray:
-            return np.stack([np.bincount(at, values[:, k], n) for k in range(values.shape[1])], 1).astype(np.float32)
+            return np.bincount((at[:, None] * SIZE + columns).ravel(), values.ravel(), n * SIZE).reshape(n, SIZE).astype(np.float32)
 
         parts = -(-len(examples) // BATCH)
-        for batch in (batch for _ in range(-(-LEAST_BATCHES // parts)) for batch in np.array_split(random.permutation(examples), parts)):
+        for batch in (batch for _ in range(-(-least_batches // parts)) for batch in np.array_split(random.permutation(examples), parts)):
             two, one, word = np.ascontiguousarray(triples[batch].T)
             weight = weights[batch]
             noise = np.searchsorted(noise_chance, random.random(NOISE)).clip(max=n - 1)
             q = self.context(two, one)
             real = (q * self.targets[word]).sum(1) + self.bias[word] - log_noise[word]
-            fake = q @ self.targets[noise].T + self.bias[noise] - log_noise[noise]
             up = weight / (1 + np.exp(np.clip(real, -30, 30)))
-            down = -weight[:, None] / (1 + np.exp(-np.clip(fake, -30, 30)))
+            down = q @ -self.targets[noise].T
+            down -= self.bias[noise] - log_noise[noise]
+            np.exp(np.clip(down, -30, 30, out=down), out=down)
+            down += 1
+            np.divide(-weight[:, None], down, out=down)
             to_q = up[:, None] * self.targets[word] + down @ self.targets[noise]
             steps = [
                 rows(two, to_q * self.places[0]) + rows(one, to_q * self.places[1]),
@@ -188,11 +201,17 @@ class CorpusModel:
     network: LogBilinear
 
 
-def _triples(docs: DataFrame, own: list[str]) -> DataFrame:
-    """How often each class follows each two classes, over all texts of ``docs``."""
+def _triples(docs: DataFrame, own: list[str], frequent: dict[bytes, int]) -> DataFrame:
+    """How often each class follows each two classes, over all texts of ``docs``.
+
+    Triples are counted within each task, a few million tokens at a time.
+    Training weighs each row by its count, so the rows of one triple need not
+    meet, and nothing is shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, held = Classes(own), []
+        vocabulary, held = Vocabulary(own, shared.value), []
         n = len(own) + TAIL_CLASSES
 
         def summed() -> pa.RecordBatch:
@@ -201,13 +220,13 @@ def _triples(docs: DataFrame, own: list[str]) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts.astype(np.int64))], ["triple", "n"])
 
         for rows in small_batches(batches):
-            two, one, word = _contexts([words(t) for t in rows["text"]], classes)
+            two, one, word, _ = _contexts([words(t) for t in rows["text"]], vocabulary)
             held.append((two * n + one) * n + word)
-            if sum(map(len, held)) > 4_000_000:
+            if sum(map(len, held)) > HELD:
                 yield summed()
         yield summed()
 
-    return docs.select("text").mapInArrow(run, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(without_collector(run), "triple long, n long")
 
 
 def train(docs: DataFrame, own_words: int = 500, frequent_words: int = 200_000, passes: int = 2, rate: float = 0.1) -> CorpusModel:
@@ -231,22 +250,32 @@ def train(docs: DataFrame, own_words: int = 500, frequent_words: int = 200_000,
     share = mass / mass.sum()
 
     network = LogBilinear.start(share)
-    triples = stored(_triples(docs, own))
+    known = {w.encode(): c for w, c in frequent.items()}
+    triples = stored(_triples(docs, own, known))
     n = len(share)
     for turn in range(passes):
         current = spark.sparkContext.broadcast(network)
 
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables = [batch for batch in batches if batch.num_rows]
-            if not tables:
+            own_network, weight, held = current.value.filled(current.value.flat()), 0.0, []
+
+            def learn() -> float:
+                keys, seen = (np.concatenate(c) for c in zip(*held))
+                held.clear()
+                triples = np.stack([keys // n // n, keys // n % n, keys % n], 1)
+                own_network.improve(triples, seen, share, rate / (turn + 1), turn, 1 if weight else LEAST_BATCHES)
+                return float(seen.sum())
+
+            for batch in batches:
+                if batch.num_rows:
+                    held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+                if sum(len(keys) for keys, _ in held) > HELD:
+                    weight += learn()
+            if held:
+                weight += learn()
+            if not weight:
                 return
-            keys = np.concatenate([t.column(0).to_numpy() for t in tables])
-            seen = np.concatenate([t.column(1).to_numpy() for t in tables])
-            order = np.argsort(keys)
-            keys, seen = keys[order], seen[order]
-            own_network = current.value.filled(current.value.flat())
-            own_network.improve(np.stack([keys // n // n, keys // n % n, keys % n], 1), seen, share, rate / (turn + 1), turn)
-            flat, weight = own_network.flat(), float(seen.sum())
+            flat = own_network.flat()
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat * weight, pa.float64()), pa.array(np.full(len(flat), weight))], ["at", "value", "weight"])
 
         averaged = (
@@ -255,7 +284,7 @@ def train(docs: DataFrame, own_words: int = 500, frequent_words: int = 200_000,
         )
         if len(averaged):
             network = network.filled(averaged["value"].to_numpy())
-    return CorpusModel(counts, int(total), int(distinct), own, {w.encode(): c for w, c in frequent.items()}, sizes, network)
+    return CorpusModel(counts, int(total), int(distinct), own, known, sizes, network)
 
 
 def score(docs: DataFrame, model: CorpusModel) -> DataFrame:
@@ -278,27 +307,29 @@ def score(docs: DataFrame, model: CorpusModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, frequent, tail_size, network = shared.value
-        classes, n = Classes(own), len(own) + TAIL_CLASSES
+        vocabulary, n = Vocabulary(own, frequent), len(own) + TAIL_CLASSES
+        log_counts = np.log10(vocabulary.counts + 1)
         norms = np.full(n * n, np.nan, np.float32)
         log_size = np.concatenate([np.zeros(len(own)), np.log10(tail_size)])
         for rows in small_batches(batches, 128):
             lists = [words(t) for t in rows["text"]]
-            two, one, word = _contexts(lists, classes)
+            two, one, word, places = _contexts(lists, vocabulary)
             context = two * n + one
             new = np.unique(context[np.isnan(norms[context])])
             norms[new] = network.log_norms(new // n, new % n)
             logs = ((network.context(two, one) * network.targets[word]).sum(1) + network.bias[word] - norms[context]) / np.log(10)
-            seen = np.fromiter((frequent.get(w, 0) for tokens in lists for w in tokens), np.int64, len(word))
-            more = np.log10(seen + 1)
+            more = log_counts[places]
             starts = np.concatenate([[0], np.cumsum([len(tokens) for tokens in lists])[:-1]])
             per_text = lambda x: np.add.reduceat(x, starts)
-            columns = per_text((seen > 0).astype(np.int64)), per_text(more), per_text(logs - log_size[word] + more * (word >= len(own)))
+            columns = per_text((vocabulary.counts[places] > 0).astype(np.int64)), per_text(more), per_text(logs - log_size[word] + more * (word >= len(own)))
+            rare = np.flatnonzero(places < 0)
+            bounds = np.searchsorted(rare, [*starts, len(places)])
             out = []
             for i, tokens in enumerate(lists):
                 row, key = rows["row"][i], rows["doc_id"][i]
                 # No word holds a space, so a text's own sums join nothing and spread evenly.
                 out.append((row, key, f" {row}", 0, len(tokens), int(columns[0][i]), float(columns[1][i]), float(columns[2][i])))
-                out += [(row, key, w.decode(), times, 0, 0, 0.0, 0.0) for w, times in Counter(w for w in tokens if w not in frequent).items()]
+                out += [(row, key, w.decode(), times, 0, 0, 0.0, 0.0) for w, times in Counter([tokens[k] for k in (rare[bounds[i] : bounds[i + 1]] - starts[i]).tolist()]).items()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
     parts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
