@@ -8,8 +8,8 @@ record is a revisit that refers to the response which holds it.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -149,7 +149,7 @@ def read(spark: SparkSession, folder: str, keep_blocks: bool = True) -> DataFram
         for batch in batches:
             for content in batch.column(0):
                 rows: list[tuple] = []
-                for headers, block in parse(zlib.decompress(content.as_py(), 47)):
+                for headers, block in parse(gzip.decompress(content.as_py())):
                     size = digest = None
                     if headers["WARC-Type"] in ("response", "revisit"):
                         size, block = _http_parts(bytes(block))

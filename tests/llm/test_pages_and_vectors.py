@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 from fxlake.llm import vector_search, web_archive
@@ -63,3 +64,10 @@ def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 200)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(51)} | {i: 100 for i in range(100, 140)}
+
+
+def test_archives_with_one_gzip_member_per_record_are_read_whole(spark, tmp_path):
+    # Made-up records, each compressed on its own.
+    record = "WARC/1.1\r\nWARC-Type: metadata\r\nWARC-Record-ID: <urn:capture:{0}:metadata>\r\nContent-Length: 1\r\n\r\n{0}\r\n\r\n"
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(gzip.compress(record.format(i).encode()) for i in range(5)))
+    assert sorted(bytes(r.block) for r in web_archive.read(spark, str(tmp_path)).collect()) == [b"0", b"1", b"2", b"3", b"4"]
