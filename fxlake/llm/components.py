@@ -16,15 +16,16 @@ def components(edges: DataFrame) -> DataFrame:
     its smallest neighbour, then its smaller ones, which halves long chains
     until every component is a star around its smallest node. Minima are
     formed before each shuffle, so a hub with very many neighbours is no large
-    group; the turns end when nothing moves.
+    group; the turns end when nothing moves. Edges are merged, never broadcast:
+    a small file can hold very many of them.
     """
     current = stored(_down(edges.select("a", "b")))
     while True:
         both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        large = _down(both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+        large = _down(both.join(least.hint("merge"), "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")))
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", "least"), F.struct(F.col("b").alias("a"), "least"))).alias("e")).select("e.a", F.col("e.least").alias("b"))
+        small = large.join(least.hint("merge"), "a").select(F.explode(F.array(F.struct("a", "least"), F.struct(F.col("b").alias("a"), "least"))).alias("e")).select("e.a", F.col("e.least").alias("b"))
         following = stored(_down(small))
         if _same(current, following):
             return following.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

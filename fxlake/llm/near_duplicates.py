@@ -6,6 +6,9 @@ posted under every (place, value) of its signature. Two similar sets agree in
 most places: a class that shares too few of its values with any other drops
 out, and the rest need only look up their rarest values to meet every possible
 partner. What meets is a family; only families are compared on their full sets.
+
+Tables of ids and hashes grow with the documents though their files are small.
+They are joined by merging, so that none is collected for a broadcast.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxlake.llm.components import components
-from fxlake.llm.texts import small_batches, stored
+from fxlake.llm.texts import small_batches, stored, with_few
 from fxlake.session import ship_package
 
 SHINGLE = 5
@@ -103,11 +106,11 @@ def families(classes: DataFrame, percent: int) -> DataFrame:
     least = least_matches(percent)
     posts = classes.select("doc_id", F.posexplode("signature").alias("place", "value")).select("doc_id", F.xxhash64("place", "value").alias("post"))
     repeated = posts.groupBy("post").agg(F.count("*").alias("n")).filter("n > 1")
-    own = posts.join(repeated, "post").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "post"))).alias("posts"))
+    own = posts.join(repeated.hint("merge"), "post").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "post"))).alias("posts"))
     rarest = F.slice("posts", F.lit(1), F.size("posts") - least + 1)
     kept = stored(own.filter(F.size("posts") >= least).select("doc_id", F.explode(rarest).alias("p")).select("doc_id", "p.post"))
     first = kept.groupBy("post").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    return components(kept.join(first, "post").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "family")
+    return components(kept.join(first.hint("merge"), "post").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "family")
 
 
 def overlaps(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -162,7 +165,8 @@ def _compared(docs: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
 
     # Stored first, so that few dealt documents go to the texts and not all texts through a shuffle.
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.join(stored(dealt), "doc_id").groupBy("family", "low", "high").applyInPandas(compare, "a long, b long")
+    dealt = stored(dealt.select("doc_id", F.xxhash64("family", "low", "high").alias("together")))
+    return with_few(texts, dealt, "doc_id").groupBy("together").applyInPandas(compare, "a long, b long")
 
 
 def links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -178,17 +182,17 @@ def links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     seen_by_all = members.groupBy("family", F.pmod(place, F.lit(SEEN_BY_ALL))).agg(F.min("doc_id").alias("doc_id"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (
-        members.join(sizes, "family").select("doc_id", "family", F.pmod(place, "blocks").alias("low"))
-        .union(seen_by_all.join(sizes.filter("blocks > 1"), "family").select("doc_id", "family", every_block))
+        members.join(sizes.hint("merge"), "family").select("doc_id", "family", F.pmod(place, "blocks").alias("low"))
+        .union(seen_by_all.join(sizes.filter("blocks > 1").hint("merge"), "family").select("doc_id", "family", every_block))
         .distinct().withColumn("high", F.col("low"))
     )
     near = stored(_compared(docs, dealt, percent))
 
-    large = members.join(sizes.filter("blocks > 1"), "family").select("doc_id", "family")
+    large = members.join(sizes.filter("blocks > 1").hint("merge"), "family").select("doc_id", "family")
     if large.isEmpty():
         return near
     joined = components(near).withColumnRenamed("node", "doc_id")
-    parts = stored(large.join(joined, "doc_id", "left").select("doc_id", "family", F.coalesce("component", "doc_id").alias("part")))
+    parts = stored(large.join(joined.hint("merge"), "doc_id", "left").select("doc_id", "family", F.coalesce("component", "doc_id").alias("part")))
     blocks = lambda n: F.ceil(n / BLOCK)
     largest = (
         parts.groupBy("family", "part").agg(F.count("*").alias("n")).groupBy("family")
@@ -200,7 +204,7 @@ def links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     own = F.when(is_inside, F.pmod(place, "inside")).otherwise(F.col("inside") + F.pmod(place, "apart"))
     met = F.filter(F.sequence(F.when(is_inside, F.col("inside")).otherwise(0), last), lambda block: block != F.col("own"))
     again = (
-        parts.join(largest, "family").withColumn("own", own).withColumn("other", F.explode(met))
+        parts.join(largest.hint("merge"), "family").withColumn("own", own).withColumn("other", F.explode(met))
         .select("doc_id", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
     return near.union(_compared(docs, again, percent))
@@ -223,9 +227,9 @@ def groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     same = stored(same)
     members = stored(families(same.select(F.col("class").alias("doc_id"), "signature"), percent))
     joined = components(links(docs, members, percent)).select(F.col("node").alias("class"), "component")
-    named = same.select("digest", "class").join(joined, "class", "left").select("digest", F.coalesce("component", "class").alias("component_id"))
+    named = same.select("digest", "class").join(joined.hint("merge"), "class", "left").select("digest", F.coalesce("component", "class").alias("component_id"))
     return (
-        signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
+        signed.select("doc_id", "n_shingles", "digest").join(named.hint("merge"), "digest", "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
@@ -240,7 +244,7 @@ def keep_one(docs: DataFrame, percent: int = 80) -> DataFrame:
     row = "_".join(["row", *docs.columns])
     docs = stored(docs.withColumn(row, F.monotonically_increasing_id()))
     found = groups(docs.select(F.col(row).alias("doc_id"), "text"), percent).select(F.col("doc_id").alias(row), "component_id")
-    found = stored(found.join(docs.select(row, F.col("doc_id").alias("id")), row))
+    found = stored(found.join(docs.select(row, F.col("doc_id").alias("id")).hint("merge"), row))
     first = found.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", row))[row].alias("first"), F.count("*").alias("n")).filter("n > 1")
-    dropped = found.join(first, "component_id").filter(F.col(row) != F.col("first")).select(row)
-    return docs.join(dropped, row, "left_anti").drop(row)
+    dropped = stored(found.join(first.hint("merge"), "component_id").filter(F.col(row) != F.col("first")).select(row))
+    return with_few(docs, dropped, row, "left_anti").drop(row)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from fxlake.sources.store import checkpoint_root
 
+# Rows of two numbers that are broadcast at most; they take about 100 bytes each.
+MAX_SENT_ROWS = 500_000
+
 
 def words_of(text: str | None) -> list[bytes]:
     """Words in order, separated by space, tab, line feed, vertical tab, form feed or carriage return.
@@ -39,6 +42,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_few(texts: DataFrame, few: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join ``texts`` with the narrow stored rows of ``few``.
+
+    A limited number of them is sent to the texts; more would fill the
+    driver's memory, so then both sides are shuffled.
+    """
+    return texts.join(F.broadcast(few) if few.count() <= MAX_SENT_ROWS else few.hint("merge"), on, how)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[dict[str, list]]:
     """Arrow batches as plain lists of at most ``rows`` rows, so long texts are never all decoded at once."""
     for batch in batches:

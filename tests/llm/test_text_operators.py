@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import fxlake.llm.components as graph
 from fxlake.llm import bpe, language_id, language_model, license_scan, near_duplicates, packing, quality_model, quality_rules
 
 # Invented texts: null, empty, blank, short, repeated, very long, and words beyond ASCII.
@@ -210,3 +211,19 @@ def test_training_goes_through_every_triple(monkeypatch):
     triples = np.stack([np.arange(n), np.zeros(n, int), np.ones(n, int)], 1)
     after.improve(triples, np.where(np.arange(n) == 5, 100_000, 1), share, 0.1, 0)
     assert (before.vectors != after.vectors).any(1).all()
+
+
+def test_tables_that_grow_with_the_documents_are_not_broadcast(spark, docs, monkeypatch):
+    plans, store = [], near_duplicates.stored
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return store(df)
+
+    for module in (near_duplicates, graph):
+        monkeypatch.setattr(module, "stored", watched)
+    near_duplicates.keep_one(docs)
+    # Only the few rows that go to the texts may be sent everywhere, after they are counted.
+    without_texts = [plan for plan in plans if "FlatMapGroupsInPandas" not in plan]
+    assert any("SortMergeJoin" in plan for plan in without_texts)
+    assert not any("BroadcastHashJoin" in plan for plan in without_texts)
