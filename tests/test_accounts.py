@@ -96,3 +96,14 @@ def test_booked_rates_ignore_what_arrived_later(spark, currencies, lookback):
     requests = [(i, 1, t, dt.date(2025, 1, 8), "EUR", " usd", 100) for i, t in enumerate(asked)] + [(9, 1, at(1), dt.date(2025, 1, 8), "USD", "USD", 7)]
     booked = conversions.convert_as_booked(spark.createDataFrame(requests, REQUESTS_SCHEMA), conversions.rate_versions(valid), currencies, lookback=lookback)
     assert {r.request_id: r.rate for r in booked.collect()} == {0: None, 1: 1.0, 2: 1.5, 3: 2.0, 4: 3.0, 9: 1.0}
+
+
+def test_requests_never_carry_all_rates_of_a_day(spark, currencies):
+    at = lambda minute: dt.datetime(2025, 1, 1, 9) + dt.timedelta(minutes=minute)
+    # Made-up messages: 101 providers send one rate each, a minute apart.
+    feed = [(i, i, "EUR", "USD", "2025-01-01", str(1.0 + i), 1, at(i)) for i in range(101)]
+    versions = conversions.rate_versions(cleaning.valid_rows(cleaning.validate_feed(spark.createDataFrame(feed, FEED_SCHEMA), currencies)))
+    assert versions.count() == 101 and not any(kind.startswith("array") for _, kind in versions.dtypes)
+    requests = [(i, 1, at(i), dt.date(2025, 1, 1), "EUR", "USD", 100) for i in range(101)]
+    booked = conversions.convert_as_booked(spark.createDataFrame(requests, REQUESTS_SCHEMA), versions, currencies)
+    assert {r.request_id: r.rate for r in booked.collect()} == {i: 1.0 + i / 2 for i in range(101)}
