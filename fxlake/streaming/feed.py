@@ -270,14 +270,18 @@ def large_move_alerts(spark: SparkSession, source_dir: str, currencies: DataFram
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = spread_evenly(batch).persist()
+        kept_rows = [batch]
         try:
             valid = _upsert_batch(store, silver_table, gen, batch, currencies, batch_id, compact_every)
-            starts = valid.groupBy(*SERIES).agg(F.min("date").alias("_from"))
+            # The touched series and their alerts are few rows, but each is used several times below.
+            starts = valid.groupBy(*SERIES).agg(F.min("date").alias("_from")).persist()
+            kept_rows.append(starts)
             silver = upserted_view(store, silver_table).select("provider_id", "base", "date", "quote", "rate")
             touched = silver.join(starts.select(*SERIES), list(SERIES), "left_semi")
             recomputed = series.with_changes(touched.withColumn("extracted_at", F.lit(None).cast("timestamp")))
             in_range = recomputed.join(starts, list(SERIES)).where(F.col("date") >= F.col("_from"))
-            fresh = analytics.large_moves(in_range, threshold_pct).select(*ALERT_COLUMNS)
+            fresh = analytics.large_moves(in_range, threshold_pct).select(*ALERT_COLUMNS).persist()
+            kept_rows.append(fresh)
             standing = _read_or_empty(store, table, alert_schema)
             old = standing.join(starts, list(SERIES)).where(F.col("date") >= F.col("_from")).select(*ALERT_COLUMNS)
             raised = fresh.join(old, list(ALERT_COLUMNS), "left_anti").withColumn("event", F.lit("raised"))
@@ -290,7 +294,8 @@ def large_move_alerts(spark: SparkSession, source_dir: str, currencies: DataFram
                 ).select(*ALERT_COLUMNS)
                 store.write(kept.unionByName(fresh), table, tag=_tag(gen, batch_id))
         finally:
-            batch.unpersist()
+            for rows in kept_rows:
+                rows.unpersist()
 
     run_available(
         feed_stream(spark, source_dir, max_files=max_files).writeStream.foreachBatch(on_batch)

@@ -115,3 +115,16 @@ def test_upsert_log_and_compaction_survive_a_restart(spark, fresh_tables, split_
 def test_missing_feed_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         streams.feed_stream(spark, str(tmp_path))
+
+
+def test_alerts_of_a_batch_are_computed_once(spark, split_feed, fresh_tables, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(rate):
+        seen.add(1)
+        return rate
+
+    counted, find = F.udf(count, "double").asNondeterministic(), analytics.large_moves
+    monkeypatch.setattr(analytics, "large_moves", lambda rows, limit: find(rows, limit).withColumn("rate", counted("rate")))
+    alerts = streams.large_move_alerts(spark, split_feed[0], inputs.currencies(spark, data("odd")), TableStore.from_session(spark))
+    assert 0 < alerts.count() == seen.value
