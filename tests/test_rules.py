@@ -53,3 +53,12 @@ def test_weekday_counts(spark):
     df = spark.createDataFrame([("2025-01-03", "2025-01-13"), ("2025-01-04", "2025-01-05"), ("2025-01-10", "2025-01-10")], "a string, b string")
     got = [r[0] for r in df.select(weekdays_between(F.to_date("a"), F.to_date("b"))).collect()]
     assert got == [6, 0, 0]
+
+
+def test_white_space_is_trimmed_without_rewriting_clean_texts(spark):
+    texts = [("eur\n", "EUR"), ("\tusd \r\n", "USD"), ("\x0bchf\f", "CHF"), ("a b", "A B"), ("gbp", "GBP")]
+    df = spark.createDataFrame([(t, "2025-01-05\n") for t, _ in texts], "c string, d string").select(
+        normalize_code("c").alias("c"), parse_iso_date("d").alias("d"))
+    assert [(r.c, r.d) for r in df.collect()] == [(code, None) for _, code in texts]
+    plan = df._jdf.queryExecution().analyzed().toString().lower()
+    assert "regexp_replace" not in plan and "to_date" not in plan and "gettimestamp" not in plan
