@@ -57,12 +57,12 @@ def apply_increment(
     their first touched date onward.
     """
     existing = store.read(layers.SILVER)
-    inc = cleaning.pick_winners(cleaning.valid_rows(cleaning.validate_feed(increment, currencies)))
-    report, touched = merge_winners(existing, inc)
-    report = store.write(report, "silver_changes")
+    inc = store.write(cleaning.pick_winners(cleaning.valid_rows(cleaning.validate_feed(increment, currencies))), "silver_increment")
+    report = store.write(merge_winners(existing, inc)[0], "silver_changes")
     # One run time for the whole table, as if it had been built from all rows at once.
     stamp = F.greatest(existing.select(F.max("extracted_at")).scalar(), layers.run_at_column(run_at, increment))
-    changed = touched.join(report.where(F.col("action") != "unchanged").select(*BUSINESS_KEY), list(BUSINESS_KEY), "left_semi")
+    # A changed key's new row is the increment's own winner, so Silver need not be joined again.
+    changed = inc.join(report.where(F.col("action") != "unchanged").select(*BUSINESS_KEY), list(BUSINESS_KEY), "left_semi")
     new_rows = changed.select(
         "provider_id", "base", "date", "quote", "rate", *layers.WINNER_COLUMNS
     )

@@ -121,3 +121,21 @@ def test_an_interrupted_export_is_put_back(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         refresh.export_gold(str(target), spark, broken)
     assert [r.rate for r in spark.read.parquet(str(target)).collect()] == [1.5]
+
+
+def test_an_increment_is_read_once(spark, fresh_tables):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(rate):
+        seen.add(1)
+        return rate
+
+    at, currencies = dt.datetime(2025, 1, 9), inputs.currencies(spark, data("sf0.001"))
+    # Made-up messages: a first rate, then its revision and a rate of another day.
+    rows = [(i, 1, "EUR", "USD", day, rate, i, at) for i, day, rate in [(1, "2025-01-06", "1.5"), (2, "2025-01-06", "2.5"), (3, "2025-01-07", "3.5")]]
+    store = TableStore.from_session(spark)
+    layers.build_analysis(store, layers.build_silver(store, spark.createDataFrame(rows[:1], inputs.FEED_SCHEMA), currencies, audit=False))
+    later = spark.createDataFrame(rows[1:], inputs.FEED_SCHEMA).withColumn("rate", F.udf(count, "string").asNondeterministic()("rate"))
+    assert {r.action for r in incremental.apply_increment(store, later, currencies).collect()} == {"update", "insert"}
+    assert seen.value == 2
+    assert sorted(r.rate for r in store.read(layers.SILVER).collect()) == [2.5, 3.5]
