@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
-from fxlake.operators import cleaning, series
+from fxlake.operators import cleaning, feed_audits, models, quality, series
 from fxlake.plans import jobs
 from fxlake.sources import inputs
 from fxlake.sources.store import TableStore
@@ -62,3 +64,23 @@ def test_winner_selection_aggregates_before_the_shuffle(spark):
     valid = cleaning.valid_rows(cleaning.validate_feed(inputs.feed(spark, data("sf0.001")), inputs.currencies(spark, data("sf0.001"))))
     text = plan(cleaning.pick_winners(valid))
     assert "partial_max" in text
+
+
+def key_shuffles(df, *key: str) -> int:
+    """How many shuffles of the plan deal rows out by exactly ``key``; reused ones don't count."""
+    columns = r",\s*".join(rf"{c}#\d+L?" for c in key)
+    return len(re.findall(rf"Arguments: hashpartitioning\({columns}, \d+\)", plan(df)))
+
+
+def aggregates_before_first_shuffle(df) -> bool:
+    """Whether the plan groups rows before it deals them out by key."""
+    nodes = re.findall(r"^\(\d+\) (\w+)", plan(df), re.M)
+    return any("Aggregate" in n for n in nodes[:nodes.index("Exchange")])
+
+
+FEED_ROWS = "msg_id BIGINT, provider_id BIGINT, base STRING, quote STRING, date STRING, rate STRING, seq BIGINT, received_at TIMESTAMP"
+
+
+def test_panel_check_reads_rates_that_are_not_merged_into_few_partitions(spark):
+    rates = jobs.clean_rates(spark, data("sf0.001"))
+    assert rates.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
