@@ -84,3 +84,7 @@ FEED_ROWS = "msg_id BIGINT, provider_id BIGINT, base STRING, quote STRING, date
 def test_panel_check_reads_rates_that_are_not_merged_into_few_partitions(spark):
     rates = jobs.clean_rates(spark, data("sf0.001"))
     assert rates.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_anomaly_model_validates_the_feed_once(spark, fresh_tables):
+    assert "fx_observations" not in plan(jobs.rate_anomaly_model(spark, data("sf0.001")))
