@@ -88,3 +88,8 @@ def test_panel_check_reads_rates_that_are_not_merged_into_few_partitions(spark):
 
 def test_anomaly_model_validates_the_feed_once(spark, fresh_tables):
     assert "fx_observations" not in plan(jobs.rate_anomaly_model(spark, data("sf0.001")))
+
+
+def test_returns_are_not_merged_into_few_partitions(spark):
+    silver = spark.range(40).selectExpr("id % 4 provider_id", "concat('B', id % 2) base", "concat('Q', id % 4) quote", "date_add(DATE'2025-01-01', int(id)) date", "1D + id rate")
+    assert models._returns(silver).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
