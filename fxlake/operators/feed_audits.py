@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fxlake import BUSINESS_KEY, SERIES
 from fxlake.functions import delay_hours, parse_iso_date, rate_verdict, weekdays_between
-from fxlake.operators.cleaning import bounded_broadcast, normalized_key
+from fxlake.operators.cleaning import bounded_broadcast, normalized_key, spread_by
 
 VERSION_ORDER = ("seq", "received_at", "msg_id")
 
@@ -85,19 +85,15 @@ def version_history(valid: DataFrame, keep_seq: bool = False) -> DataFrame:
 def merge_versions(history: DataFrame, new_valid: DataFrame) -> DataFrame:
     """Merge newly received valid messages into a stored history (with ``seq``).
 
-    Keys without new messages keep their rows untouched. For touched keys the
-    stored versions and the new messages are renumbered together, so the
-    previous current version is closed at the arrival of its successor; a
-    message already in the history is not added twice.
+    The stored versions and the new messages of each key are numbered together,
+    so the previous current version is closed at the arrival of its successor;
+    a message already in the history is not added twice. Keys without new
+    messages get the rows that they had. The history is shuffled once.
     """
-    touched = new_valid.select(*BUSINESS_KEY).distinct()
-    untouched = history.join(touched, list(BUSINESS_KEY), "left_anti")
-    old = history.join(touched, list(BUSINESS_KEY), "left_semi").select(
-        *BUSINESS_KEY, "rate", "msg_id", "seq", F.col("valid_from").alias("received_at")
-    )
+    old = history.select(*BUSINESS_KEY, "rate", "msg_id", "seq", F.col("valid_from").alias("received_at"))
     fresh = new_valid.select(*BUSINESS_KEY, "rate", "msg_id", "seq", "received_at")
-    combined = old.unionByName(fresh).dropDuplicates(["msg_id"])
-    return untouched.unionByName(version_history(combined, keep_seq=True))
+    combined = spread_by(old.unionByName(fresh), *BUSINESS_KEY).dropDuplicates([*BUSINESS_KEY, "msg_id"])
+    return version_history(combined, keep_seq=True)
 
 
 def scorecard(messages_checked: DataFrame, silver: DataFrame, revised: DataFrame) -> DataFrame:

@@ -93,3 +93,9 @@ def test_anomaly_model_validates_the_feed_once(spark, fresh_tables):
 def test_returns_are_not_merged_into_few_partitions(spark):
     silver = spark.range(40).selectExpr("id % 4 provider_id", "concat('B', id % 2) base", "concat('Q', id % 4) quote", "date_add(DATE'2025-01-01', int(id)) date", "1D + id rate")
     assert models._returns(silver).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_merging_versions_shuffles_the_history_once(spark):
+    valid = spark.createDataFrame([], "provider_id BIGINT, base STRING, quote STRING, date DATE, rate DOUBLE, msg_id BIGINT, seq BIGINT, received_at TIMESTAMP")
+    merged = feed_audits.merge_versions(feed_audits.version_history(valid, keep_seq=True), valid)
+    assert "Join" not in plan(merged)
