@@ -99,3 +99,8 @@ def test_merging_versions_shuffles_the_history_once(spark):
     valid = spark.createDataFrame([], "provider_id BIGINT, base STRING, quote STRING, date DATE, rate DOUBLE, msg_id BIGINT, seq BIGINT, received_at TIMESTAMP")
     merged = feed_audits.merge_versions(feed_audits.version_history(valid, keep_seq=True), valid)
     assert "Join" not in plan(merged)
+
+
+def test_duplicate_audit_holds_no_keys_before_the_shuffle(spark):
+    feed = spark.createDataFrame([], FEED_ROWS)
+    assert not aggregates_before_first_shuffle(quality.duplicate_audit(feed, ("provider_id", "base", "quote", "date")))
