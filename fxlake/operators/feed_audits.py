@@ -172,8 +172,8 @@ def delivery_failures(feed: DataFrame, max_share: float = 0.05) -> DataFrame:
     """Checks that more than ``max_share`` of a UTC day's arrivals fail, one row per day and check.
 
     The checks are missing_values, duplicates (rows beyond one per business
-    key), dates and rates. Rows with the same key fold together before any
-    shuffle.
+    key), dates and rates. Most keys occur once a day, so rows are dealt out by
+    key before they are grouped, and no task holds the keys of a whole file split.
     """
     fails = {
         "missing_values": F.greatest(*[F.col(c).isNull() for c in ("base", "quote", "date", "rate")]),
@@ -182,7 +182,9 @@ def delivery_failures(feed: DataFrame, max_share: float = 0.05) -> DataFrame:
     }
     keyed = normalized_key(feed.select("*", *[f.alias(f"_{name}") for name, f in fails.items()]))
     day = F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())).alias("load_date")
-    per_key = keyed.groupBy(day, "provider_id", "base", "quote", "date").agg(
+    key = ("load_date", "provider_id", "base", "quote", "date")
+    checked = keyed.select(day, *key[1:], *[f"_{name}" for name in fails])
+    per_key = spread_by(checked, *key).groupBy(*key).agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(f"_{name}").alias(name) for name in fails])
     per_day = per_key.groupBy("load_date").agg(
         F.sum("rows").alias("row_count"), (F.sum("rows") - F.count(F.lit(1))).alias("duplicates"), *[F.sum(name).alias(name) for name in fails])

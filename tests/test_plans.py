@@ -104,3 +104,7 @@ def test_merging_versions_shuffles_the_history_once(spark):
 def test_duplicate_audit_holds_no_keys_before_the_shuffle(spark):
     feed = spark.createDataFrame([], FEED_ROWS)
     assert not aggregates_before_first_shuffle(quality.duplicate_audit(feed, ("provider_id", "base", "quote", "date")))
+
+
+def test_delivery_checks_hold_no_keys_before_the_shuffle(spark):
+    assert not aggregates_before_first_shuffle(feed_audits.delivery_failures(spark.createDataFrame([], FEED_ROWS)))
