@@ -108,3 +108,9 @@ def test_duplicate_audit_holds_no_keys_before_the_shuffle(spark):
 
 def test_delivery_checks_hold_no_keys_before_the_shuffle(spark):
     assert not aggregates_before_first_shuffle(feed_audits.delivery_failures(spark.createDataFrame([], FEED_ROWS)))
+
+
+def test_top_moves_shuffle_once_by_series(spark):
+    moves = jobs.top_daily_moves(spark, data("sf0.001"))
+    assert key_shuffles(moves, "provider_id", "base", "quote") == 1
+    assert key_shuffles(moves, "provider_id", "base", "quote", "date") == 0
