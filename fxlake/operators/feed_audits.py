@@ -82,17 +82,18 @@ def version_history(valid: DataFrame, keep_seq: bool = False) -> DataFrame:
     )
 
 
-def merge_versions(history: DataFrame, new_valid: DataFrame) -> DataFrame:
+def merge_versions(history: DataFrame, new_valid: DataFrame, rows: int = 0) -> DataFrame:
     """Merge newly received valid messages into a stored history (with ``seq``).
 
     The stored versions and the new messages of each key are numbered together,
     so the previous current version is closed at the arrival of its successor;
     a message already in the history is not added twice. Keys without new
-    messages get the rows that they had. The history is shuffled once.
+    messages get the rows that they had. The history is shuffled once, in more
+    partitions if both hold up to ``rows`` messages and that is many.
     """
     old = history.select(*BUSINESS_KEY, "rate", "msg_id", "seq", F.col("valid_from").alias("received_at"))
     fresh = new_valid.select(*BUSINESS_KEY, "rate", "msg_id", "seq", "received_at")
-    combined = spread_by(old.unionByName(fresh), *BUSINESS_KEY).dropDuplicates([*BUSINESS_KEY, "msg_id"])
+    combined = spread_by(old.unionByName(fresh), *BUSINESS_KEY, rows=rows).dropDuplicates([*BUSINESS_KEY, "msg_id"])
     return version_history(combined, keep_seq=True)
 
 
@@ -184,7 +185,7 @@ def delivery_failures(feed: DataFrame, max_share: float = 0.05) -> DataFrame:
     day = F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())).alias("load_date")
     key = ("load_date", "provider_id", "base", "quote", "date")
     checked = keyed.select(day, *key[1:], *[f"_{name}" for name in fails])
-    per_key = spread_by(checked, *key).groupBy(*key).agg(
+    per_key = spread_by(checked, *key, rows=feed.count()).groupBy(*key).agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(f"_{name}").alias(name) for name in fails])
     per_day = per_key.groupBy("load_date").agg(
         F.sum("rows").alias("row_count"), (F.sum("rows") - F.count(F.lit(1))).alias("duplicates"), *[F.sum(name).alias(name) for name in fails])

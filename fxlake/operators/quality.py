@@ -22,7 +22,7 @@ def duplicate_audit(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     Most keys occur once, so rows are dealt out by key before they are grouped:
     no task then holds the keys of a whole file split.
     """
-    per_key = spread_by(df.select(*key), *key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = spread_by(df.select(*key), *key, rows=df.count()).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
     totals = per_key.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).cast("bigint").alias("unique_rows"),

@@ -114,3 +114,11 @@ def test_top_moves_shuffle_once_by_series(spark):
     moves = jobs.top_daily_moves(spark, data("sf0.001"))
     assert key_shuffles(moves, "provider_id", "base", "quote") == 1
     assert key_shuffles(moves, "provider_id", "base", "quote", "date") == 0
+
+
+def test_partitions_by_series_keep_their_size_as_the_feed_grows(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_PARTITION", 100)
+    feed_rows = inputs.feed(spark, data("sf0.001")).count()
+    moves = plan(jobs.top_daily_moves(spark, data("sf0.001")))
+    partitions = {int(n) for n in re.findall(r"hashpartitioning\(provider_id#\d+L, base#\d+, quote#\d+, (\d+)\)", moves)}
+    assert partitions == {-(-feed_rows // 100)}
