@@ -16,15 +16,23 @@ def _col(c: Column | str) -> Column:
 
 
 def rounded(c: Column | str, places: int = 4) -> Column:
-    """Round half-up (on the decimal text of the double) to ``places``."""
-    return F.round(_col(c), places)
+    """Round half-up (on the decimal text of the double) to ``places``.
+
+    Only large values and those close to a tie need their decimal text, which
+    is slow to make; for all others plain arithmetic gives the same double.
+    """
+    c = _col(c)
+    scale = float(10**places)
+    scaled = c * scale
+    clear = (F.abs(scaled) < 1e9) & (F.abs(scaled - F.floor(scaled) - 0.5) > 1e-6)
+    return F.when(clear, F.floor(scaled + 0.5) / scale).otherwise(F.round(c, places))
 
 
 def pct_change(new: Column | str, old: Column | str, places: int | None = 4) -> Column:
     """``(new - old) / old * 100`` in that order, rounded; NULL when old is NULL or 0."""
     new, old = _col(new), _col(old)
     raw = F.try_divide(new - old, old) * F.lit(100)
-    return raw if places is None else F.round(raw, places)
+    return raw if places is None else rounded(raw, places)
 
 
 def weekdays_through(d: Column | str) -> Column:

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from fxlake.operators import cleaning, feed_audits, models, quality, series
-from fxlake.plans import jobs
+from fxlake.plans import jobs, layers
 from fxlake.sources import inputs
 from fxlake.sources.store import TableStore
 
@@ -122,3 +122,19 @@ def test_partitions_by_series_keep_their_size_as_the_feed_grows(spark, monkeypat
     moves = plan(jobs.top_daily_moves(spark, data("sf0.001")))
     partitions = {int(n) for n in re.findall(r"hashpartitioning\(provider_id#\d+L, base#\d+, quote#\d+, (\d+)\)", moves)}
     assert partitions == {-(-feed_rows // 100)}
+
+
+class PlanRecorder(TableStore):
+    """A store that keeps the plan of every table written."""
+
+    def write(self, df, name, *args, **kwargs):
+        self.__dict__.setdefault("plans", {})[name] = df
+        return super().write(df, name, *args, **kwargs)
+
+
+def test_stored_clean_rates_are_sorted_only_after_one_shuffle_by_series(spark, fresh_tables):
+    store = PlanRecorder.from_session(spark)
+    feed, currencies = inputs.feed(spark, data("sf0.001")), inputs.currencies(spark, data("sf0.001"))
+    layers.build_silver(store, feed, currencies, audit=False)
+    assert key_shuffles(store.plans[layers.SILVER], "provider_id", "base", "quote") == 1
+    assert key_shuffles(store.plans[layers.SILVER], "provider_id", "base", "quote", "date") == 0

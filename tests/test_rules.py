@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fxlake.functions import normalize_code, parse_iso_date, rate_value, rate_verdict, weekdays_between
+from fxlake.functions import normalize_code, parse_iso_date, rate_value, rate_verdict, rounded, weekdays_between
 from fxlake.operators import cleaning
 
 RATES = [
@@ -62,3 +62,20 @@ def test_white_space_is_trimmed_without_rewriting_clean_texts(spark):
     assert [(r.c, r.d) for r in df.collect()] == [(code, None) for _, code in texts]
     plan = df._jdf.queryExecution().analyzed().toString().lower()
     assert "regexp_replace" not in plan and "to_date" not in plan and "gettimestamp" not in plan
+
+
+def test_quick_rounding_equals_rounding_of_the_decimal_text(spark):
+    values = [None, 0.0, -0.0, 0.00005, -0.00005, 0.00015, 1.00005, 2.67495, -2.67495, 1.23456, -0.00001, 99999.99995,
+              123456.78905, 1e15 + 0.3, -7e22, float("nan"), float("inf"), float("-inf")]
+    df = spark.createDataFrame([(v,) for v in values], "v double").union(
+        spark.range(20_000).select(((F.col("id") - 10_000) / 7919 + F.col("id") * 0.00005).alias("v")))
+    same = rounded("v").cast("string").eqNullSafe(F.round("v", 4).cast("string"))
+    assert df.where(~same).count() == 0
+
+
+def test_plain_rates_are_read_like_all_others(spark):
+    texts = ["1", "0", "0.0", "00.10", "1.", ".5", "1.5\n", " 1.5 ", "1e3", "-1", "1,5", "1.5d", "0000000000000000000001", "9" * 20, "0." + "0" * 19 + "1", "0." + "0" * 400 + "1", "9" * 400, ""]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(rate_value("t").alias("v"), rate_verdict("t").alias("verdict")).collect()
+    expected = [1.0, None, None, 0.1, 1.0, 0.5, 1.5, 1.5, 1000.0, None, None, None, 1.0, 1e20, 1e-20, None, None, None]
+    assert [r.v for r in got] == expected
+    assert [r.verdict == "valid" for r in got] == [v is not None for v in expected]
