@@ -138,3 +138,11 @@ def test_stored_clean_rates_are_sorted_only_after_one_shuffle_by_series(spark, f
     layers.build_silver(store, feed, currencies, audit=False)
     assert key_shuffles(store.plans[layers.SILVER], "provider_id", "base", "quote") == 1
     assert key_shuffles(store.plans[layers.SILVER], "provider_id", "base", "quote", "date") == 0
+
+
+def test_analysis_partitions_keep_their_size_as_rates_grow(spark, fresh_tables, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_PARTITION", 2)
+    store = PlanRecorder.from_session(spark)
+    silver = spark.range(40).selectExpr("id % 4 provider_id", "concat('B', id % 2) base", "date_add(DATE'2025-01-01', int(id)) date", "concat('Q', id % 4) quote", "1D + id rate", "current_timestamp() extracted_at")
+    layers.build_analysis(store, silver)
+    assert re.findall(r"hashpartitioning\(provider_id#\d+L, base#\d+, quote#\d+, (\d+)\)", plan(store.plans[layers.ANALYSIS])) == ["20"]
